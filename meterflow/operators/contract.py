@@ -6,12 +6,14 @@ All of them only rewrite the logical plan; none reads data.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from meterflow.functions import to_double, to_long, to_wall_clock
-from meterflow.schema import DROPOFF, PICKUP, REQUIRED_COLUMNS, SILVER_SCHEMA
+from meterflow.schema import DROPOFF, PICKUP, REQUIRED_COLUMNS, SILVER_SCHEMA, TRIP_VALUE_COLUMNS
 
 
 class MissingColumnsError(ValueError):
@@ -32,8 +34,22 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     return df
 
 
-def _dtype(df: DataFrame, name: str):
-    return df.schema[name].dataType
+def _types(df: DataFrame) -> dict:
+    return {f.name: f.dataType for f in df.schema.fields}
+
+
+def normalized_columns(types: Mapping[str, DataType]) -> dict[str, Column]:
+    """Expressions for vendor (bigint), passenger count and amount (double)."""
+    return {
+        "VendorID": to_long(F.col("VendorID"), types["VendorID"]),
+        "passenger_count": to_double(F.col("passenger_count"), types["passenger_count"]),
+        "total_amount": to_double(F.col("total_amount"), types["total_amount"]),
+    }
+
+
+def wall_clock_columns(types: Mapping[str, DataType], columns: Sequence[str] = (PICKUP, DROPOFF)) -> dict[str, Column]:
+    """Expressions for pickup and dropoff as zone-less wall-clock timestamps."""
+    return {c: to_wall_clock(F.col(c), types[c]) for c in columns}
 
 
 def normalize_types(df: DataFrame) -> DataFrame:
@@ -42,18 +58,20 @@ def normalize_types(df: DataFrame) -> DataFrame:
     Integer values convert exactly, NULL stays NULL and a value that cannot
     be converted becomes NULL. Other columns are left untouched.
     """
-    return df.withColumns(
-        {
-            "VendorID": to_long(df["VendorID"], _dtype(df, "VendorID")),
-            "passenger_count": to_double(df["passenger_count"], _dtype(df, "passenger_count")),
-            "total_amount": to_double(df["total_amount"], _dtype(df, "total_amount")),
-        }
-    )
+    return df.withColumns(normalized_columns(_types(df)))
 
 
 def wall_clock_timestamps(df: DataFrame, columns: Sequence[str] = (PICKUP, DROPOFF)) -> DataFrame:
     """Pickup and dropoff as zone-less wall-clock timestamps (instants take their UTC clock)."""
-    return df.withColumns({c: to_wall_clock(df[c], _dtype(df, c)) for c in columns})
+    return df.withColumns(wall_clock_columns(_types(df), columns))
+
+
+def converted_columns(df: DataFrame) -> list[Column]:
+    """The five required values in Silver types, after the required-column check."""
+    require_columns(df)
+    types = _types(df)
+    exprs = {**normalized_columns(types), **wall_clock_columns(types)}
+    return [exprs[c].alias(c) for c in TRIP_VALUE_COLUMNS]
 
 
 def contract_projection(df: DataFrame, schema=SILVER_SCHEMA) -> DataFrame:

@@ -20,12 +20,7 @@ from meterflow.functions import (
     ntz_literal,
     utc_instant_literal,
 )
-from meterflow.operators.contract import (
-    contract_projection,
-    normalize_types,
-    require_columns,
-    wall_clock_timestamps,
-)
+from meterflow.operators.contract import converted_columns, require_columns
 from meterflow.schema import DROPOFF, PICKUP, TRIP_VALUE_COLUMNS
 
 
@@ -85,7 +80,7 @@ def lineage_columns(df: DataFrame, source_file: str, ingested_at: datetime) -> D
     )
 
 
-def _stored_month_prefilter(df: DataFrame, expected_month: date) -> DataFrame:
+def stored_month_prefilter(df: DataFrame, expected_month: date) -> Column:
     """The month window on the pickup column as stored, so that it reaches the Parquet scan.
 
     The window on the converted column is still applied afterwards; this one
@@ -99,14 +94,13 @@ def _stored_month_prefilter(df: DataFrame, expected_month: date) -> DataFrame:
     elif isinstance(dtype, T.TimestampType):
         lo, hi = utc_instant_literal(start), utc_instant_literal(end)
     else:
-        return df
-    return df.where((F.col(PICKUP) >= lo) & (F.col(PICKUP) < hi))
+        return F.lit(True)
+    return (F.col(PICKUP) >= lo) & (F.col(PICKUP) < hi)
 
 
 def converted_batch(df: DataFrame) -> DataFrame:
-    """Check the required columns, then normalise types and timestamps."""
-    require_columns(df)
-    return wall_clock_timestamps(normalize_types(df))
+    """The five required values of every row in Silver types (checks required columns first)."""
+    return df.select(*converted_columns(df))
 
 
 def silver_batch(
@@ -121,13 +115,21 @@ def silver_batch(
     Column check, type conversion, wall-clock timestamps, the month window,
     time order, required values, calendar and lineage columns, then the
     projection onto the nine Silver columns. Raises before any data is read
-    if a required column is missing.
+    if a required column is missing. The plan is one filter over the scan,
+    one projection, one filter and the final projection, all fused into a
+    single generated stage.
     """
     require_columns(df)
-    rows = converted_batch(_stored_month_prefilter(df, expected_month))
-    rows = filter_required_values(filter_time_order(filter_batch_month(rows, expected_month)))
-    rows = lineage_columns(calendar_columns(rows), source_file, ingested_at)
-    return contract_projection(rows)
+    rows = df.where(stored_month_prefilter(df, expected_month)).select(*converted_columns(df))
+    kept = rows.where(in_batch_month(expected_month) & in_time_order() & has_required_values())
+    pickup = F.col(PICKUP)
+    return kept.select(
+        *[F.col(c) for c in TRIP_VALUE_COLUMNS],
+        first_day_of_month(pickup).alias("pickup_month"),
+        hour_of_day(pickup).alias("pickup_hour"),
+        F.lit(source_file).alias("source_file"),
+        load_time_literal(ingested_at).alias("ingested_at"),
+    )
 
 
 def outcome_column(expected_month: date) -> Column:
@@ -142,7 +144,7 @@ def outcome_column(expected_month: date) -> Column:
 
 def classified_batch(df: DataFrame, *, expected_month: date, source_file: str) -> DataFrame:
     """Every converted row of a batch with its validation outcome (no row dropped)."""
-    rows = converted_batch(df)
+    rows = df.select(*converted_columns(df))
     return rows.select(
         F.lit(source_file).alias("source_file"),
         *[rows[c] for c in TRIP_VALUE_COLUMNS],

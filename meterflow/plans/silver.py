@@ -43,13 +43,11 @@ def read_silver(spark: SparkSession, silver: TableLocation) -> DataFrame:
 
 def classified_load(spark: SparkSession, landing: LandingArea) -> DataFrame:
     """Every converted landing row of the load with its validation outcome."""
-    frames = landing.read_all(spark)
-    return union_batches(
-        [
-            classified_batch(df, expected_month=landing.month_of(name), source_file=name)
-            for name, df in frames.items()
-        ]
+    batches = landing.read_all(
+        spark,
+        lambda name, df: classified_batch(df, expected_month=landing.month_of(name), source_file=name),
     )
+    return union_batches(list(batches.values()))
 
 
 def silver_refresh(

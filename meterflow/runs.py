@@ -67,15 +67,16 @@ def _silver_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _converted_rows(spark: SparkSession, landing: LandingArea, columns=TRIP_VALUE_COLUMNS) -> DataFrame:
     """Every landing row converted to Silver types, with its file name; no filter."""
-    frames = landing.read_all(spark)
-    return ops.union_batches(
-        [
-            ops.converted_batch(df).select(F.lit(name).alias("source_file"), *columns)
-            for name, df in frames.items()
-        ]
+    return _per_file(
+        spark, landing, lambda name, df: ops.converted_batch(df).select(F.lit(name).alias("source_file"), *columns)
     )
 
 
+def _per_file(spark: SparkSession, landing: LandingArea, build) -> DataFrame:
+    """Union of ``build(file_name, dataset)`` over the expected datasets."""
+    return ops.union_batches(list(landing.read_all(spark, build).values()))
+
+
 def _published_silver(spark: SparkSession, landing_dir: str, label: str) -> TableLocation:
     silver = silver_path_table(new_run_dir(spark, label) + "/silver")
     run_silver_refresh(spark, _landing(landing_dir), silver, ingested_at=LOAD_TIME)
@@ -162,27 +163,23 @@ def landing_schema_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def normalize_types(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Vendor, passenger count and amount of every landing row in Silver types."""
-    frames = _landing(landing_dir).read_all(spark)
-    return ops.union_batches(
-        [
-            ops.normalize_types(df).select(
-                F.lit(name).alias("source_file"), "VendorID", "passenger_count", "total_amount"
-            )
-            for name, df in frames.items()
-        ]
+    return _per_file(
+        spark,
+        _landing(landing_dir),
+        lambda name, df: ops.normalize_types(df).select(
+            F.lit(name).alias("source_file"), "VendorID", "passenger_count", "total_amount"
+        ),
     )
 
 
 def wall_clock_timestamps(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Pickup and dropoff of every landing row as zone-less wall-clock times."""
-    frames = _landing(landing_dir).read_all(spark)
-    return ops.union_batches(
-        [
-            ops.wall_clock_timestamps(df).select(
-                F.lit(name).alias("source_file"), "tpep_pickup_datetime", "tpep_dropoff_datetime"
-            )
-            for name, df in frames.items()
-        ]
+    return _per_file(
+        spark,
+        _landing(landing_dir),
+        lambda name, df: ops.wall_clock_timestamps(df).select(
+            F.lit(name).alias("source_file"), "tpep_pickup_datetime", "tpep_dropoff_datetime"
+        ),
     )
 
 
@@ -197,14 +194,12 @@ def union_batches(spark: SparkSession, landing_dir: str) -> DataFrame:
 def filter_batch_month(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Converted rows whose pickup lies in their own file's month."""
     landing = _landing(landing_dir)
-    frames = landing.read_all(spark)
-    return ops.union_batches(
-        [
-            ops.filter_batch_month(ops.converted_batch(df), landing.month_of(name)).select(
-                F.lit(name).alias("source_file"), *TRIP_VALUE_COLUMNS
-            )
-            for name, df in frames.items()
-        ]
+    return _per_file(
+        spark,
+        landing,
+        lambda name, df: ops.filter_batch_month(ops.converted_batch(df), landing.month_of(name)).select(
+            F.lit(name).alias("source_file"), *TRIP_VALUE_COLUMNS
+        ),
     )
 
 
@@ -226,14 +221,12 @@ def calendar_columns(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def lineage_columns(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every converted landing row stamped with its file name and the load time."""
-    frames = _landing(landing_dir).read_all(spark)
-    return ops.union_batches(
-        [
-            ops.lineage_columns(ops.converted_batch(df), name, LOAD_TIME).select(
-                *TRIP_VALUE_COLUMNS, "source_file", "ingested_at"
-            )
-            for name, df in frames.items()
-        ]
+    return _per_file(
+        spark,
+        _landing(landing_dir),
+        lambda name, df: ops.lineage_columns(ops.converted_batch(df), name, LOAD_TIME).select(
+            *TRIP_VALUE_COLUMNS, "source_file", "ingested_at"
+        ),
     )
 
 

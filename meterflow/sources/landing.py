@@ -9,7 +9,8 @@ cannot reconcile them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
@@ -20,6 +21,8 @@ from meterflow.operators.combine import union_batches
 from meterflow.operators.validation import silver_batch
 
 DEFAULT_NAME_FORMAT = "trips_{year:04d}_{month:02d}.parquet"
+# Driver threads used to resolve dataset schemas concurrently.
+_RESOLVE_THREADS = 8
 
 
 def months_between(first: date, last: date) -> tuple[date, ...]:
@@ -70,22 +73,36 @@ class LandingArea:
         """One dataset with the schema stored in it (column names and types as written)."""
         return spark.read.parquet(self.path_of(file_name))
 
-    def read_all(self, spark: SparkSession) -> dict[str, DataFrame]:
+    def read_all(
+        self,
+        spark: SparkSession,
+        transform: Callable[[str, DataFrame], DataFrame] | None = None,
+    ) -> dict[str, DataFrame]:
         """Every expected dataset, or an error naming all absent ones.
 
-        Only footers are read here, so the check runs before any job.
+        Resolving a dataset reads its Parquet footers in a small Spark job;
+        the datasets are resolved concurrently from a few driver threads,
+        so the check costs about one such job, not one per month. With
+        ``transform``, each dataset's plan is also built in its thread.
+        No row data is read here.
         """
-        frames, missing = {}, []
-        for name in self.file_names():
+        names = self.file_names()
+
+        def resolve(name: str) -> DataFrame | None:
             try:
-                frames[name] = self.read(spark, name)
+                df = self.read(spark, name)
             except AnalysisException as exc:
                 if _condition(exc) != "PATH_NOT_FOUND":
                     raise
-                missing.append(name)
+                return None
+            return transform(name, df) if transform else df
+
+        with ThreadPoolExecutor(max_workers=max(1, min(_RESOLVE_THREADS, len(names)))) as pool:
+            resolved = list(pool.map(resolve, names))
+        missing = [n for n, df in zip(names, resolved) if df is None]
         if missing:
             raise MissingLandingFilesError(f"Missing landing files: {', '.join(missing)}")
-        return frames
+        return dict(zip(names, resolved))
 
 
 def _condition(exc: AnalysisException) -> str | None:
@@ -112,9 +129,10 @@ def monthly_ingest(
     columns.
     """
     load_time = ingested_at or utc_now()
-    frames = landing.read_all(spark)
-    batches = [
-        silver_batch(df, expected_month=landing.month_of(name), source_file=name, ingested_at=load_time)
-        for name, df in frames.items()
-    ]
-    return union_batches(batches)
+    batches = landing.read_all(
+        spark,
+        lambda name, df: silver_batch(
+            df, expected_month=landing.month_of(name), source_file=name, ingested_at=load_time
+        ),
+    )
+    return union_batches(list(batches.values()))
