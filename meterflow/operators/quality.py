@@ -15,20 +15,20 @@ from meterflow.schema import OUTCOMES, TRIP_VALUE_COLUMNS
 def rejection_counts(spark: SparkSession, classified: DataFrame, files: Sequence[str]) -> DataFrame:
     """Rows per (file, outcome) for every expected file and every outcome, zeros included.
 
-    The counts are a partial-then-final aggregate on (file, outcome). The
-    zero rows come from a grid of files x outcomes, which is as small as the
-    file list; it is unioned in and summed rather than joined, so no join or
-    broadcast is planned.
+    Each row counts 1 and each cell of a files x outcomes grid counts 0;
+    the grid is as small as the file list and is unioned in rather than
+    joined, so the plan is one partial-then-final aggregate with a single
+    small exchange and no join.
     """
-    counted = classified.groupBy("source_file", "outcome").agg(F.count(F.lit(1)).alias("row_count"))
+    ones = classified.select("source_file", "outcome", F.lit(1).alias("n"))
     grid = spark.createDataFrame(
         [(f, o, 0) for f in files for o in OUTCOMES],
-        "source_file string, outcome string, row_count bigint",
+        "source_file string, outcome string, n int",
     )
     return (
-        counted.unionByName(grid)
+        ones.unionByName(grid)
         .groupBy("source_file", "outcome")
-        .agg(F.sum("row_count").cast("bigint").alias("row_count"))
+        .agg(F.sum("n").cast("bigint").alias("row_count"))
     )
 
 
