@@ -1,6 +1,7 @@
 """DataFrame-to-DataFrame operators of the trip pipeline."""
 
 from meterflow.operators.aggregates import (
+    daily_trip_volume,
     filter_report_month,
     hourly_average_passengers,
     hourly_passengers_all_months,
@@ -49,6 +50,7 @@ __all__ = [
     "converted_batch",
     "create_hourly_view",
     "create_monthly_view",
+    "daily_trip_volume",
     "filter_batch_month",
     "filter_report_month",
     "filter_required_values",

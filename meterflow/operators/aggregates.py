@@ -66,6 +66,24 @@ def source_file_counts(silver: DataFrame) -> DataFrame:
     )
 
 
+def daily_trip_volume(silver: DataFrame) -> DataFrame:
+    """Per pickup day: trips, mean amount per trip and negative amounts, sorted by day.
+
+    The daily series behind the monthly volume dashboard (weekly cycle,
+    holidays, partial deliveries). At most a few hundred days, so the final
+    sort is over a tiny table.
+    """
+    return (
+        silver.groupBy(F.to_date(F.col("tpep_pickup_datetime")).alias("pickup_date"))
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.avg("total_amount").alias("average_total_amount"),
+            F.count_if(F.col("total_amount") < 0).alias("negative_amount_count"),
+        )
+        .orderBy("pickup_date")
+    )
+
+
 def total_rows(df: DataFrame, name: str = "total_trips") -> DataFrame:
     """One row holding the number of rows of ``df`` (repeats counted)."""
     return df.agg(F.count(F.lit(1)).alias(name))

@@ -270,6 +270,11 @@ def hourly_passengers_all_months(spark: SparkSession, landing_dir: str) -> DataF
     return ops.hourly_passengers_all_months(_silver_rows(spark, landing_dir))
 
 
+def daily_trip_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trips, mean amount and negative amounts per pickup day over the Silver rows."""
+    return ops.daily_trip_volume(_silver_rows(spark, landing_dir))
+
+
 def total_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Number of Silver rows."""
     return ops.total_rows(_silver_rows(spark, landing_dir), "total_trips")

@@ -89,6 +89,14 @@ HOURLY_PASSENGERS_ALL_MONTHS = _with_silver(
     FROM silver GROUP BY pickup_month, pickup_hour"""
 )
 
+DAILY_TRIP_VOLUME = _with_silver(
+    """SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+           CAST(count(*) AS BIGINT) AS trip_count,
+           CAST(avg(total_amount) AS DOUBLE) AS average_total_amount,
+           CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS negative_amount_count
+    FROM silver GROUP BY 1 ORDER BY 1"""
+)
+
 SILVER_ROW_COUNT = _with_silver("SELECT CAST(count(*) AS BIGINT) AS total_trips FROM silver")
 
 MONTHLY_REPORT = f"""WITH monthly AS ({MONTHLY_AVERAGE_AMOUNT})

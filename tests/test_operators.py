@@ -219,3 +219,32 @@ def test_union_keeps_repeats_and_matches_by_name(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x")], "n int, s string")
     b = spark.createDataFrame([("y", 2)], "s string, n int")
     assert sorted(tuple(r) for r in ops.union_batches([a, b]).collect()) == [(1, "x"), (1, "x"), (2, "y")]
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, sf001):
+    from meterflow.sources import LandingArea, monthly_ingest
+
+    strings = spark.createDataFrame(
+        [("x", "2", "1.5", "2023-05-10 08:00:00", "2023-05-10 08:10:00"),
+         ("1", "two", "1.5", "2023-05-10 08:00:00", "2023-05-10 08:10:00"),
+         ("1", "2", "1.5", "2023-05-10 08:00:00", "2023-05-10 08:10:00")],
+        "VendorID string, passenger_count string, total_amount string, tpep_pickup_datetime string, tpep_dropoff_datetime string",
+    )
+
+    def snapshot():
+        rows = sorted(((r.VendorID, r.passenger_count, r.total_amount) for r in validate(strings).collect()),
+                      key=lambda t: (t[1] is not None, t[1] or 0.0))
+        silver = monthly_ingest(spark, LandingArea(sf001), LOAD)
+        digest = silver.selectExpr("sum(hash(*)) AS h", "count(*) AS n").collect()[0]
+        return rows, tuple(digest)
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        on = snapshot()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        off = snapshot()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert on == off
+    assert on[0] == [(1, None, 1.5), (1, 2.0, 1.5)]
