@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
 from meterflow.functions import first_path_component
+from meterflow.sources.values import values_frame
 
 
 def present_dataset_names(listing: DataFrame, suffix: str = ".parquet") -> DataFrame:
@@ -30,7 +33,12 @@ def manifest_reconciliation(spark: SparkSession, listing: DataFrame, expected: S
     present = present_dataset_names(listing).select(
         "file_name", F.lit(False).alias("is_expected"), F.lit(True).alias("is_present")
     )
-    wanted = spark.createDataFrame([(n, True, False) for n in expected], "file_name string, is_expected boolean, is_present boolean")
+    wanted = values_frame(
+        spark,
+        [(n, True, False) for n in expected],
+        StructType([StructField("file_name", StringType()), StructField("is_expected", BooleanType()),
+                    StructField("is_present", BooleanType())]),
+    )
     flags = present.unionByName(wanted).groupBy("file_name").agg(
         F.max("is_expected").alias("is_expected"), F.max("is_present").alias("is_present")
     )

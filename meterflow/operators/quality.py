@@ -8,8 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
 from meterflow.operators.validation import load_time_literal
 from meterflow.schema import OUTCOMES, TRIP_VALUE_COLUMNS
+from meterflow.sources.values import values_frame
 
 
 def rejection_counts(spark: SparkSession, classified: DataFrame, files: Sequence[str]) -> DataFrame:
@@ -21,9 +24,10 @@ def rejection_counts(spark: SparkSession, classified: DataFrame, files: Sequence
     small exchange and no join.
     """
     ones = classified.select("source_file", "outcome", F.lit(1).alias("n"))
-    grid = spark.createDataFrame(
+    grid = values_frame(
+        spark,
         [(f, o, 0) for f in files for o in OUTCOMES],
-        "source_file string, outcome string, n int",
+        StructType([StructField("source_file", StringType()), StructField("outcome", StringType()), StructField("n", IntegerType())]),
     )
     return (
         ones.unionByName(grid)

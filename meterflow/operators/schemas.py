@@ -11,7 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
 from meterflow.schema import REQUIRED_COLUMNS
+from meterflow.sources.values import values_frame
 
 
 def required_columns_report(
@@ -19,7 +22,12 @@ def required_columns_report(
 ) -> DataFrame:
     """Per file and required column: whether the file has a column of exactly that name."""
     rows = [(name, col, col in set(df.columns)) for name, df in batches.items() for col in required]
-    return spark.createDataFrame(rows, "source_file string, column_name string, present boolean")
+    return values_frame(
+        spark,
+        rows,
+        StructType([StructField("source_file", StringType()), StructField("column_name", StringType()),
+                    StructField("present", BooleanType())]),
+    )
 
 
 def schema_drift(spark: SparkSession, batches: Mapping[str, DataFrame]) -> DataFrame:
@@ -33,7 +41,12 @@ def schema_drift(spark: SparkSession, batches: Mapping[str, DataFrame]) -> DataF
         for name, df in batches.items()
         for field in df.schema.fields
     ]
-    stored = spark.createDataFrame(rows, "source_file string, column_name string, data_type string")
+    stored = values_frame(
+        spark,
+        rows,
+        StructType([StructField("source_file", StringType()), StructField("column_name", StringType()),
+                    StructField("data_type", StringType())]),
+    )
     by_column = Window.partitionBy("column_name")
     return stored.withColumn(
         "drifted", F.min("data_type").over(by_column) != F.max("data_type").over(by_column)
