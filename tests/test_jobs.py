@@ -211,3 +211,34 @@ def test_named_table_read_keeps_types(spark, scratch):
     back = read_table(spark, silver)
     assert dict(back.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
     assert read_silver(spark, silver).columns[:3] == ["VendorID", "passenger_count", "total_amount"]
+
+
+def test_stream_part_files_arriving_later_are_not_duplicated(spark, scratch):
+    root = f"{scratch}/landing"
+    landing = write_landing(spark, root)
+    out, ckpt = f"{scratch}/silver", f"{scratch}/ckpt"
+    q = start_silver_stream(spark, landing, out, ckpt)
+    q.awaitTermination()
+    assert read_silver(spark, silver_path_table(out)).count() == 7
+    # A second part file of the May dataset lands after the first run.
+    extra = spark.createDataFrame(
+        [(6, 1.0, 7.0, datetime(2023, 5, 20, 9), datetime(2023, 5, 20, 9, 30))],
+        "VendorID int, passenger_count double, total_amount double, "
+        "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz",
+    )
+    extra.coalesce(1).write.parquet(f"{scratch}/part")
+    part = [f for f in os.listdir(f"{scratch}/part") if f.endswith(".parquet")][0]
+    os.rename(f"{scratch}/part/{part}", f"{root}/trips_2023_05.parquet/part-late.parquet")
+    q = start_silver_stream(spark, landing, out, ckpt)
+    q.awaitTermination()
+    rows = read_silver(spark, silver_path_table(out)).collect()
+    assert sorted(r.VendorID for r in rows) == [1, 2, 3, 4, 5, 5, 5, 6]
+
+
+def test_one_load_time_per_load_when_none_is_given(spark, scratch):
+    from meterflow.sources import monthly_ingest
+
+    landing = write_landing(spark, f"{scratch}/landing")
+    stamps = monthly_ingest(spark, landing).select("ingested_at").distinct().collect()
+    assert len(stamps) == 1
+    assert abs((datetime.now(timezone.utc) - stamps[0].ingested_at.astimezone(timezone.utc)).total_seconds()) < 600
