@@ -18,7 +18,7 @@ from meterflow.operators.contract import (
     require_columns,
     wall_clock_timestamps,
 )
-from meterflow.operators.manifest import manifest_reconciliation, present_dataset_names
+from meterflow.operators.manifest import delivery_audit, manifest_reconciliation, present_dataset_names
 from meterflow.operators.quality import quarantine, rejection_counts
 from meterflow.operators.reports import (
     amount_by_month,
@@ -51,6 +51,7 @@ __all__ = [
     "create_hourly_view",
     "create_monthly_view",
     "daily_trip_volume",
+    "delivery_audit",
     "filter_batch_month",
     "filter_report_month",
     "filter_required_values",

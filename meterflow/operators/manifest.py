@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from meterflow.functions import first_path_component
 from meterflow.sources.values import values_frame
@@ -46,3 +46,52 @@ def manifest_reconciliation(spark: SparkSession, listing: DataFrame, expected: S
         F.col("is_present") & ~F.col("is_expected"), F.lit("unexpected")
     )
     return flags.select("file_name", status.alias("status")).where(F.col("status").isNotNull())
+
+
+def delivery_audit(spark: SparkSession, listing: DataFrame, classified: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Per expected landing file: what the listing says was delivered and what the load kept.
+
+    ``listing`` gives part files and bytes per dataset; ``classified`` (every
+    landing row with its validation outcome) gives rows landed and kept. The
+    two sides are tagged and summed in one aggregate keyed by file name, so
+    no join is planned; each side is pre-aggregated by its own partial step.
+    Expected files missing from both sides still get a row, with zeros.
+    """
+    name = first_path_component(F.col("path"))
+    is_data_file = F.col("path").endswith(".parquet")
+    listed = listing.select(
+        name.alias("file_name"),
+        F.when(is_data_file, 1).otherwise(0).alias("part_files"),
+        F.when(is_data_file, F.coalesce(F.col("size_bytes"), F.lit(0))).otherwise(0).cast("bigint").alias("listed_bytes"),
+        F.when(is_data_file & F.col("size_bytes").isNull(), 1).otherwise(0).alias("unsized_part_files"),
+        F.lit(0).alias("landed_rows"),
+        F.lit(0).alias("kept_rows"),
+    )
+    loaded = classified.select(
+        F.col("source_file").alias("file_name"),
+        F.lit(0).alias("part_files"),
+        F.lit(0).cast("bigint").alias("listed_bytes"),
+        F.lit(0).alias("unsized_part_files"),
+        F.lit(1).alias("landed_rows"),
+        F.when(F.col("outcome") == "kept", 1).otherwise(0).alias("kept_rows"),
+    )
+    zeros = values_frame(
+        spark,
+        [(n, 0, 0, 0, 0, 0) for n in expected],
+        StructType(
+            [StructField("file_name", StringType())]
+            + [StructField(c, LongType()) for c in ("part_files", "listed_bytes", "unsized_part_files", "landed_rows", "kept_rows")]
+        ),
+    )
+    wanted = set(expected)
+    totals = (
+        listed.unionByName(loaded, allowMissingColumns=False)
+        .unionByName(zeros)
+        .where(F.col("file_name").isin(*wanted))
+        .groupBy("file_name")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("part_files", "listed_bytes", "unsized_part_files", "landed_rows", "kept_rows")])
+    )
+    return totals.select(
+        "file_name", "part_files", "listed_bytes", "unsized_part_files", "landed_rows", "kept_rows",
+        F.round(F.try_divide(F.col("kept_rows") * F.lit(100.0), F.col("landed_rows")), 2).alias("kept_pct"),
+    ).orderBy("file_name")

@@ -26,6 +26,7 @@ from meterflow.plans.gold import hourly_gold_named, monthly_gold_named
 from meterflow.plans.pipeline import full_refresh as run_full_refresh
 from meterflow.plans.pipeline import landing_setup_check as run_landing_setup_check
 from meterflow.plans.silver import (
+    classified_load,
     read_silver,
     reload_landing_file,
     silver_named_table,
@@ -382,6 +383,13 @@ def manifest_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ops.manifest_reconciliation(spark, listing, landing.file_names())
 
 
+def landing_delivery_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per expected landing file: listed part files and bytes next to rows landed and kept."""
+    landing = _landing(landing_dir)
+    listing = read_listing(spark, f"{landing.base}/{LISTING_TABLE}")
+    return ops.delivery_audit(spark, listing, classified_load(spark, landing), landing.file_names())
+
+
 def landing_setup_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Layer namespaces created if absent, and the landing reconciliation."""
     landing = _landing(landing_dir)

@@ -211,3 +211,25 @@ MANIFEST_DIFFERENCES = f"""
     SELECT file_name, 'missing' AS status FROM expected WHERE file_name NOT IN (SELECT file_name FROM present)
     UNION ALL
     SELECT file_name, 'unexpected' FROM present WHERE file_name NOT IN (SELECT file_name FROM expected)"""
+
+DELIVERY_AUDIT = _with_converted(
+    f"""SELECT e.file_name,
+           CAST(coalesce(l.part_files, 0) AS BIGINT) AS part_files,
+           CAST(coalesce(l.listed_bytes, 0) AS BIGINT) AS listed_bytes,
+           CAST(coalesce(l.unsized_part_files, 0) AS BIGINT) AS unsized_part_files,
+           CAST(coalesce(c.landed_rows, 0) AS BIGINT) AS landed_rows,
+           CAST(coalesce(c.kept_rows, 0) AS BIGINT) AS kept_rows,
+           round(c.kept_rows * 100.0 / c.landed_rows, 2) AS kept_pct
+    FROM (VALUES {_EXPECTED_NAMES}) e(file_name)
+    LEFT JOIN (
+        SELECT split_part(path, '/', 1) AS file_name,
+               count(*) FILTER (WHERE path LIKE '%.parquet') AS part_files,
+               sum(CASE WHEN path LIKE '%.parquet' THEN coalesce(size_bytes, 0) ELSE 0 END) AS listed_bytes,
+               count(*) FILTER (WHERE path LIKE '%.parquet' AND size_bytes IS NULL) AS unsized_part_files
+        FROM landing_files GROUP BY 1) l ON l.file_name = e.file_name
+    LEFT JOIN (
+        SELECT source_file AS file_name, count(*) AS landed_rows,
+               count(*) FILTER (WHERE {_OUTCOME} = 'kept') AS kept_rows
+        FROM converted GROUP BY 1) c ON c.file_name = e.file_name
+    ORDER BY e.file_name"""
+)

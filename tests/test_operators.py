@@ -248,3 +248,15 @@ def test_results_do_not_depend_on_ansi_mode(spark, sf001):
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert on == off
     assert on[0] == [(1, None, 1.5), (1, 2.0, 1.5)]
+
+
+def test_delivery_audit(spark):
+    listing = spark.createDataFrame(
+        [("m.parquet/part-0.parquet", 10), ("m.parquet/part-1.parquet", None), ("m.parquet/_SUCCESS", 0),
+         ("stray.parquet", 5)],
+        "path string, size_bytes bigint",
+    )
+    rows = raw(spark, [(1, 1.0, 10.0, may(10, 8), may(10, 9)), (None, 1.0, 10.0, may(10, 8), may(10, 9))])
+    classified = ops.classified_batch(rows, expected_month=date(2023, 5, 1), source_file="m.parquet")
+    out = [tuple(r) for r in ops.delivery_audit(spark, listing, classified, ["m.parquet", "n.parquet"]).collect()]
+    assert out == [("m.parquet", 2, 10, 1, 2, 1, 50.0), ("n.parquet", 0, 0, 0, 0, 0, None)]

@@ -25,6 +25,7 @@ CASES = {
     "hourly_passengers_all_months": runs_sql.HOURLY_PASSENGERS_ALL_MONTHS,
     "total_trips": runs_sql.SILVER_ROW_COUNT,
     "daily_trip_volume": runs_sql.DAILY_TRIP_VOLUME,
+    "landing_delivery_audit": runs_sql.DELIVERY_AUDIT,
     "monthly_report": runs_sql.MONTHLY_REPORT,
     "hourly_report": runs_sql.HOURLY_REPORT,
     "monthly_view": runs_sql.MONTHLY_VIEW_ROWS,
@@ -61,7 +62,8 @@ CASES = {
 }
 # Runs whose output order is part of the result.
 ORDERED = {"monthly_report", "hourly_report", "trips_by_month", "amount_by_month", "passengers_by_hour",
-           "source_file_counts", "silver_publish_audit", "daily_trip_volume"}
+           "source_file_counts", "silver_publish_audit", "daily_trip_volume",
+           "landing_delivery_audit"}
 ROUNDED = {"monthly_report", "hourly_report", "monthly_view", "hourly_view", "amount_by_month", "passengers_by_hour"}
 
 
