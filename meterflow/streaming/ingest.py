@@ -47,7 +47,18 @@ def dataset_of(path: str, root_key: str) -> str | None:
     return path[at + len(marker):].split("/", 1)[0]
 
 
-def arrival_stream(spark: SparkSession, landing: LandingArea, max_files_per_trigger: int) -> DataFrame:
+# How far back a file's modification time may lie behind the newest file
+# seen and still count as new. Spark's default (7 days) would silently skip
+# a late dataset copied with its original times; deliveries here span weeks.
+DEFAULT_MAX_FILE_AGE = "3650d"
+
+
+def arrival_stream(
+    spark: SparkSession,
+    landing: LandingArea,
+    max_files_per_trigger: int,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
+) -> DataFrame:
     """Newly arrived Parquet files under the landing root, as paths only."""
     return (
         spark.readStream.format("binaryFile")
@@ -55,6 +66,7 @@ def arrival_stream(spark: SparkSession, landing: LandingArea, max_files_per_trig
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .option("maxFileAge", max_file_age)
         .load(landing.base)
         .select("path")
     )
@@ -94,12 +106,15 @@ def start_silver_stream(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int = 1000,
+    max_files_per_trigger: int = 100_000,
 ) -> StreamingQuery:
     """Start the arrival stream into Silver at ``silver_path``.
 
     ``available_now`` processes everything that has arrived and stops;
     otherwise the stream keeps running with ``processing_time`` triggers.
+    A dataset is re-read whole by every batch that sees new part files of
+    it, so the file limit per batch is set high enough for one delivery
+    (only the names of those files reach the driver).
     """
     silver = TableLocation(path=silver_path, partition_by=SILVER_PARTITION_COLUMNS)
 
