@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.combine import union_batches
 from meterflow.operators.quality import quarantine, rejection_counts
-from meterflow.operators.validation import classified_batch, silver_batch
+from meterflow.operators.validation import classified_batch, load_time_literal, silver_batch
 from meterflow.schema import SILVER_PARTITION_COLUMNS, SILVER_SCHEMA, SILVER_TABLE
 from meterflow.sources.landing import LandingArea, monthly_ingest, utc_now
 from meterflow.sources.tables import (
@@ -106,6 +106,39 @@ def reload_landing_file(
     if tuple(silver.partition_by) == SILVER_PARTITION_COLUMNS and not staged.isEmpty():
         replace_partitions(staged, silver)
         return
-    others = read_silver(spark, silver).where(F.col("source_file") != F.lit(file_name))
-    rebuilt = materialize(others.unionByName(staged), f"{staging_dir}/table", silver.partition_by)
-    overwrite(rebuilt, silver)
+    rebuild_without(spark, silver, [file_name], f"{staging_dir}/table", staged)
+
+
+def rebuild_without(
+    spark: SparkSession,
+    silver: TableLocation,
+    file_names: list[str],
+    staging_dir: str,
+    extra: DataFrame | None = None,
+) -> None:
+    """Rewrite Silver without the rows of ``file_names`` (plus ``extra`` rows, if given).
+
+    The new table is first written to ``staging_dir`` in full, so Silver is
+    only replaced by a table that was completely computed.
+    """
+    kept = read_silver(spark, silver).where(~F.col("source_file").isin(*file_names))
+    if extra is not None:
+        kept = kept.unionByName(extra)
+    overwrite(materialize(kept, staging_dir, silver.partition_by), silver)
+
+
+def stale_files(spark: SparkSession, silver: TableLocation, file_names: list[str], load_time: datetime) -> list[str]:
+    """Files of ``file_names`` whose Silver rows are all from an earlier load than ``load_time``.
+
+    After a partition swap, a file that produced rows has only rows of this
+    load; a file that produced none keeps its earlier partition, if any.
+    Each probe reads one file's partition and stops at the first matching row.
+    """
+    rows = read_silver(spark, silver)
+    stamp = load_time_literal(load_time)
+    stale = []
+    for name in file_names:
+        mine = rows.where(F.col("source_file") == F.lit(name))
+        if mine.where(F.col("ingested_at") == stamp).isEmpty() and not mine.isEmpty():
+            stale.append(name)
+    return stale

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.operators.combine import union_batches
 from meterflow.operators.validation import silver_batch
+from meterflow.plans.silver import rebuild_without, stale_files
 from meterflow.schema import SILVER_PARTITION_COLUMNS
 from meterflow.sources.landing import LandingArea, utc_now
 from meterflow.sources.listing import BINARY_FILE_SCHEMA
@@ -72,11 +73,19 @@ def arrival_stream(
     )
 
 
-def ingest_arrivals(spark: SparkSession, landing: LandingArea, silver: TableLocation, arrived: DataFrame) -> list[str]:
+def ingest_arrivals(
+    spark: SparkSession,
+    landing: LandingArea,
+    silver: TableLocation,
+    arrived: DataFrame,
+    staging_dir: str | None = None,
+) -> list[str]:
     """Validate and publish the expected datasets touched by one batch of arrived files.
 
     The batch's file paths are bounded by the trigger's file limit, so only
-    that list of names (not data) reaches the driver.
+    that list of names (not data) reaches the driver. A touched dataset that
+    keeps no valid rows writes no partition; if Silver still holds older rows
+    of it, the table is rebuilt without them (through ``staging_dir``).
     """
     root_key = _root_key(landing.base)
     expected = set(landing.file_names())
@@ -95,6 +104,9 @@ def ingest_arrivals(spark: SparkSession, landing: LandingArea, silver: TableLoca
         for name in touched
     ]
     replace_partitions(union_batches(frames), silver)
+    stale = stale_files(spark, silver, touched, batch_time) if staging_dir else []
+    if stale:
+        rebuild_without(spark, silver, stale, staging_dir)
     return touched
 
 
@@ -119,7 +131,8 @@ def start_silver_stream(
     silver = TableLocation(path=silver_path, partition_by=SILVER_PARTITION_COLUMNS)
 
     def each_batch(arrived: DataFrame, batch_id: int) -> None:
-        ingest_arrivals(arrived.sparkSession, landing, silver, arrived)
+        staging = f"{checkpoint.rstrip('/')}/meterflow-staging/batch-{batch_id}"
+        ingest_arrivals(arrived.sparkSession, landing, silver, arrived, staging)
 
     writer = (
         arrival_stream(spark, landing, max_files_per_trigger)

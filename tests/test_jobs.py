@@ -242,3 +242,20 @@ def test_one_load_time_per_load_when_none_is_given(spark, scratch):
     stamps = monthly_ingest(spark, landing).select("ingested_at").distinct().collect()
     assert len(stamps) == 1
     assert abs((datetime.now(timezone.utc) - stamps[0].ingested_at.astimezone(timezone.utc)).total_seconds()) < 600
+
+
+def test_stream_removes_rows_of_a_dataset_that_now_keeps_none(spark, scratch):
+    # Silver as a batch refresh left it, then a corrected May delivery whose rows all fail.
+    landing = write_landing(spark, f"{scratch}/first")
+    out = f"{scratch}/silver"
+    silver_refresh(spark, landing, silver_path_table(out), ingested_at=LOAD)
+    root = f"{scratch}/landing"
+    spark.createDataFrame(
+        [(5, 1.0, 7.0, datetime(2023, 4, 20, 9), datetime(2023, 4, 20, 9, 30))],
+        "VendorID int, passenger_count double, total_amount double, "
+        "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz",
+    ).coalesce(1).write.parquet(f"{root}/trips_2023_05.parquet")
+    q = start_silver_stream(spark, LandingArea(root), out, f"{scratch}/ckpt")
+    q.awaitTermination()
+    files = sorted(r.source_file for r in read_silver(spark, silver_path_table(out)).collect())
+    assert files == [f"trips_2023_0{m}.parquet" for m in (1, 2, 3, 4)]
