@@ -84,6 +84,23 @@ def daily_trip_volume(silver: DataFrame) -> DataFrame:
     )
 
 
+def monthly_vendor_volume(silver: DataFrame) -> DataFrame:
+    """Per pickup month and meter vendor: trips, mean amount per trip and negative amounts.
+
+    Vendors are few, so this is one partial-then-final aggregate like the
+    monthly Gold table, sorted by month and vendor.
+    """
+    return (
+        silver.groupBy("pickup_month", "VendorID")
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.avg("total_amount").alias("average_total_amount"),
+            F.count_if(F.col("total_amount") < 0).alias("negative_amount_count"),
+        )
+        .orderBy("pickup_month", "VendorID")
+    )
+
+
 def total_rows(df: DataFrame, name: str = "total_trips") -> DataFrame:
     """One row holding the number of rows of ``df`` (repeats counted)."""
     return df.agg(F.count(F.lit(1)).alias(name))

@@ -276,6 +276,11 @@ def daily_trip_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ops.daily_trip_volume(_silver_rows(spark, landing_dir))
 
 
+def monthly_vendor_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trips, mean amount and negative amounts per month and meter vendor over the Silver rows."""
+    return ops.monthly_vendor_volume(_silver_rows(spark, landing_dir))
+
+
 def total_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Number of Silver rows."""
     return ops.total_rows(_silver_rows(spark, landing_dir), "total_trips")

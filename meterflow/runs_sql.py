@@ -97,6 +97,14 @@ DAILY_TRIP_VOLUME = _with_silver(
     FROM silver GROUP BY 1 ORDER BY 1"""
 )
 
+MONTHLY_VENDOR_VOLUME = _with_silver(
+    """SELECT pickup_month, VendorID,
+           CAST(count(*) AS BIGINT) AS trip_count,
+           CAST(avg(total_amount) AS DOUBLE) AS average_total_amount,
+           CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS negative_amount_count
+    FROM silver GROUP BY 1, 2 ORDER BY 1, 2"""
+)
+
 SILVER_ROW_COUNT = _with_silver("SELECT CAST(count(*) AS BIGINT) AS total_trips FROM silver")
 
 MONTHLY_REPORT = f"""WITH monthly AS ({MONTHLY_AVERAGE_AMOUNT})

@@ -25,6 +25,7 @@ CASES = {
     "hourly_passengers_all_months": runs_sql.HOURLY_PASSENGERS_ALL_MONTHS,
     "total_trips": runs_sql.SILVER_ROW_COUNT,
     "daily_trip_volume": runs_sql.DAILY_TRIP_VOLUME,
+    "monthly_vendor_volume": runs_sql.MONTHLY_VENDOR_VOLUME,
     "landing_delivery_audit": runs_sql.DELIVERY_AUDIT,
     "monthly_report": runs_sql.MONTHLY_REPORT,
     "hourly_report": runs_sql.HOURLY_REPORT,
