@@ -259,3 +259,14 @@ def test_stream_removes_rows_of_a_dataset_that_now_keeps_none(spark, scratch):
     q.awaitTermination()
     files = sorted(r.source_file for r in read_silver(spark, silver_path_table(out)).collect())
     assert files == [f"trips_2023_0{m}.parquet" for m in (1, 2, 3, 4)]
+
+
+def test_batch_order_does_not_change_the_rows(spark, sf001):
+    from meterflow.sources import monthly_ingest
+
+    forward = LandingArea(sf001)
+    backward = LandingArea(sf001, months=tuple(reversed(forward.months)))
+    digest = "sum(hash(*)) AS h", "count(*) AS n"
+    a = monthly_ingest(spark, forward, LOAD).selectExpr(*digest).collect()
+    b = monthly_ingest(spark, backward, LOAD).selectExpr(*digest).collect()
+    assert a == b
