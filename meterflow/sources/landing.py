@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,8 +82,9 @@ class LandingArea:
         """Every expected dataset, or an error naming all absent ones.
 
         Resolving a dataset reads its Parquet footers in a small Spark job;
-        the datasets are resolved concurrently from a few driver threads,
-        so the check costs about one such job, not one per month. With
+        the datasets are resolved concurrently from a few driver threads
+        (which inherit the caller's job group and scheduler pool), so the
+        check costs about one such job, not one per month. With
         ``transform``, each dataset's plan is also built in its thread.
         No row data is read here.
         """
@@ -98,7 +100,7 @@ class LandingArea:
             return transform(name, df) if transform else df
 
         with ThreadPoolExecutor(max_workers=max(1, min(_RESOLVE_THREADS, len(names)))) as pool:
-            resolved = list(pool.map(resolve, names))
+            resolved = list(pool.map(inheritable_thread_target(spark)(resolve), names))
         missing = [n for n, df in zip(names, resolved) if df is None]
         if missing:
             raise MissingLandingFilesError(f"Missing landing files: {', '.join(missing)}")
