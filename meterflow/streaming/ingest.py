@@ -5,8 +5,8 @@ The stream watches the landing root with Spark's file source in
 read by the stream itself and each new file is seen exactly once (the
 source records seen files in the checkpoint). Every micro-batch:
 
-1. maps its new files to the landing datasets they belong to and keeps the
-   expected ones (other months and stray files are ignored);
+1. maps its new files to the landing datasets they belong to, in Spark, and
+   keeps the expected ones (other months and stray files are ignored);
 2. reads each such dataset whole, with its own stored schema, and validates
    it against its own month, stamped with the batch's processing time;
 3. swaps exactly those datasets' partitions of Silver (dynamic partition
@@ -20,9 +20,11 @@ the same checkpoint resumes from the first batch that was not committed.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.operators.combine import union_batches
@@ -39,13 +41,9 @@ def _root_key(root: str) -> str:
     return (parsed.netloc + parsed.path).rstrip("/") if parsed.scheme else root.rstrip("/")
 
 
-def dataset_of(path: str, root_key: str) -> str | None:
-    """The top-level landing entry a listed file belongs to, or None outside the root."""
-    marker = root_key + "/"
-    at = path.find(marker)
-    if at < 0:
-        return None
-    return path[at + len(marker):].split("/", 1)[0]
+def dataset_of(path: Column, root_key: str) -> Column:
+    """The top-level landing entry a listed file belongs to (its first component under the root)."""
+    return F.substring_index(F.substring_index(path, root_key + "/", -1), "/", 1)
 
 
 # How far back a file's modification time may lie behind the newest file
@@ -82,28 +80,26 @@ def ingest_arrivals(
 ) -> list[str]:
     """Validate and publish the expected datasets touched by one batch of arrived files.
 
-    The batch's file paths are bounded by the trigger's file limit, so only
-    that list of names (not data) reaches the driver. A touched dataset that
+    The new files are mapped to their dataset names in Spark; only the
+    distinct expected names (at most one per dataset) reach the driver. A touched dataset that
     keeps no valid rows writes no partition; if Silver still holds older rows
     of it, the table is rebuilt without them (through ``staging_dir``).
     """
     root_key = _root_key(landing.base)
     expected = set(landing.file_names())
-    paths = [row.path for row in arrived.select("path").distinct().collect()]
-    touched = sorted({d for d in (dataset_of(p, root_key) for p in paths) if d in expected})
+    names = arrived.select(dataset_of(F.col("path"), root_key).alias("name")).where(F.col("name").isin(*expected))
+    touched = sorted(row.name for row in names.distinct().collect())
     if not touched:
         return []
     batch_time = utc_now()
-    frames = [
-        silver_batch(
-            landing.read(spark, name),
-            expected_month=landing.month_of(name),
-            source_file=name,
-            ingested_at=batch_time,
-        )
-        for name in touched
-    ]
-    replace_partitions(union_batches(frames), silver)
+    touched_area = replace(landing, months=tuple(landing.month_of(name) for name in touched))
+    frames = touched_area.read_all(
+        spark,
+        lambda name, df: silver_batch(
+            df, expected_month=landing.month_of(name), source_file=name, ingested_at=batch_time
+        ),
+    )
+    replace_partitions(union_batches(list(frames.values())), silver)
     stale = stale_files(spark, silver, touched, batch_time) if staging_dir else []
     if stale:
         rebuild_without(spark, silver, stale, staging_dir)

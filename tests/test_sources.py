@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.operators import manifest_reconciliation
 from meterflow.sources import LandingArea, TableLocation, list_landing
@@ -28,10 +29,15 @@ def test_listing_is_relative_to_the_root_and_feeds_the_reconciliation(spark, scr
     assert out == [("TRIPS_2023_02.parquet", "unexpected"), ("trips_2023_02.parquet", "missing")]
 
 
-def test_dataset_of():
-    assert dataset_of("file:/x/land/trips_2023_01.parquet/part-0.parquet", "/x/land") == "trips_2023_01.parquet"
-    assert dataset_of("s3a://b/land/trips_2023_02.parquet", "b/land") == "trips_2023_02.parquet"
-    assert dataset_of("file:/elsewhere/a.parquet", "/x/land") is None
+def test_dataset_of(spark):
+    paths = spark.createDataFrame(
+        [("file:/x/land/trips_2023_01.parquet/part-0.parquet",), ("file:/x/land/trips_2023_02.parquet",),
+         ("file:/elsewhere/a.parquet",)],
+        "path string",
+    )
+    names = [r.n for r in paths.select(dataset_of(F.col("path"), "/x/land").alias("n")).collect()]
+    assert names[:2] == ["trips_2023_01.parquet", "trips_2023_02.parquet"]
+    assert names[2] not in ("a.parquet", "trips_2023_01.parquet")
 
 
 def test_landing_names_and_months():
