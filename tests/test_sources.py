@@ -55,3 +55,18 @@ def test_table_location_needs_one_target():
     with pytest.raises(ValueError):
         TableLocation(path="/a", name="b.c")
     assert TableLocation(name="silver.t").namespace == "silver"
+
+
+def test_values_frame_keeps_odd_values(spark):
+    from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+
+    from meterflow.sources.values import values_frame
+
+    schema = StructType([StructField("s", StringType()), StructField("n", LongType()),
+                         StructField("x", DoubleType()), StructField("b", BooleanType())])
+    rows = [("it's \\ 'quoted' ünïcode", 1, 1.5, True), (None, None, None, None), ("", -3, float("nan"), False)]
+    out = values_frame(spark, rows, schema).collect()
+    assert out[0] == ("it's \\ 'quoted' ünïcode", 1, 1.5, True)
+    assert tuple(out[1]) == (None, None, None, None)
+    assert out[2].s == "" and out[2].n == -3 and out[2].x != out[2].x and out[2].b is False
+    assert values_frame(spark, [], schema).count() == 0
