@@ -6,6 +6,7 @@ from meterflow.operators.aggregates import (
     hourly_average_passengers,
     hourly_passengers_all_months,
     monthly_average_amount,
+    monthly_trip_duration,
     monthly_vendor_volume,
     source_file_counts,
     total_rows,
@@ -65,6 +66,7 @@ __all__ = [
     "missing_columns",
     "monthly_average_amount",
     "monthly_report",
+    "monthly_trip_duration",
     "monthly_vendor_volume",
     "normalize_types",
     "passengers_by_hour",

@@ -101,6 +101,31 @@ def monthly_vendor_volume(silver: DataFrame) -> DataFrame:
     )
 
 
+# Trips longer than this are reported separately by the duration profile.
+LONG_TRIP_MICROS = 3 * 60 * 60 * 1_000_000
+
+
+def monthly_trip_duration(silver: DataFrame) -> DataFrame:
+    """Per pickup month: trips, mean duration in minutes, zero-length trips and trips over three hours.
+
+    Silver keeps zero-length trips and trips lasting up to days; this profile
+    shows how many there are. Durations are exact microsecond differences of
+    the wall-clock times.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    return (
+        silver.select("pickup_month", micros.alias("micros"))
+        .groupBy("pickup_month")
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            (F.avg("micros") / F.lit(60_000_000.0)).alias("average_duration_minutes"),
+            F.count_if(F.col("micros") == 0).alias("zero_length_trips"),
+            F.count_if(F.col("micros") > F.lit(LONG_TRIP_MICROS)).alias("over_three_hours_trips"),
+        )
+        .orderBy("pickup_month")
+    )
+
+
 def total_rows(df: DataFrame, name: str = "total_trips") -> DataFrame:
     """One row holding the number of rows of ``df`` (repeats counted)."""
     return df.agg(F.count(F.lit(1)).alias(name))

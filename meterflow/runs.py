@@ -281,6 +281,11 @@ def monthly_vendor_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ops.monthly_vendor_volume(_silver_rows(spark, landing_dir))
 
 
+def monthly_trip_duration(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trip duration profile per month over the Silver rows."""
+    return ops.monthly_trip_duration(_silver_rows(spark, landing_dir))
+
+
 def total_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Number of Silver rows."""
     return ops.total_rows(_silver_rows(spark, landing_dir), "total_trips")

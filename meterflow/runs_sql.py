@@ -105,6 +105,17 @@ MONTHLY_VENDOR_VOLUME = _with_silver(
     FROM silver GROUP BY 1, 2 ORDER BY 1, 2"""
 )
 
+MONTHLY_TRIP_DURATION = _with_silver(
+    """SELECT pickup_month,
+           CAST(count(*) AS BIGINT) AS trip_count,
+           CAST(avg(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) AS DOUBLE) / 60000000.0
+               AS average_duration_minutes,
+           CAST(count(*) FILTER (WHERE tpep_dropoff_datetime = tpep_pickup_datetime) AS BIGINT) AS zero_length_trips,
+           CAST(count(*) FILTER (WHERE epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) > 10800000000)
+               AS BIGINT) AS over_three_hours_trips
+    FROM silver GROUP BY 1 ORDER BY 1"""
+)
+
 SILVER_ROW_COUNT = _with_silver("SELECT CAST(count(*) AS BIGINT) AS total_trips FROM silver")
 
 MONTHLY_REPORT = f"""WITH monthly AS ({MONTHLY_AVERAGE_AMOUNT})

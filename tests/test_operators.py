@@ -260,3 +260,11 @@ def test_delivery_audit(spark):
     classified = ops.classified_batch(rows, expected_month=date(2023, 5, 1), source_file="m.parquet")
     out = [tuple(r) for r in ops.delivery_audit(spark, listing, classified, ["m.parquet", "n.parquet"]).collect()]
     assert out == [("m.parquet", 2, 10, 1, 2, 1, 50.0), ("n.parquet", 0, 0, 0, 0, 0, None)]
+
+
+def test_monthly_trip_duration(spark):
+    rows = raw(spark, [(1, 1.0, 1.0, may(10, 8), may(10, 8)), (1, 1.0, 1.0, may(10, 8), may(10, 8, 30)),
+                       (1, 1.0, 1.0, may(10, 8), datetime(2023, 5, 11, 9, 30))])
+    silver = validate(rows)
+    out = tuple(ops.monthly_trip_duration(silver).collect()[0])
+    assert out == (date(2023, 5, 1), 3, (0 + 30 + 25.5 * 60) / 3, 1, 1)

@@ -26,6 +26,7 @@ CASES = {
     "total_trips": runs_sql.SILVER_ROW_COUNT,
     "daily_trip_volume": runs_sql.DAILY_TRIP_VOLUME,
     "monthly_vendor_volume": runs_sql.MONTHLY_VENDOR_VOLUME,
+    "monthly_trip_duration": runs_sql.MONTHLY_TRIP_DURATION,
     "landing_delivery_audit": runs_sql.DELIVERY_AUDIT,
     "monthly_report": runs_sql.MONTHLY_REPORT,
     "hourly_report": runs_sql.HOURLY_REPORT,
@@ -64,7 +65,7 @@ CASES = {
 # Runs whose output order is part of the result.
 ORDERED = {"monthly_report", "hourly_report", "trips_by_month", "amount_by_month", "passengers_by_hour",
            "source_file_counts", "silver_publish_audit", "daily_trip_volume",
-           "landing_delivery_audit"}
+           "landing_delivery_audit", "monthly_vendor_volume", "monthly_trip_duration"}
 ROUNDED = {"monthly_report", "hourly_report", "monthly_view", "hourly_view", "amount_by_month", "passengers_by_hour"}
 
 
