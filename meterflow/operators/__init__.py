@@ -8,6 +8,7 @@ from meterflow.operators.aggregates import (
     monthly_average_amount,
     monthly_trip_duration,
     monthly_vendor_volume,
+    monthly_zone_volume,
     source_file_counts,
     total_rows,
 )
@@ -41,6 +42,7 @@ from meterflow.operators.validation import (
     filter_time_order,
     lineage_columns,
     silver_batch,
+    validated_columns,
 )
 
 __all__ = [
@@ -68,6 +70,7 @@ __all__ = [
     "monthly_report",
     "monthly_trip_duration",
     "monthly_vendor_volume",
+    "monthly_zone_volume",
     "normalize_types",
     "passengers_by_hour",
     "present_dataset_names",
@@ -81,5 +84,6 @@ __all__ = [
     "total_rows",
     "trips_by_month",
     "union_batches",
+    "validated_columns",
     "wall_clock_timestamps",
 ]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import file_month_label
@@ -101,6 +101,26 @@ def monthly_vendor_volume(silver: DataFrame) -> DataFrame:
     )
 
 
+def monthly_zone_volume(zoned: DataFrame) -> DataFrame:
+    """Per pickup month and pickup zone: trips and the zone's share of the month's trips.
+
+    ``zoned`` holds (pickup_month, PULocationID) of every valid trip. A hot
+    zone costs nothing extra: the partial aggregate collapses each task to
+    one row per zone before the exchange, and the share is a window over the
+    aggregated table (at most months x zones rows).
+    """
+    counts = zoned.groupBy("pickup_month", F.col("PULocationID").alias("pickup_zone")).agg(
+        F.count(F.lit(1)).alias("trip_count")
+    )
+    month_total = F.sum("trip_count").over(Window.partitionBy("pickup_month"))
+    return counts.select(
+        "pickup_month",
+        "pickup_zone",
+        "trip_count",
+        F.round(F.col("trip_count") * F.lit(100.0) / month_total, 2).alias("month_share_pct"),
+    ).orderBy("pickup_month", "pickup_zone")
+
+
 # Trips longer than this are reported separately by the duration profile.
 LONG_TRIP_MICROS = 3 * 60 * 60 * 1_000_000
 

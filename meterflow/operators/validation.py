@@ -7,6 +7,7 @@ pipelined stage with no shuffle, however large the file is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from meterflow.functions import (
     ntz_literal,
     utc_instant_literal,
 )
-from meterflow.operators.contract import converted_columns, require_columns
+from meterflow.operators.contract import MissingColumnsError, converted_columns, require_columns
 from meterflow.schema import DROPOFF, PICKUP, TRIP_VALUE_COLUMNS
 
 
@@ -132,6 +133,25 @@ def silver_batch(
     )
 
 
+def validated_columns(df: DataFrame, *, expected_month: date, columns: Sequence[str]) -> DataFrame:
+    """Rows of one landing batch that pass the Silver rules, with ``columns`` kept as stored.
+
+    The same checks, conversions and filters as ``silver_batch``, for reports
+    that need landing columns Silver does not keep (such as the pickup zone).
+    """
+    require_columns(df)
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise MissingColumnsError(f"Missing required columns: {', '.join(missing)}")
+    rows = df.where(stored_month_prefilter(df, expected_month)).select(
+        *converted_columns(df), *[F.col(c) for c in columns if c not in TRIP_VALUE_COLUMNS]
+    )
+    kept = rows.where(in_batch_month(expected_month) & in_time_order() & has_required_values())
+    return kept.select(
+        first_day_of_month(F.col(PICKUP)).alias("pickup_month"), *[F.col(c) for c in columns]
+    )
+
+
 def outcome_column(expected_month: date) -> Column:
     """The first validation rule a converted row fails, or 'kept'."""
     return (

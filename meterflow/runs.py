@@ -286,6 +286,17 @@ def monthly_trip_duration(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ops.monthly_trip_duration(_silver_rows(spark, landing_dir))
 
 
+def monthly_zone_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trips per month and pickup zone over the rows Silver keeps, with each zone's share."""
+    landing = _landing(landing_dir)
+    zoned = _per_file(
+        spark,
+        landing,
+        lambda name, df: ops.validated_columns(df, expected_month=landing.month_of(name), columns=("PULocationID",)),
+    )
+    return ops.monthly_zone_volume(zoned)
+
+
 def total_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Number of Silver rows."""
     return ops.total_rows(_silver_rows(spark, landing_dir), "total_trips")

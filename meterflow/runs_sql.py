@@ -13,7 +13,7 @@ _MONTHS = (1, 2, 3, 4, 5)
 _INSTANT_FILES = (3,)
 
 
-def _converted(month: int, instant: bool) -> str:
+def _converted(month: int, instant: bool, extra: str = "") -> str:
     name = f"trips_2023_{month:02d}"
     if instant:
         ts = "timezone('UTC', {c})"
@@ -26,7 +26,7 @@ def _converted(month: int, instant: bool) -> str:
            TRY_CAST(passenger_count AS DOUBLE) AS passenger_count,
            TRY_CAST(total_amount AS DOUBLE) AS total_amount,
            {ts.format(c='tpep_pickup_datetime')} AS tpep_pickup_datetime,
-           {ts.format(c='tpep_dropoff_datetime')} AS tpep_dropoff_datetime
+           {ts.format(c='tpep_dropoff_datetime')} AS tpep_dropoff_datetime{extra}
     FROM {name}"""
 
 
@@ -252,3 +252,17 @@ DELIVERY_AUDIT = _with_converted(
         FROM converted GROUP BY 1) c ON c.file_name = e.file_name
     ORDER BY e.file_name"""
 )
+
+_ZONED_ROWS = "\n    UNION ALL".join(_converted(m, m in _INSTANT_FILES, ", PULocationID") for m in _MONTHS)
+
+MONTHLY_ZONE_VOLUME = f"""
+    WITH converted AS ({_ZONED_ROWS}),
+    counts AS (
+        SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
+               PULocationID AS pickup_zone, CAST(count(*) AS BIGINT) AS trip_count
+        FROM converted
+        WHERE {_RULES['in_month']} AND {_RULES['in_order']} AND {_RULES['has_values']}
+        GROUP BY 1, 2)
+    SELECT pickup_month, pickup_zone, trip_count,
+           round(trip_count * 100.0 / sum(trip_count) OVER (PARTITION BY pickup_month), 2) AS month_share_pct
+    FROM counts ORDER BY 1, 2"""

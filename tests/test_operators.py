@@ -268,3 +268,19 @@ def test_monthly_trip_duration(spark):
     silver = validate(rows)
     out = tuple(ops.monthly_trip_duration(silver).collect()[0])
     assert out == (date(2023, 5, 1), 3, (0 + 30 + 25.5 * 60) / 3, 1, 1)
+
+
+def test_validated_columns_keep_exactly_the_silver_rows(spark):
+    rows = raw(
+        spark,
+        [(1, 1.0, 10.0, may(10, 8), may(10, 9), 142), (1, 1.0, 10.0, may(10, 8), may(10, 9), 142),
+         (None, 1.0, 10.0, may(10, 8), may(10, 9), 7), (1, 1.0, 10.0, datetime(2023, 4, 1), may(10, 9), 7),
+         (2, None, 5.0, may(11, 8), may(11, 9), 7)],
+        extra=", PULocationID int",
+    )
+    zoned = ops.validated_columns(rows, expected_month=date(2023, 5, 1), columns=("PULocationID",))
+    assert zoned.count() == validate(rows).count() == 3
+    out = [tuple(r) for r in ops.monthly_zone_volume(zoned).collect()]
+    assert out == [(date(2023, 5, 1), 7, 1, 33.33), (date(2023, 5, 1), 142, 2, 66.67)]
+    with pytest.raises(ValueError, match="PULocationID"):
+        ops.validated_columns(rows.drop("PULocationID"), expected_month=date(2023, 5, 1), columns=("PULocationID",))

@@ -27,6 +27,7 @@ CASES = {
     "daily_trip_volume": runs_sql.DAILY_TRIP_VOLUME,
     "monthly_vendor_volume": runs_sql.MONTHLY_VENDOR_VOLUME,
     "monthly_trip_duration": runs_sql.MONTHLY_TRIP_DURATION,
+    "monthly_zone_volume": runs_sql.MONTHLY_ZONE_VOLUME,
     "landing_delivery_audit": runs_sql.DELIVERY_AUDIT,
     "monthly_report": runs_sql.MONTHLY_REPORT,
     "hourly_report": runs_sql.HOURLY_REPORT,
@@ -66,6 +67,7 @@ CASES = {
 ORDERED = {"monthly_report", "hourly_report", "trips_by_month", "amount_by_month", "passengers_by_hour",
            "source_file_counts", "silver_publish_audit", "daily_trip_volume",
            "landing_delivery_audit", "monthly_vendor_volume", "monthly_trip_duration"}
+ROUNDED_SHARE = {"monthly_zone_volume"}
 ROUNDED = {"monthly_report", "hourly_report", "monthly_view", "hourly_view", "amount_by_month", "passengers_by_hour"}
 
 
@@ -107,7 +109,7 @@ def test_run_matches_duckdb(spark, duck, folder, name):
     want_rows = duck.execute(CASES[name]).fetchall()
     want_cols = [d[0] for d in duck.description]
     assert df.columns == want_cols
-    tol = 0.0100001 if name in ROUNDED else 1e-6
+    tol = 0.0100001 if name in ROUNDED | ROUNDED_SHARE else 1e-6
     if name in ORDERED:
         key = [r[0] for r in got_rows]
         assert key == sorted(key)
