@@ -20,6 +20,7 @@ the same checkpoint resumes from the first batch that was not committed.
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from urllib.parse import urlparse
 
@@ -37,8 +38,11 @@ from meterflow.sources.tables import TableLocation, replace_partitions
 
 
 def _root_key(root: str) -> str:
+    """The landing root as it appears inside the absolute paths the file source reports."""
     parsed = urlparse(root)
-    return (parsed.netloc + parsed.path).rstrip("/") if parsed.scheme else root.rstrip("/")
+    if parsed.scheme:
+        return (parsed.netloc + parsed.path).rstrip("/")
+    return os.path.abspath(root).rstrip("/")
 
 
 def dataset_of(path: Column, root_key: str) -> Column:
