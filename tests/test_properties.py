@@ -58,3 +58,50 @@ def test_silver_batch_matches_the_rules(spark, batch):
     classified = ops.classified_batch(df, expected_month=MONTH, source_file="f.parquet").collect()
     assert len(classified) == len(batch)
     assert sum(r.outcome == "kept" for r in classified) == len(out)
+
+
+instants = st.datetimes(min_value=datetime(2001, 1, 1), max_value=datetime(2030, 12, 31)).map(
+    lambda d: d.replace(tzinfo=timezone.utc)
+)
+zones = st.sampled_from(["UTC", "America/Sao_Paulo", "Europe/Berlin", "Asia/Kolkata", "Pacific/Chatham"])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(instants, min_size=1, max_size=20), zone=zones)
+def test_wall_clock_is_the_utc_clock_in_any_zone(spark, values, zone):
+    from pyspark.sql import functions as F
+
+    from meterflow.functions import to_wall_clock
+
+    df = spark.createDataFrame([(v,) for v in values], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = [r.w for r in df.select(to_wall_clock(F.col("ts"), df.schema["ts"].dataType).alias("w")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [v.replace(tzinfo=None) for v in values]
+
+
+names = st.one_of(st.text(alphabet="ab_-.0123456789 ", max_size=24), st.sampled_from(["x_0000_01", "2023_00", "9999_12"]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(names, min_size=1, max_size=20))
+def test_file_month_label_matches_a_plain_statement(spark, values):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from meterflow.functions import file_month_label
+
+    def label(name):
+        found = re.search(r"([0-9]{4})_([0-9]{2})", name)
+        if not found:
+            return None
+        month = int(found.group(2))
+        return f"{found.group(1)}-{found.group(2)}" if 1 <= month <= 12 else None
+
+    df = spark.createDataFrame([(v,) for v in values], "f string")
+    got = [r.m for r in df.select(file_month_label(F.col("f")).alias("m")).collect()]
+    assert got == [label(v) for v in values]
