@@ -270,3 +270,16 @@ def test_batch_order_does_not_change_the_rows(spark, sf001):
     a = monthly_ingest(spark, forward, LOAD).selectExpr(*digest).collect()
     b = monthly_ingest(spark, backward, LOAD).selectExpr(*digest).collect()
     assert a == b
+
+
+def test_named_overwrite_replaces_a_table_of_another_shape(spark, scratch):
+    from meterflow.sources import ensure_namespaces, monthly_ingest
+
+    ensure_namespaces(spark, ["shapes"], scratch)
+    spark.range(5).selectExpr("id AS other", "'x' AS label").write.saveAsTable("shapes.yellow_trips")
+    landing = write_landing(spark, f"{scratch}/landing")
+    table = silver_named_table("shapes.yellow_trips")
+    overwrite(monthly_ingest(spark, landing, LOAD), table)
+    back = read_silver(spark, table)
+    assert back.count() == 7
+    assert "other" not in spark.table("shapes.yellow_trips").columns
