@@ -283,3 +283,12 @@ def test_named_overwrite_replaces_a_table_of_another_shape(spark, scratch):
     back = read_silver(spark, table)
     assert back.count() == 7
     assert "other" not in spark.table("shapes.yellow_trips").columns
+
+
+def test_report_month_is_a_parameter(spark, scratch):
+    landing = write_landing(spark, f"{scratch}/landing")
+    silver = silver_path_table(f"{scratch}/silver")
+    silver_refresh(spark, landing, silver, ingested_at=LOAD)
+    hourly = TableLocation(path=f"{scratch}/gh")
+    gold_refresh(spark, silver, TableLocation(path=f"{scratch}/gm"), hourly, report_month=date(2023, 4, 9))
+    assert [tuple(r) for r in read_hourly_gold(spark, hourly).collect()] == [(8, 4.0, 1, 0)]
