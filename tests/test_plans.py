@@ -51,3 +51,29 @@ def test_report_month_prunes_silver_partitions(spark, sf001, scratch):
     text = formatted(hourly)
     assert "PartitionFilters: [isnotnull(pickup_month" in text and "2023-05-01" in text
     assert len(hourly.collect()) == 24
+
+
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastExchange", "BroadcastHashJoin",
+             "SortMergeJoin", "ShuffledHashJoin", "CartesianProduct", "BroadcastNestedLoopJoin", "ExistingRDD")
+
+RUN_NAMES = [
+    "parquet_scan", "monthly_ingest", "silver_refresh", "path_table_scan", "catalog_table_scan", "overwrite_table",
+    "silver_month_reload", "require_columns", "landing_schema_drift", "normalize_types", "wall_clock_timestamps",
+    "union_batches", "filter_batch_month", "filter_time_order", "filter_required_values", "calendar_columns",
+    "lineage_columns", "contract_projection", "silver_batch", "filter_report_month", "monthly_average_amount",
+    "hourly_average_passengers", "hourly_passengers_all_months", "daily_trip_volume", "monthly_vendor_volume",
+    "monthly_trip_duration", "monthly_zone_volume", "total_trips", "source_file_counts", "silver_publish_audit",
+    "silver_rejection_counts", "silver_quarantine", "landing_delivery_audit", "gold_refresh", "full_refresh",
+    "monthly_report", "hourly_report", "monthly_view", "hourly_view", "trips_by_month", "amount_by_month",
+    "passengers_by_hour", "manifest_reconciliation", "landing_setup_check",
+]
+
+
+def test_runs_stay_in_the_jvm_and_join_nothing(spark, data_root):
+    from meterflow import runs
+
+    folder = f"{data_root}/sf0.001"
+    for name in RUN_NAMES:
+        text = getattr(runs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        found = [node for node in FORBIDDEN if node in text]
+        assert not found, (name, found)
