@@ -123,16 +123,27 @@ def silver_batch(
     require_columns(df)
     rows = df.where(stored_month_prefilter(df, expected_month)).select(*converted_columns(df))
     kept = rows.where(in_batch_month(expected_month) & in_time_order() & has_required_values())
-    pickup = F.col(PICKUP)
     return kept.select(
         *[F.col(c) for c in TRIP_VALUE_COLUMNS],
-        first_day_of_month(pickup).alias("pickup_month"),
-        hour_of_day(pickup).alias("pickup_hour"),
+        batch_month_literal(expected_month).alias("pickup_month"),
+        hour_of_day(F.col(PICKUP)).alias("pickup_hour"),
         F.lit(source_file).alias("source_file"),
         load_time_literal(ingested_at).alias("ingested_at"),
     )
 
 
+def batch_month_literal(expected_month: date) -> Column:
+    """The pickup month of every row a batch keeps, as a literal.
+
+    A kept row's pickup lies in the batch's month window, so its first day of
+    month is the window's start. Stating it as a literal lets the optimizer
+    drop whole batches from a plan that filters on pickup_month (for example
+    the report month), the way partition pruning drops directories.
+    """
+    start, _ = month_bounds(expected_month)
+    return F.lit(start.date())
+
+
 def validated_columns(df: DataFrame, *, expected_month: date, columns: Sequence[str]) -> DataFrame:
     """Rows of one landing batch that pass the Silver rules, with ``columns`` kept as stored.
 
@@ -147,9 +158,7 @@ def validated_columns(df: DataFrame, *, expected_month: date, columns: Sequence[
         *converted_columns(df), *[F.col(c) for c in columns if c not in TRIP_VALUE_COLUMNS]
     )
     kept = rows.where(in_batch_month(expected_month) & in_time_order() & has_required_values())
-    return kept.select(
-        first_day_of_month(F.col(PICKUP)).alias("pickup_month"), *[F.col(c) for c in columns]
-    )
+    return kept.select(batch_month_literal(expected_month).alias("pickup_month"), *[F.col(c) for c in columns])
 
 
 def outcome_column(expected_month: date) -> Column:

@@ -77,3 +77,11 @@ def test_runs_stay_in_the_jvm_and_join_nothing(spark, data_root):
         text = getattr(runs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         found = [node for node in FORBIDDEN if node in text]
         assert not found, (name, found)
+
+
+def test_report_month_queries_scan_only_that_month(spark, sf001):
+    from meterflow import runs
+
+    for name in ("hourly_average_passengers", "hourly_report", "filter_report_month"):
+        text = getattr(runs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert text.count("FileScan parquet") == 1 and "trips_2023_05.parquet" in text, name
