@@ -292,3 +292,15 @@ def test_report_month_is_a_parameter(spark, scratch):
     hourly = TableLocation(path=f"{scratch}/gh")
     gold_refresh(spark, silver, TableLocation(path=f"{scratch}/gm"), hourly, report_month=date(2023, 4, 9))
     assert [tuple(r) for r in read_hourly_gold(spark, hourly).collect()] == [(8, 4.0, 1, 0)]
+
+
+def test_views_over_gold_stored_at_paths(spark, scratch):
+    from meterflow.sources import ensure_namespaces
+
+    landing = write_landing(spark, f"{scratch}/landing")
+    silver = silver_path_table(f"{scratch}/silver")
+    silver_refresh(spark, landing, silver, ingested_at=LOAD)
+    gold_refresh(spark, silver, TableLocation(path=f"{scratch}/gm"), TableLocation(path=f"{scratch}/gh"))
+    ensure_namespaces(spark, ["gold"], scratch)
+    assert create_monthly_view(spark, f"{scratch}/gm", "gold.vw_path_monthly").count() == 5
+    assert [tuple(r) for r in create_hourly_view(spark, f"{scratch}/gh", "gold.vw_path_hourly").collect()] == [(8, 1.0, 3, 1)]
