@@ -22,7 +22,7 @@ from meterflow.operators.contract import (
     wall_clock_timestamps,
 )
 from meterflow.operators.manifest import delivery_audit, manifest_reconciliation, present_dataset_names
-from meterflow.operators.quality import quarantine, rejection_counts
+from meterflow.operators.quality import misplaced_trip_counts, quarantine, rejection_counts
 from meterflow.operators.reports import (
     amount_by_month,
     create_hourly_view,
@@ -65,6 +65,7 @@ __all__ = [
     "hourly_report",
     "lineage_columns",
     "manifest_reconciliation",
+    "misplaced_trip_counts",
     "missing_columns",
     "monthly_average_amount",
     "monthly_report",

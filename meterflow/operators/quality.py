@@ -44,3 +44,23 @@ def quarantine(classified: DataFrame, ingested_at: datetime) -> DataFrame:
         F.col("outcome").alias("reason"),
         load_time_literal(ingested_at).alias("ingested_at"),
     )
+
+
+def misplaced_trip_counts(classified: DataFrame, month_files: dict) -> DataFrame:
+    """Rows each file drops as 'wrong_month', counted by the month their pickup falls in.
+
+    ``month_files`` maps the first day of each expected month to its landing
+    file; belongs_to names the file whose month the pickup lies in, or is
+    NULL when that month is not expected (or the pickup is NULL). The keys are
+    (file, month), so the aggregate stays small whatever the volume.
+    """
+    pickup_month = F.trunc(F.col("tpep_pickup_datetime"), "month")
+    owner = F.create_map(*[item for m, name in sorted(month_files.items()) for item in (F.lit(m), F.lit(name))])
+    counted = (
+        classified.where(F.col("outcome") == "wrong_month")
+        .groupBy("source_file", pickup_month.alias("pickup_month"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    return counted.select(
+        "source_file", "pickup_month", owner[F.col("pickup_month")].alias("belongs_to"), "row_count"
+    ).orderBy("source_file", "pickup_month")

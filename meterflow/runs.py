@@ -321,6 +321,13 @@ def silver_rejection_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return run_rejection_counts(spark, _landing(landing_dir))
 
 
+def misplaced_trip_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rows each expected file drops for lying outside its month, by the month they fall in."""
+    landing = _landing(landing_dir)
+    owners = {m: landing.file_name(m) for m in landing.months}
+    return ops.misplaced_trip_counts(classified_load(spark, landing), owners)
+
+
 def silver_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The rows a Silver load drops, written beside Silver in the same load, read back."""
     run = new_run_dir(spark, "quarantine")

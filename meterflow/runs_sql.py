@@ -266,3 +266,13 @@ MONTHLY_ZONE_VOLUME = f"""
     SELECT pickup_month, pickup_zone, trip_count,
            round(trip_count * 100.0 / sum(trip_count) OVER (PARTITION BY pickup_month), 2) AS month_share_pct
     FROM counts ORDER BY 1, 2"""
+
+MISPLACED_TRIP_COUNTS = _with_converted(
+    f"""SELECT source_file, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
+           CASE CAST(date_trunc('month', tpep_pickup_datetime) AS DATE)
+               {" ".join(f"WHEN DATE '2023-{m:02d}-01' THEN 'trips_2023_{m:02d}.parquet'" for m in _MONTHS)}
+           END AS belongs_to,
+           CAST(count(*) AS BIGINT) AS row_count
+    FROM converted WHERE NOT {_RULES['in_month']}
+    GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST"""
+)

@@ -284,3 +284,14 @@ def test_validated_columns_keep_exactly_the_silver_rows(spark):
     assert out == [(date(2023, 5, 1), 7, 1, 33.33), (date(2023, 5, 1), 142, 2, 66.67)]
     with pytest.raises(ValueError, match="PULocationID"):
         ops.validated_columns(rows.drop("PULocationID"), expected_month=date(2023, 5, 1), columns=("PULocationID",))
+
+
+def test_misplaced_trip_counts(spark):
+    rows = raw(spark, [(1, 1.0, 1.0, datetime(2023, 4, 30, 23), may(1, 1)), (1, 1.0, 1.0, datetime(2023, 4, 30, 22), may(1, 1)),
+                       (1, 1.0, 1.0, datetime(2009, 1, 1), may(1, 1)), (1, 1.0, 1.0, None, may(1, 1)),
+                       (1, 1.0, 1.0, may(2, 1), may(2, 2))])
+    classified = ops.classified_batch(rows, expected_month=date(2023, 5, 1), source_file="trips_2023_05.parquet")
+    owners = {date(2023, 4, 1): "trips_2023_04.parquet", date(2023, 5, 1): "trips_2023_05.parquet"}
+    out = [tuple(r) for r in ops.misplaced_trip_counts(classified, owners).collect()]
+    assert out == [("trips_2023_05.parquet", None, None, 1), ("trips_2023_05.parquet", date(2009, 1, 1), None, 1),
+                   ("trips_2023_05.parquet", date(2023, 4, 1), "trips_2023_04.parquet", 2)]

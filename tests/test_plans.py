@@ -65,7 +65,7 @@ RUN_NAMES = [
     "monthly_trip_duration", "monthly_zone_volume", "total_trips", "source_file_counts", "silver_publish_audit",
     "silver_rejection_counts", "silver_quarantine", "landing_delivery_audit", "gold_refresh", "full_refresh",
     "monthly_report", "hourly_report", "monthly_view", "hourly_view", "trips_by_month", "amount_by_month",
-    "passengers_by_hour", "manifest_reconciliation", "landing_setup_check",
+    "passengers_by_hour", "manifest_reconciliation", "landing_setup_check", "misplaced_trip_counts",
 ]
 
 

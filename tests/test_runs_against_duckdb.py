@@ -28,6 +28,7 @@ CASES = {
     "monthly_vendor_volume": runs_sql.MONTHLY_VENDOR_VOLUME,
     "monthly_trip_duration": runs_sql.MONTHLY_TRIP_DURATION,
     "monthly_zone_volume": runs_sql.MONTHLY_ZONE_VOLUME,
+    "misplaced_trip_counts": runs_sql.MISPLACED_TRIP_COUNTS,
     "landing_delivery_audit": runs_sql.DELIVERY_AUDIT,
     "monthly_report": runs_sql.MONTHLY_REPORT,
     "hourly_report": runs_sql.HOURLY_REPORT,
