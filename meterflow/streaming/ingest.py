@@ -126,7 +126,7 @@ def start_silver_stream(
     otherwise the stream keeps running with ``processing_time`` triggers.
     A dataset is re-read whole by every batch that sees new part files of
     it, so the file limit per batch is set high enough for one delivery
-    (only the names of those files reach the driver).
+    (the files are mapped to dataset names in Spark; only those names reach the driver).
     """
     silver = TableLocation(path=silver_path, partition_by=SILVER_PARTITION_COLUMNS)
 
