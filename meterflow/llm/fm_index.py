@@ -126,6 +126,21 @@ class FMIndex:
             low[open_], high[open_] = self.extend(symbol, low[open_], high[open_])
         return low, np.maximum(low, high)
 
+    def matches(self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Matching statistics of indexed passages: for each word, the first suffix row that begins with the rest of its passage.
+
+        Passage k is ``symbols[ends[k] - lengths[k] : ends[k]]``. Each is read once from its last word to its first.
+        """
+        rows = np.zeros(len(symbols), dtype=np.int64)
+        open_, low = np.arange(len(ends)), np.zeros(len(ends), dtype=np.int64)
+        for step in range(int(lengths.max(initial=0))):
+            more = lengths[open_] > step
+            open_, low = open_[more], low[more]
+            at = ends[open_] - 1 - step
+            low = self._smaller[symbols[at]] + self._tree.rank(symbols[at], low)
+            rows[at] = low
+        return rows
+
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Text positions of suffix rows: step to the left until a sampled suffix, then add the steps."""
         position = np.zeros(len(rows), dtype=np.int64)

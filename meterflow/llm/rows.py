@@ -9,17 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType
 
-#: Takes the texts of a batch and returns one array a result column, each with a value a text.
-TextFunction = Callable[[pa.Array], Sequence[pa.Array]]
+#: Takes the input columns of a batch and returns one array a result column, each with a value a row.
+TextFunction = Callable[..., Sequence[pa.Array]]
 
 
-def map_texts(docs: DataFrame, function: TextFunction, results: str, keep: Sequence[str], text: str = "text") -> DataFrame:
-    """Add the ``results`` columns (a DDL string) that ``function`` derives from each row's text.
+def map_texts(docs: DataFrame, function: TextFunction, results: str, keep: Sequence[str], inputs: Sequence[str] = ("text",)) -> DataFrame:
+    """Add the ``results`` columns (a DDL string) that ``function`` derives from each row's ``inputs``.
 
     The ``keep`` columns of ``docs`` come back inside one struct column, ``document``, so none of them
     can clash with a result. No row is dropped or moved: the step needs no shuffle.
     """
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), F.col(text).alias("text"))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), *inputs)
     added = StructType.fromDDL(results)
     schema = StructType([StructField("document", packed.schema["document"].dataType), *added.fields])
     names = schema.names
@@ -27,7 +27,7 @@ def map_texts(docs: DataFrame, function: TextFunction, results: str, keep: Seque
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *function(batch.column(1))], names=names)
+                yield pa.RecordBatch.from_arrays([batch.column(0), *function(*batch.columns[1:])], names=names)
 
     return packed.mapInArrow(run, schema)
 
