@@ -26,6 +26,8 @@ MIN_DOCUMENT_SHARE = 0.04
 MAX_GRAMS = 20_000
 SLOT_BITS = 19
 UNDETERMINED = "und"
+#: A text whose best language has a smaller share of the hits is in no language that was learned.
+MIN_SHARE = 0.3
 
 _SPACE = 0x20
 _LETTERS = np.full(256, _SPACE, dtype=np.uint32)
@@ -156,3 +158,14 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out))
     found = identify_languages(docs.withColumn("held_out", held_out), model, ["doc_id", "held_out"])
     return found.select("document.*", "lang_pred", "score")
+
+
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language learned from the labelled ones; a null ``lang`` is filled in.
+
+    Rows whose text is null, has no letter or fits no language go. If no row is labelled, all go.
+    """
+    found = identify_languages(docs, learn_languages(docs), docs.columns)
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_SHARE))
+    lang = F.coalesce("document.lang", "lang_pred")
+    return known.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")

@@ -128,3 +128,13 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     groups = near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_first_of_groups(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id, unchanged.
+
+    Rows without a doc_id can't be told apart, so all of them stay.
+    """
+    groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"))
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
