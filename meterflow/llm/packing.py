@@ -27,7 +27,8 @@ CAPACITY = 2048
 END_ID = 1
 #: Padding that a piece may leave in its share of a sequence; a piece that would leave more is cut.
 MAX_SLACK = 12
-_CACHED_WORDS = 400_000
+#: Words whose ids a Python worker remembers from one text, and one task, to the next.
+_REMEMBERED_WORDS = 600_000
 
 _PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -63,15 +64,16 @@ class WordTokenizer:
         """All ids of the texts, each text closed by END_ID, and the bounds of the texts."""
         words = split_words(data, bounds, NON_SPACE)
         keys, at, which = np.unique(word_keys(words), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [i for i, k in enumerate(keys) if k not in self._known]
+        lists = [self._known.get(k) for k in keys.tolist()]
+        new = [i for i, ids in enumerate(lists) if ids is None]
         text, begin, end = data.tobytes(), words.start[at], words.end[at]
         encoded = self._tokenizer.encode_batch_fast(
             [text[begin[i] : end[i]].decode() for i in new], add_special_tokens=False)
-        self._known.update((keys[i], e.ids) for i, e in zip(new, encoded))
-        lists = [*(self._known[k] for k in keys), [END_ID]]
+        for i, word in zip(new, encoded):
+            lists[i] = word.ids
+        room = max(_REMEMBERED_WORDS - len(self._known), 0)
+        self._known.update((int(keys[i]), lists[i]) for i in new[:room])
+        lists.append([END_ID])
         stop = np.cumsum([len(x) for x in lists])
         ids = np.fromiter(chain.from_iterable(lists), dtype=np.uint32, count=stop[-1])
         order = np.insert(which, words.first[1:], len(keys))
@@ -81,6 +83,11 @@ class WordTokenizer:
         return ids[positions], np.append(0, ends)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(definition: str) -> WordTokenizer:
+    return WordTokenizer(definition)
+
+
 class SequenceFiller:
     """Collects pieces by class and gives out each sequence as it is full."""
 
@@ -131,7 +138,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     schema = StructType([StructField("doc_id", rows.schema["doc_id"].dataType), *StructType.fromDDL(_PIECES).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = WordTokenizer(definition)
+        tokenize = _tokenizer(definition)
         filler = SequenceFiller(capacity, TaskContext.get().partitionId() << 40)
         kind = None
 
