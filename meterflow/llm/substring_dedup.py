@@ -155,9 +155,8 @@ def _earliest_documents(symbols: np.ndarray, n_symbols: int, ends: np.ndarray, l
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Word ranges (doc_id, text_key, start, end) of ``docs`` (doc_id, text_key, text) that an earlier document has."""
-    keyed = docs.where("doc_id IS NOT NULL")
-    found = cut_lineage(map_texts(keyed, _find_anchors, "passages array<struct<anchor: bigint, start: int, end: int>>", ["doc_id", "text_key"]))
+    """Word ranges (doc_id, text_key, start, end) of ``docs`` (doc_id not null, text_key, text) that an earlier document has."""
+    found = cut_lineage(map_texts(docs, _find_anchors, "passages array<struct<anchor: bigint, start: int, end: int>>", ["doc_id", "text_key"]))
     passages = found.select("document.*", F.inline("passages"))
     shared = passages.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("size")).where("first < last")
@@ -166,7 +165,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     def with_passages(anchors: DataFrame) -> DataFrame:
         wanted = passages.join(anchors.select("anchor"), "anchor").groupBy("doc_id", "text_key").agg(
             F.collect_set(F.struct("anchor", "start", "end")).alias("passages"))
-        return keyed.select("doc_id", "text_key", "text").join(wanted, ["doc_id", "text_key"])
+        return docs.join(wanted, ["doc_id", "text_key"])
 
     ranges = (
         with_passages(shared.where("NOT common"))
@@ -212,13 +211,21 @@ def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     doc_id; ``kept`` has the others, joined by one space. Words are what white space separates. Rows
     that share a doc_id don't repeat each other. Rows with a null doc_id are kept whole and repeat nothing.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
-                       F.xxhash64("text").alias("text_key"), "text")
-    ranges = repeated_ranges(rows.select("doc_id", "text_key", "text")).groupBy("doc_id", "text_key").agg(
+    others = [c for c in keep if c not in ("doc_id", "text")]
+    rows = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text",
+        *[F.col(f"`{c}`").alias(f"other_{i}") for i, c in enumerate(others)])
+    named = rows.where("doc_id IS NOT NULL")
+    # The texts are dealt by doc_id for the search already; here Spark reuses that exchange if no other column is kept.
+    ranges = repeated_ranges(named.select("doc_id", "text_key", "text")).groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("start", "end")).alias("ranges"))
-    marked = map_texts(rows.join(ranges, ["doc_id", "text_key"], "left"), _keep_words,
-                       "n_words bigint, n_removed bigint, kept string", ["row"], ["text", "ranges"])
-    return marked.select(F.col("document.row").alias("document"), "n_words", "n_removed", "kept")
+    found = named.join(ranges, ["doc_id", "text_key"], "left").select(*rows.columns, "ranges")
+    unnamed = rows.where("doc_id IS NULL").withColumn("ranges", F.lit(None).cast(found.schema["ranges"].dataType))
+    marked = map_texts(found.union(unnamed), _keep_words, "n_words bigint, n_removed bigint, kept string",
+                       [c for c in rows.columns if c != "text_key" and (c != "text" or "text" in keep)], ["text", "ranges"])
+    stored = {"doc_id": "doc_id", "text": "text"} | {c: f"other_{i}" for i, c in enumerate(others)}
+    document = F.struct(*[F.col(f"document.{stored[c]}").cast(docs.schema[c].dataType).alias(c) for c in keep])
+    return marked.select(document.alias("document"), "n_words", "n_removed", "kept")
 
 
 def substring_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
