@@ -178,9 +178,21 @@ def count_words(docs: DataFrame) -> DataFrame:
     return cut_lineage(counted.groupBy("word").agg(F.min("class").alias("class"), F.sum("count").alias("count")))
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """At most SHARED_COUNTS words, those above a count that is read off a histogram of logarithmic steps."""
+    step = F.floor(F.log2("count") * 64).cast("int")
+    total, lowest = 0, None
+    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += r["count"]
+        if total > SHARED_COUNTS:
+            break
+        lowest = r.step
+    return counts.where(F.lit(False) if lowest is None else step >= lowest)
+
+
 def train_scorer(training: DataFrame, counts: DataFrame) -> TextScorer:
     """Train on ``training`` (doc_id, text), whose words ``counts`` has."""
-    top = counts.orderBy(F.desc("count"), "word").limit(SHARED_COUNTS).toPandas()
+    top = _most_frequent(counts).toPandas().sort_values(["count", "word"], ascending=[False, True], ignore_index=True)
     keys = top["word"].to_numpy(dtype=np.int64).view(np.uint64)
     # END_KEY has output 0 and is listed even if no text was counted.
     is_end = keys == END_KEY
