@@ -35,6 +35,7 @@ from meterflow.plans.silver import (
 from meterflow.plans.silver import silver_refresh as run_silver_refresh
 from meterflow.plans.silver import silver_rejection_counts as run_rejection_counts
 from meterflow.plans.workspace import new_run_dir
+from meterflow.operators.validation import stored_month_prefilter
 from meterflow.schema import (
     HOURLY_GOLD_TABLE,
     MONTHLY_GOLD_TABLE,
@@ -47,6 +48,7 @@ from meterflow.sources.landing import monthly_ingest as run_monthly_ingest
 from meterflow.sources.landing import parquet_scan as scan
 from meterflow.sources.listing import read_listing
 from meterflow.sources.tables import TableLocation, overwrite, read_table
+from meterflow.streaming import start_silver_stream
 
 # Load times of the reproducible runs.
 LOAD_TIME = datetime(2023, 6, 1, 12, 0, 0, tzinfo=timezone.utc)
@@ -84,12 +86,9 @@ def _published_silver(spark: SparkSession, landing_dir: str, label: str) -> Tabl
     return silver
 
 
-def _named_refresh(spark: SparkSession, landing_dir: str) -> None:
-    """Silver and both Gold tables published as named tables."""
-    root = new_run_dir(spark, "catalog")
-    silver = silver_named_table()
-    run_silver_refresh(spark, _landing(landing_dir), silver, ingested_at=LOAD_TIME, namespace_root=root)
-    run_gold_refresh(spark, silver, monthly_gold_named(), hourly_gold_named(), namespace_root=root)
+def _named_gold(spark: SparkSession, rows: DataFrame, table: TableLocation) -> None:
+    """One Gold table published under its name."""
+    overwrite(rows, table, new_run_dir(spark, "catalog"))
 
 
 # Sources and sinks
@@ -137,6 +136,14 @@ def overwrite_table(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_silver(spark, silver)
 
 
+def silver_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Silver filled by the arrival stream from all files landed so far, read back."""
+    run = new_run_dir(spark, "stream")
+    query = start_silver_stream(spark, _landing(landing_dir), f"{run}/silver", f"{run}/checkpoint")
+    query.awaitTermination()
+    return read_silver(spark, silver_path_table(f"{run}/silver"))
+
+
 def silver_month_reload(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver after the April file is re-loaded with a later load time."""
     run = new_run_dir(spark, "reload")
@@ -198,7 +205,9 @@ def filter_batch_month(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _per_file(
         spark,
         landing,
-        lambda name, df: ops.filter_batch_month(ops.converted_batch(df), landing.month_of(name)).select(
+        lambda name, df: ops.filter_batch_month(
+            ops.converted_batch(df.where(stored_month_prefilter(df, landing.month_of(name)))), landing.month_of(name)
+        ).select(
             F.lit(name).alias("source_file"), *TRIP_VALUE_COLUMNS
         ),
     )
@@ -375,14 +384,14 @@ def hourly_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def monthly_view(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The monthly serving view after a named refresh."""
-    _named_refresh(spark, landing_dir)
+    """The monthly serving view over the newly published monthly Gold table."""
+    _named_gold(spark, ops.monthly_average_amount(_silver_rows(spark, landing_dir)), monthly_gold_named())
     return ops.create_monthly_view(spark, MONTHLY_GOLD_TABLE)
 
 
 def hourly_view(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The hourly serving view after a named refresh."""
-    _named_refresh(spark, landing_dir)
+    """The hourly serving view over the newly published hourly Gold table; reads the report month's file only."""
+    _named_gold(spark, ops.hourly_average_passengers(_silver_rows(spark, landing_dir)), hourly_gold_named())
     return ops.create_hourly_view(spark, HOURLY_GOLD_TABLE)
 
 

@@ -76,15 +76,23 @@ def _writer(df: DataFrame, table: TableLocation):
     return writer
 
 
+def _named_path(spark: SparkSession, table: TableLocation) -> str:
+    """The folder of a named table: its own name under its namespace's location."""
+    namespace = table.namespace or spark.catalog.currentDatabase()
+    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table.name.rsplit('.', 1)[-1]}"
+
+
 def overwrite(df: DataFrame, table: TableLocation, namespace_root: str | None = None) -> None:
     """Replace the table's data and schema with ``df``.
 
-    For a named table the namespace is created first if absent.
+    For a named table the namespace is created first if absent. The table's
+    folder is given explicitly, so that files left by a stopped write, which
+    has no catalog entry, are replaced instead of standing in the way.
     """
     if table.name:
         if table.namespace:
             ensure_namespaces(df.sparkSession, [table.namespace], namespace_root)
-        _writer(df, table).saveAsTable(table.name)
+        _writer(df, table).option("path", _named_path(df.sparkSession, table)).saveAsTable(table.name)
     else:
         _writer(df, table).save(table.path)
 

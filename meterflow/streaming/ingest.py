@@ -52,27 +52,27 @@ def dataset_of(path: Column, root_key: str) -> Column:
 
 # How far back a file's modification time may lie behind the newest file
 # seen and still count as new. Spark's default (7 days) would silently skip
-# a late dataset copied with its original times; deliveries here span weeks.
-DEFAULT_MAX_FILE_AGE = "3650d"
+# a late dataset copied with its original times, or without any; no file is this old.
+DEFAULT_MAX_FILE_AGE = "100000d"
 
 
 def arrival_stream(
     spark: SparkSession,
     landing: LandingArea,
-    max_files_per_trigger: int,
+    max_files_per_trigger: int | None = None,
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
 ) -> DataFrame:
     """Newly arrived Parquet files under the landing root, as paths only."""
-    return (
+    reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .option("maxFileAge", max_file_age)
-        .load(landing.base)
-        .select("path")
     )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(landing.base).select("path")
 
 
 def ingest_arrivals(
@@ -118,14 +118,14 @@ def start_silver_stream(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int = 100_000,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the arrival stream into Silver at ``silver_path``.
 
     ``available_now`` processes everything that has arrived and stops;
     otherwise the stream keeps running with ``processing_time`` triggers.
     A dataset is re-read whole by every batch that sees new part files of
-    it, so the file limit per batch is set high enough for one delivery
+    it, so by default a batch takes all files that have arrived
     (the files are mapped to dataset names in Spark; only those names reach the driver).
     """
     silver = TableLocation(path=silver_path, partition_by=SILVER_PARTITION_COLUMNS)

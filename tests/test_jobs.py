@@ -4,6 +4,7 @@ re-loads, views and the arrival stream (all rows are made up for the tests)."""
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 import pytest
@@ -27,14 +28,15 @@ LOAD = datetime(2023, 6, 1, 12, 0, tzinfo=timezone.utc)
 # Seven trips in five monthly files with the type drift of real deliveries:
 # a bigint vendor in January, int afterwards; bigint passengers in Feb-Apr.
 TRIPS = [
-    (1, 1, 1.0, 10.0, "08:00"),
-    (2, 2, 2, 20.0, "08:00"),
-    (3, 3, 3, 30.0, "08:00"),
-    (4, 4, 4, 40.0, "08:00"),
-    (5, 5, None, 10.0, "08:00"),
-    (5, 5, 0.0, -2.0, "08:15"),
-    (5, 5, 2.0, 4.0, "08:30"),
+    (1, 6, 3.0, 18.25, "06:20"),
+    (2, 2, 1, 42.5, "13:40"),
+    (3, 7, 5, 7.75, "23:05"),
+    (4, 1, 2, 66.0, "17:30"),
+    (5, 2, 4.0, 31.0, "19:05"),
+    (5, 7, 1.0, -7.0, "19:40"),
+    (5, 6, None, 12.0, "22:15"),
 ]
+MAY_HOURS = [(19, 2.5, 2, 0), (22, None, 1, 1)]
 
 
 def write_landing(spark, root, months=(1, 2, 3, 4, 5), extra=()):
@@ -68,9 +70,9 @@ def test_pipeline_twice_by_path(spark, scratch):
     assert [n for _, n in per_file] == [1, 1, 1, 1, 3]
     assert sorted(tuple(r) for r in gold.collect()) == [
         (date(2023, m, 1), a, n, neg) for m, a, n, neg in
-        [(1, 10.0, 1, 0), (2, 20.0, 1, 0), (3, 30.0, 1, 0), (4, 40.0, 1, 0), (5, 4.0, 3, 1)]
+        [(1, 18.25, 1, 0), (2, 42.5, 1, 0), (3, 7.75, 1, 0), (4, 66.0, 1, 0), (5, 12.0, 3, 1)]
     ]
-    assert [tuple(r) for r in read_hourly_gold(spark, hourly).collect()] == [(8, 1.0, 3, 1)]
+    assert sorted(tuple(r) for r in read_hourly_gold(spark, hourly).collect()) == MAY_HOURS
 
 
 def test_full_refresh_by_name_and_views_follow(spark, scratch):
@@ -79,25 +81,29 @@ def test_full_refresh_by_name_and_views_follow(spark, scratch):
     first = sorted(tuple(r) for r in full_refresh(*args, ingested_at=LOAD, namespace_root=scratch).collect())
     view = create_monthly_view(spark, "gold.monthly_average_total_amount")
     hview = create_hourly_view(spark, "gold.may_hourly_average_passengers")
-    assert view.count() == 5 and hview.collect()[0].pickup_hour == 8
+    assert view.count() == 5 and sorted(r.pickup_hour for r in hview.collect()) == [19, 22]
     second = sorted(tuple(r) for r in full_refresh(*args, ingested_at=LOAD).collect())
     assert first == second == [
-        ("gold.may_hourly_average_passengers", 1),
+        ("gold.may_hourly_average_passengers", 2),
         ("gold.monthly_average_total_amount", 5),
         ("silver.yellow_trips", 7),
     ]
-    # A refresh on a landing folder without May: the view shows the new Gold.
-    smaller = write_landing(spark, f"{scratch}/landing2", months=(1, 2, 3, 4, 5))
-    silver = silver_named_table()
-    silver_refresh(spark, smaller, silver, ingested_at=LOAD)
-    spark.sql("DROP TABLE IF EXISTS gold.monthly_average_total_amount")
-    overwrite(read_silver(spark, silver).where("pickup_month < DATE'2023-03-01'").groupBy("pickup_month")
-              .agg({"total_amount": "avg"}).withColumnRenamed("avg(total_amount)", "average_total_amount")
-              .selectExpr("pickup_month", "average_total_amount", "1L AS trip_count", "0L AS negative_amount_count"),
-              monthly_gold_named())
+    # After a refresh of the first two months alone, the view shows the new Gold.
+    silver_refresh(spark, replace(landing, months=landing.months[:2]), silver_named_table(), ingested_at=LOAD)
+    gold_refresh(spark, silver_named_table(), monthly_gold_named(), hourly_gold_named())
     assert spark.table("gold.vw_monthly_amount").count() == 2
 
 
+def test_named_refresh_over_the_files_of_a_stopped_write(spark, scratch):
+    landing = write_landing(spark, f"{scratch}/landing")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS stopped LOCATION '{scratch}/stopped.db'")
+    spark.range(3).write.parquet(f"{scratch}/stopped.db/yellow_trips")
+    silver = silver_named_table("stopped.yellow_trips")
+    for _ in range(2):
+        silver_refresh(spark, landing, silver, ingested_at=LOAD)
+        assert read_silver(spark, silver).count() == 7
+
+
 def test_missing_file_fails_before_writing(spark, scratch):
     landing = write_landing(spark, f"{scratch}/landing")
     silver = silver_path_table(f"{scratch}/silver")
@@ -190,10 +196,13 @@ def test_stream_resumes_and_ignores_other_months(spark, scratch):
     write_landing(spark, f"{scratch}/later", months=(3, 4, 5))
     for m in (3, 4, 5):
         os.rename(f"{scratch}/later/trips_2023_{m:02d}.parquet", f"{root}/trips_2023_{m:02d}.parquet")
+    # Some storage copies keep no modification time; such files must not count as too old.
+    for part in os.listdir(f"{root}/trips_2023_03.parquet"):
+        os.utime(f"{root}/trips_2023_03.parquet/{part}", (0, 0))
     q = start_silver_stream(spark, landing, out, ckpt)
     q.awaitTermination()
     rows = read_silver(spark, silver_path_table(out)).collect()
-    assert sorted(r.VendorID for r in rows) == [1, 2, 3, 4, 5, 5, 5]
+    assert sorted(r.VendorID for r in rows) == [1, 2, 2, 6, 6, 7, 7]
     per_file = {}
     for r in rows:
         per_file.setdefault(r.source_file, set()).add(r.ingested_at)
@@ -232,7 +241,7 @@ def test_stream_part_files_arriving_later_are_not_duplicated(spark, scratch):
     q = start_silver_stream(spark, landing, out, ckpt)
     q.awaitTermination()
     rows = read_silver(spark, silver_path_table(out)).collect()
-    assert sorted(r.VendorID for r in rows) == [1, 2, 3, 4, 5, 5, 5, 6]
+    assert sorted(r.VendorID for r in rows) == [1, 2, 2, 6, 6, 6, 7, 7]
 
 
 def test_one_load_time_per_load_when_none_is_given(spark, scratch):
@@ -291,7 +300,7 @@ def test_report_month_is_a_parameter(spark, scratch):
     silver_refresh(spark, landing, silver, ingested_at=LOAD)
     hourly = TableLocation(path=f"{scratch}/gh")
     gold_refresh(spark, silver, TableLocation(path=f"{scratch}/gm"), hourly, report_month=date(2023, 4, 9))
-    assert [tuple(r) for r in read_hourly_gold(spark, hourly).collect()] == [(8, 4.0, 1, 0)]
+    assert [tuple(r) for r in read_hourly_gold(spark, hourly).collect()] == [(17, 2.0, 1, 0)]
 
 
 def test_views_over_gold_stored_at_paths(spark, scratch):
@@ -303,4 +312,4 @@ def test_views_over_gold_stored_at_paths(spark, scratch):
     gold_refresh(spark, silver, TableLocation(path=f"{scratch}/gm"), TableLocation(path=f"{scratch}/gh"))
     ensure_namespaces(spark, ["gold"], scratch)
     assert create_monthly_view(spark, f"{scratch}/gm", "gold.vw_path_monthly").count() == 5
-    assert [tuple(r) for r in create_hourly_view(spark, f"{scratch}/gh", "gold.vw_path_hourly").collect()] == [(8, 1.0, 3, 1)]
+    assert sorted(tuple(r) for r in create_hourly_view(spark, f"{scratch}/gh", "gold.vw_path_hourly").collect()) == MAY_HOURS

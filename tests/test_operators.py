@@ -28,33 +28,34 @@ def validate(df, month=date(2023, 5, 1)):
 
 
 def test_types_are_normalized(spark):
-    df = raw(spark, [(2, 3, 24.5, may(10, 8, 30), may(10, 8, 50))], vendor="int", passengers="int")
+    df = raw(spark, [(7, 4, 61.2, may(23, 17, 5), may(23, 17, 48))], vendor="int", passengers="int")
     out = validate(df)
     types = dict(out.dtypes)
     assert types["VendorID"] == "bigint" and types["passenger_count"] == "double"
     row = out.collect()[0]
-    assert row.VendorID == 2 and row.passenger_count == 3.0
+    assert row.VendorID == 7 and row.passenger_count == 4.0
 
 
 def test_contract_row_has_nine_columns(spark):
-    df = raw(spark, [(2, 3.0, 24.5, may(10, 8, 30), may(10, 8, 50), "x")], extra=", extra_col string")
+    df = raw(spark, [(6, None, -3.4, may(31, 22, 59), may(31, 23, 41), "x")], extra=", extra_col string")
     out = validate(df)
     assert tuple(out.columns) == SILVER_COLUMNS
     row = out.collect()[0]
-    assert row.pickup_month == date(2023, 5, 1) and row.pickup_hour == 8
+    assert row.pickup_month == date(2023, 5, 1) and row.pickup_hour == 22
     assert row.source_file == "trips_2023_05.parquet"
     assert row.ingested_at.replace(tzinfo=None) == datetime(2023, 6, 1, 12, 0)
 
 
 def test_month_window_is_half_open(spark):
+    # A leap-year February: its last day belongs to it, the instants around the month do not.
     rows = [
-        (1, 1.0, 10.0, datetime(2023, 5, 1), datetime(2023, 5, 1, 0, 10)),
-        (2, 1.0, 10.0, datetime(2023, 4, 30, 23, 59), datetime(2023, 5, 1, 0, 10)),
-        (3, 1.0, 10.0, datetime(2023, 6, 1), datetime(2023, 6, 1, 0, 10)),
-        (4, 1.0, 10.0, datetime(2023, 5, 31, 23, 59, 59, 999999), datetime(2023, 6, 1, 0, 10)),
+        (11, 2.0, 8.1, datetime(2024, 1, 31, 23, 59, 59, 999999), datetime(2024, 2, 1, 0, 20)),
+        (12, 2.0, 8.2, datetime(2024, 2, 1), datetime(2024, 2, 1)),
+        (13, 2.0, 8.3, datetime(2024, 2, 29, 18, 45), datetime(2024, 3, 2)),
+        (14, 2.0, 8.4, datetime(2024, 3, 1), datetime(2024, 3, 1, 0, 5)),
     ]
-    kept = sorted(r.VendorID for r in validate(raw(spark, rows)).collect())
-    assert kept == [1, 4]
+    kept = sorted(r.VendorID for r in validate(raw(spark, rows), date(2024, 2, 1)).collect())
+    assert kept == [12, 13]
 
 
 def test_any_day_selects_the_month_and_december_rolls_over():
@@ -64,15 +65,15 @@ def test_any_day_selects_the_month_and_december_rolls_over():
 
 def test_time_order(spark):
     rows = [
-        (1, 1.0, 10.0, may(10, 8), may(10, 8, 10)),
-        (2, 1.0, 10.0, may(10, 9), may(10, 8, 59)),
-        (3, 1.0, 10.0, may(10, 9), may(10, 9)),
-        (4, 1.0, 10.0, may(31, 23), datetime(2023, 6, 2, 1)),
-        (5, 1.0, 10.0, None, may(10, 9)),
-        (6, 1.0, 10.0, may(10, 9), None),
+        (21, 5.0, 3.5, may(4, 12, 30), may(4, 12, 29, 59)),
+        (22, 5.0, 3.5, may(4, 12, 30), may(4, 12, 30)),
+        (23, 5.0, 3.5, may(17, 6), may(19, 1)),
+        (24, 5.0, 3.5, may(17, 6), may(14, 6)),
+        (25, 5.0, 3.5, None, may(17, 6)),
+        (26, 5.0, 3.5, may(17, 6), None),
     ]
     kept = sorted(r.VendorID for r in validate(raw(spark, rows)).collect())
-    assert kept == [1, 3, 4]
+    assert kept == [22, 23]
 
 
 def test_null_rules(spark):
@@ -133,20 +134,20 @@ def test_instants_take_their_utc_wall_clock_in_any_session_zone(spark):
 
 
 def test_gold_monthly_example(spark):
-    silver = spark.createDataFrame(
-        [(date(2023, 5, 1), 10.0), (date(2023, 5, 1), -2.0), (date(2023, 6, 1), 20.0)],
-        "pickup_month date, total_amount double",
-    )
+    march, april = date(2023, 3, 1), date(2023, 4, 1)
+    amounts = [(march, 12.5), (march, -0.5), (march, -3.0), (march, 31.0), (april, 0.0), (april, 7.0)]
+    silver = spark.createDataFrame(amounts, "pickup_month date, total_amount double")
     out = sorted(tuple(r) for r in ops.monthly_average_amount(silver).collect())
-    assert out == [(date(2023, 5, 1), 4.0, 2, 1), (date(2023, 6, 1), 20.0, 1, 0)]
+    assert out == [(march, 10.0, 4, 2), (april, 3.5, 2, 0)]
 
 
 def test_gold_hourly_example(spark):
+    may_first = date(2023, 5, 1)
     silver = spark.createDataFrame(
-        [(None, date(2023, 5, 1), 8), (0.0, date(2023, 5, 1), 8), (2.0, date(2023, 5, 1), 8), (10.0, date(2023, 6, 1), 8)],
+        [(6.0, may_first, 0), (1.0, may_first, 0), (None, may_first, 0), (None, may_first, 0), (3.0, may_first, 17), (9.0, date(2023, 4, 1), 17)],
         "passenger_count double, pickup_month date, pickup_hour int",
     )
-    assert [tuple(r) for r in ops.hourly_average_passengers(silver).collect()] == [(8, 1.0, 3, 1)]
+    assert sorted(tuple(r) for r in ops.hourly_average_passengers(silver).collect()) == [(0, 3.5, 4, 2), (17, 3.0, 1, 0)]
 
 
 def test_hourly_all_null_hour_and_empty_month(spark):
