@@ -8,6 +8,7 @@ where that lets their pieces fill a class's share of the capacity almost exactly
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +29,7 @@ END_ID = 1
 #: Padding that a piece may leave in its share of a sequence; a piece that would leave more is cut.
 MAX_SLACK = 12
 #: Words whose ids a Python worker remembers from one text, and one task, to the next.
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 300_000
 
 _PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -58,7 +59,7 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[int, list[int]] = {}
+        self._known: dict[int, bytes] = {}
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by END_ID, and the bounds of the texts."""
@@ -70,12 +71,12 @@ class WordTokenizer:
         encoded = self._tokenizer.encode_batch_fast(
             [text[begin[i] : end[i]].decode() for i in new], add_special_tokens=False)
         for i, word in zip(new, encoded):
-            lists[i] = word.ids
+            lists[i] = array("I", word.ids).tobytes()
         room = max(_REMEMBERED_WORDS - len(self._known), 0)
         self._known.update((int(keys[i]), lists[i]) for i in new[:room])
-        lists.append([END_ID])
-        stop = np.cumsum([len(x) for x in lists])
-        ids = np.fromiter(chain.from_iterable(lists), dtype=np.uint32, count=stop[-1])
+        lists.append(array("I", [END_ID]).tobytes())
+        stop = np.cumsum([len(x) for x in lists]) // 4
+        ids = np.frombuffer(b"".join(lists), dtype=np.uint32)
         order = np.insert(which, words.first[1:], len(keys))
         low = np.append(0, stop[:-1])
         positions, _ = expand(low[order], stop[order])
