@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 FILE_MONTH_PATTERN = r"([0-9]{4})_([0-9]{2})"
 
 
-def file_month_label(name: Column) -> Column:
+def file_month_label(name: Column, pattern: str = FILE_MONTH_PATTERN) -> Column:
     """The first year_month run in a file name as 'yyyy-MM', or NULL.
 
     NULL when the name has no such run or the run is not a real month
-    (for example 2023_13).
+    (for example 2023_13). Another ``pattern`` must capture the year and the month.
     """
-    year = F.regexp_extract(name, FILE_MONTH_PATTERN, 1)
-    month = F.regexp_extract(name, FILE_MONTH_PATTERN, 2)
+    year = F.regexp_extract(name, pattern, 1)
+    month = F.regexp_extract(name, pattern, 2)
     parsed = F.try_to_date(F.concat_ws("-", year, month, F.lit("01")), "yyyy-MM-dd")
     return F.when(year != "", F.date_format(parsed, "yyyy-MM"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import file_month_label
+from meterflow.functions.text import FILE_MONTH_PATTERN
 from meterflow.schema import REPORT_MONTH
 
 
@@ -56,12 +57,12 @@ def hourly_passengers_all_months(silver: DataFrame) -> DataFrame:
     return silver.groupBy("pickup_month", "pickup_hour").agg(*_passenger_stats())
 
 
-def source_file_counts(silver: DataFrame) -> DataFrame:
+def source_file_counts(silver: DataFrame, month_pattern: str = FILE_MONTH_PATTERN) -> DataFrame:
     """Silver rows per landing file, with the month read from the file name, sorted by file."""
     return (
         silver.groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("trip_count"))
-        .select("source_file", "trip_count", file_month_label(F.col("source_file")).alias("pickup_month"))
+        .select("source_file", "trip_count", file_month_label(F.col("source_file"), month_pattern).alias("pickup_month"))
         .orderBy("source_file")
     )
 

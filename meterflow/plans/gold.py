@@ -23,12 +23,12 @@ from meterflow.schema import (
 from meterflow.sources.tables import TableLocation, overwrite, read_table
 
 
-def monthly_gold_named() -> TableLocation:
-    return TableLocation(name=MONTHLY_GOLD_TABLE)
+def monthly_gold_named(table_format: str = "parquet") -> TableLocation:
+    return TableLocation(name=MONTHLY_GOLD_TABLE, format=table_format)
 
 
-def hourly_gold_named() -> TableLocation:
-    return TableLocation(name=HOURLY_GOLD_TABLE)
+def hourly_gold_named(table_format: str = "parquet") -> TableLocation:
+    return TableLocation(name=HOURLY_GOLD_TABLE, format=table_format)
 
 
 def read_monthly_gold(spark: SparkSession, table: TableLocation) -> DataFrame:

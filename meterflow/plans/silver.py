@@ -12,11 +12,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterflow.operators.combine import union_batches
 from meterflow.operators.quality import quarantine, rejection_counts
-from meterflow.operators.validation import classified_batch, load_time_literal, silver_batch
+from meterflow.operators.validation import classified_batch, silver_batch
+from meterflow.plans.workspace import temporary_run_dir
 from meterflow.schema import SILVER_PARTITION_COLUMNS, SILVER_SCHEMA, SILVER_TABLE
 from meterflow.sources.landing import LandingArea, monthly_ingest, utc_now
 from meterflow.sources.tables import (
@@ -24,16 +24,22 @@ from meterflow.sources.tables import (
     materialize,
     overwrite,
     read_table,
-    replace_partitions,
+    replace_partition,
 )
 
 
-def silver_path_table(path: str) -> TableLocation:
-    return TableLocation(path=path, partition_by=SILVER_PARTITION_COLUMNS)
+def silver_path_table(path: str, table_format: str = "parquet") -> TableLocation:
+    return TableLocation(path=path, partition_by=SILVER_PARTITION_COLUMNS, format=table_format)
 
 
-def silver_named_table(name: str = SILVER_TABLE) -> TableLocation:
-    return TableLocation(name=name, partition_by=SILVER_PARTITION_COLUMNS)
+def silver_named_table(name: str = SILVER_TABLE, table_format: str = "parquet") -> TableLocation:
+    return TableLocation(name=name, partition_by=SILVER_PARTITION_COLUMNS, format=table_format)
+
+
+def silver_partition(landing: LandingArea, file_name: str) -> dict[str, str]:
+    """The partition that holds all Silver rows of a landing file."""
+    month = landing.month_of(file_name).replace(day=1)
+    return dict(zip(SILVER_PARTITION_COLUMNS, (month.isoformat(), file_name)))
 
 
 def read_silver(spark: SparkSession, silver: TableLocation) -> DataFrame:
@@ -83,17 +89,14 @@ def reload_landing_file(
     silver: TableLocation,
     file_name: str,
     *,
-    staging_dir: str,
     ingested_at: datetime | None = None,
 ) -> None:
     """Replace one landing file's rows in Silver with a re-delivered copy of the file.
 
-    The new file is validated and written to ``staging_dir`` first, so
+    The new file is validated and written to a staging folder first, so
     nothing in Silver changes unless the whole file was read and validated.
-    On Silver partitioned by (month, file) only that file's partition is
-    swapped; the other months are not rewritten. If the new file keeps no
-    rows at all, or Silver is not partitioned, the table is rebuilt from its
-    other rows plus the new ones. Running the reload twice gives the same table.
+    Only the file's own (month, file) partition is overwritten, also when the
+    new file keeps no rows. Running the reload twice gives the same table.
     """
     load_time = ingested_at or utc_now()
     batch = silver_batch(
@@ -102,43 +105,5 @@ def reload_landing_file(
         source_file=file_name,
         ingested_at=load_time,
     )
-    staged = materialize(batch, f"{staging_dir}/batch", SILVER_PARTITION_COLUMNS)
-    if tuple(silver.partition_by) == SILVER_PARTITION_COLUMNS and not staged.isEmpty():
-        replace_partitions(staged, silver)
-        return
-    rebuild_without(spark, silver, [file_name], f"{staging_dir}/table", staged)
-
-
-def rebuild_without(
-    spark: SparkSession,
-    silver: TableLocation,
-    file_names: list[str],
-    staging_dir: str,
-    extra: DataFrame | None = None,
-) -> None:
-    """Rewrite Silver without the rows of ``file_names`` (plus ``extra`` rows, if given).
-
-    The new table is first written to ``staging_dir`` in full, so Silver is
-    only replaced by a table that was completely computed.
-    """
-    kept = read_silver(spark, silver).where(~F.col("source_file").isin(*file_names))
-    if extra is not None:
-        kept = kept.unionByName(extra)
-    overwrite(materialize(kept, staging_dir, silver.partition_by), silver)
-
-
-def stale_files(spark: SparkSession, silver: TableLocation, file_names: list[str], load_time: datetime) -> list[str]:
-    """Files of ``file_names`` whose Silver rows are all from an earlier load than ``load_time``.
-
-    After a partition swap, a file that produced rows has only rows of this
-    load; a file that produced none keeps its earlier partition, if any.
-    Each probe reads one file's partition and stops at the first matching row.
-    """
-    rows = read_silver(spark, silver)
-    stamp = load_time_literal(load_time)
-    stale = []
-    for name in file_names:
-        mine = rows.where(F.col("source_file") == F.lit(name))
-        if mine.where(F.col("ingested_at") == stamp).isEmpty() and not mine.isEmpty():
-            stale.append(name)
-    return stale
+    with temporary_run_dir(spark, "staging") as staging_dir:
+        replace_partition(materialize(batch, staging_dir), silver, silver_partition(landing, file_name))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +34,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder name unique to this call under the shared root (created by the first write)."""
     return f"{shared_root(spark)}/meterflow-{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_run_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new run folder that is deleted at the end of the ``with`` block."""
+    path = new_run_dir(spark, label)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

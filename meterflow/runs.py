@@ -150,9 +150,7 @@ def silver_month_reload(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = _landing(landing_dir)
     silver = silver_path_table(run + "/silver")
     run_silver_refresh(spark, landing, silver, ingested_at=LOAD_TIME)
-    reload_landing_file(
-        spark, landing, silver, landing.file_name(RELOAD_MONTH), staging_dir=run + "/staging", ingested_at=RELOAD_TIME
-    )
+    reload_landing_file(spark, landing, silver, landing.file_name(RELOAD_MONTH), ingested_at=RELOAD_TIME)
     return read_silver(spark, silver)
 
 

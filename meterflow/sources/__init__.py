@@ -15,7 +15,7 @@ from meterflow.sources.tables import (
     materialize,
     overwrite,
     read_table,
-    replace_partitions,
+    replace_partition,
 )
 
 __all__ = [
@@ -32,5 +32,5 @@ __all__ = [
     "parquet_scan",
     "read_listing",
     "read_table",
-    "replace_partitions",
+    "replace_partition",
 ]

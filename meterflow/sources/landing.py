@@ -21,6 +21,8 @@ from meterflow.operators.combine import union_batches
 from meterflow.operators.validation import silver_batch
 
 DEFAULT_NAME_FORMAT = "trips_{year:04d}_{month:02d}.parquet"
+# Error conditions of a path that is absent or holds no data file.
+_ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 # Driver threads used to resolve dataset schemas concurrently.
 _RESOLVE_THREADS = 8
 
@@ -39,7 +41,7 @@ EXPECTED_MONTHS = months_between(date(2023, 1, 1), date(2023, 5, 1))
 
 
 class MissingLandingFilesError(FileNotFoundError):
-    """Expected landing datasets are absent."""
+    """Expected landing datasets are absent or hold no files."""
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ class LandingArea:
             try:
                 df = self.read(spark, name)
             except AnalysisException as exc:
-                if _condition(exc) != "PATH_NOT_FOUND":
+                if _condition(exc) not in _ABSENT:
                     raise
                 return None
             return transform(name, df) if transform else df

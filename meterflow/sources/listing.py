@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The fixed schema of Spark's binaryFile source; only path, length and
@@ -10,6 +13,13 @@ from pyspark.sql import functions as F
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def path_below(path: Column, root: str) -> Column:
+    """A listed file's path relative to ``root``, which may be a URI, an absolute or a relative path."""
+    parsed = urlparse(root)
+    listed_root = parsed.netloc + parsed.path if parsed.scheme else os.path.abspath(root)
+    return F.regexp_extract(path, "^.*?\\Q" + listed_root.rstrip("/") + "\\E/(.*)$", 1)
+
+
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """Recursive listing of ``root`` as (path relative to root, size_bytes, modified_at).
 
@@ -23,10 +33,8 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
         .load(base)
         .select("path", "length", "modificationTime")
     )
-    tail = base.split(":", 1)[-1].lstrip("/")
-    rel = F.regexp_extract(F.col("path"), "^.*?\\Q" + tail + "\\E/(.*)$", 1)
     return files.select(
-        rel.alias("path"),
+        path_below(F.col("path"), base).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )

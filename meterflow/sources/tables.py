@@ -1,15 +1,15 @@
 """Published tables, addressed by storage path or by catalog name.
 
 Writes are full overwrites that replace data and schema, so a rerun on the
-same input leaves the same table. ``replace_partitions`` swaps only the
-partitions present in its input, which is how one landing file's rows are
-re-loaded without rewriting the rest of the table.
+same input leaves the same table. ``replace_partition`` swaps a single
+partition, which is how one landing file's rows are re-loaded without
+rewriting the rest of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,34 +97,39 @@ def overwrite(df: DataFrame, table: TableLocation, namespace_root: str | None =
         _writer(df, table).save(table.path)
 
 
-@contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+# Characters that Spark writes as %XX in the folder name of a partition.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
-def replace_partitions(df: DataFrame, table: TableLocation) -> None:
-    """Overwrite only the partitions that occur in ``df``; all others stay as they are.
+def _partition_folder(column: str, value: str) -> str:
+    return f"{column}=" + _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value)
 
-    The table must be partitioned. Catalog inserts take the overwrite mode
-    from the session only, so it is set for the duration of the insert.
+
+def replace_partition(df: DataFrame, table: TableLocation, partition: Mapping[str, str]) -> None:
+    """Overwrite the one partition with these column values; all others stay as they are.
+
+    ``partition`` gives every partition column's value as text, and all rows
+    of ``df`` must belong there. A ``df`` without rows empties the partition.
     """
-    if not table.partition_by:
-        raise ValueError(f"{table.label} is not partitioned")
-    if table.name:
-        spark = df.sparkSession
-        order = spark.table(table.name).columns
-        with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            df.select(*order).write.mode("overwrite").insertInto(table.name)
+    if tuple(partition) != tuple(table.partition_by) or not partition:
+        raise ValueError(f"{table.label} is not partitioned by {', '.join(partition) or 'any column'}")
+    spark = df.sparkSession
+    if table.format == "delta":
+        quoted = {c: v.replace("\\", "\\\\").replace("'", "\\'") for c, v in partition.items()}
+        writer = df.write.format("delta").mode("overwrite")
+        writer = writer.option("replaceWhere", " AND ".join(f"{c} = '{v}'" for c, v in quoted.items()))
+        writer.saveAsTable(table.name) if table.name else writer.save(table.path)
+    elif table.name:
+        spec = ", ".join(f"{column} = {{{column}}}" for column in partition)
+        stored = [c for c in spark.table(table.name).columns if c not in partition]
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table.name} PARTITION ({spec}) SELECT * FROM {{rows}}",
+            rows=df.select(*stored),
+            **partition,
+        )
     else:
-        _writer(df, table).option("partitionOverwriteMode", "dynamic").save(table.path)
+        folders = [_partition_folder(column, value) for column, value in partition.items()]
+        df.drop(*partition).write.format(table.format).mode("overwrite").save("/".join([table.path, *folders]))
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

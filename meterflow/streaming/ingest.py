@@ -9,8 +9,8 @@ source records seen files in the checkpoint). Every micro-batch:
    keeps the expected ones (other months and stray files are ignored);
 2. reads each such dataset whole, with its own stored schema, and validates
    it against its own month, stamped with the batch's processing time;
-3. swaps exactly those datasets' partitions of Silver (dynamic partition
-   overwrite on (pickup_month, source_file)).
+3. overwrites exactly those datasets' (pickup_month, source_file) partitions
+   of Silver, also when a dataset keeps no rows.
 
 Step 3 is idempotent: when a micro-batch is replayed after a failure (the
 sink side of ``foreachBatch`` is at-least-once), it rewrites the same
@@ -20,34 +20,22 @@ the same checkpoint resumes from the first batch that was not committed.
 
 from __future__ import annotations
 
-import os
 from dataclasses import replace
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.operators.combine import union_batches
 from meterflow.operators.validation import silver_batch
-from meterflow.plans.silver import rebuild_without, stale_files
-from meterflow.schema import SILVER_PARTITION_COLUMNS
+from meterflow.plans.silver import silver_partition, silver_path_table
 from meterflow.sources.landing import LandingArea, utc_now
-from meterflow.sources.listing import BINARY_FILE_SCHEMA
-from meterflow.sources.tables import TableLocation, replace_partitions
+from meterflow.sources.listing import BINARY_FILE_SCHEMA, path_below
+from meterflow.sources.tables import TableLocation, replace_partition
 
 
-def _root_key(root: str) -> str:
-    """The landing root as it appears inside the absolute paths the file source reports."""
-    parsed = urlparse(root)
-    if parsed.scheme:
-        return (parsed.netloc + parsed.path).rstrip("/")
-    return os.path.abspath(root).rstrip("/")
-
-
-def dataset_of(path: Column, root_key: str) -> Column:
+def dataset_of(path: Column, root: str) -> Column:
     """The top-level landing entry a listed file belongs to (its first component under the root)."""
-    return F.substring_index(F.substring_index(path, root_key + "/", -1), "/", 1)
+    return F.substring_index(path_below(path, root), "/", 1)
 
 
 # How far back a file's modification time may lie behind the newest file
@@ -76,37 +64,29 @@ def arrival_stream(
 
 
 def ingest_arrivals(
-    spark: SparkSession,
-    landing: LandingArea,
-    silver: TableLocation,
-    arrived: DataFrame,
-    staging_dir: str | None = None,
+    spark: SparkSession, landing: LandingArea, silver: TableLocation, arrived: DataFrame
 ) -> list[str]:
     """Validate and publish the expected datasets touched by one batch of arrived files.
 
     The new files are mapped to their dataset names in Spark; only the
-    distinct expected names (at most one per dataset) reach the driver. A touched dataset that
-    keeps no valid rows writes no partition; if Silver still holds older rows
-    of it, the table is rebuilt without them (through ``staging_dir``).
+    distinct expected names (at most one per dataset) reach the driver. All
+    datasets are checked before the first partition is overwritten.
     """
-    root_key = _root_key(landing.base)
     expected = set(landing.file_names())
-    names = arrived.select(dataset_of(F.col("path"), root_key).alias("name")).where(F.col("name").isin(*expected))
+    names = arrived.select(dataset_of(F.col("path"), landing.base).alias("name")).where(F.col("name").isin(*expected))
     touched = sorted(row.name for row in names.distinct().collect())
     if not touched:
         return []
     batch_time = utc_now()
     touched_area = replace(landing, months=tuple(landing.month_of(name) for name in touched))
-    frames = touched_area.read_all(
+    batches = touched_area.read_all(
         spark,
         lambda name, df: silver_batch(
             df, expected_month=landing.month_of(name), source_file=name, ingested_at=batch_time
         ),
     )
-    replace_partitions(union_batches(list(frames.values())), silver)
-    stale = stale_files(spark, silver, touched, batch_time) if staging_dir else []
-    if stale:
-        rebuild_without(spark, silver, stale, staging_dir)
+    for name, batch in batches.items():
+        replace_partition(batch, silver, silver_partition(landing, name))
     return touched
 
 
@@ -119,6 +99,7 @@ def start_silver_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    table_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the arrival stream into Silver at ``silver_path``.
 
@@ -128,11 +109,10 @@ def start_silver_stream(
     it, so by default a batch takes all files that have arrived
     (the files are mapped to dataset names in Spark; only those names reach the driver).
     """
-    silver = TableLocation(path=silver_path, partition_by=SILVER_PARTITION_COLUMNS)
+    silver = silver_path_table(silver_path, table_format)
 
     def each_batch(arrived: DataFrame, batch_id: int) -> None:
-        staging = f"{checkpoint.rstrip('/')}/meterflow-staging/batch-{batch_id}"
-        ingest_arrivals(arrived.sparkSession, landing, silver, arrived, staging)
+        ingest_arrivals(arrived.sparkSession, landing, silver, arrived)
 
     writer = (
         arrival_stream(spark, landing, max_files_per_trigger)

@@ -3,6 +3,7 @@ re-loads, views and the arrival stream (all rows are made up for the tests)."""
 
 from __future__ import annotations
 
+import glob
 import os
 from dataclasses import replace
 from datetime import date, datetime, timezone
@@ -142,8 +143,8 @@ def test_reload_replaces_only_that_file_and_is_idempotent(spark, scratch):
     silver = silver_path_table(f"{scratch}/silver")
     silver_refresh(spark, landing, silver, ingested_at=LOAD)
     later = datetime(2023, 6, 2, 8, 0, tzinfo=timezone.utc)
-    for run in range(2):
-        reload_landing_file(spark, landing, silver, "trips_2023_04.parquet", staging_dir=f"{scratch}/stage{run}", ingested_at=later)
+    for _ in range(2):
+        reload_landing_file(spark, landing, silver, "trips_2023_04.parquet", ingested_at=later)
         rows = read_silver(spark, silver).collect()
         assert len(rows) == 7
         stamps = {(r.source_file, r.ingested_at.replace(tzinfo=None)) for r in rows}
@@ -151,19 +152,46 @@ def test_reload_replaces_only_that_file_and_is_idempotent(spark, scratch):
         assert ("trips_2023_03.parquet", datetime(2023, 6, 1, 12, 0)) in stamps
 
 
-def test_reload_of_a_file_that_keeps_no_rows(spark, scratch):
+@pytest.mark.parametrize("named", [False, True])
+def test_reload_of_a_file_that_keeps_no_rows(spark, scratch, named):
     landing = write_landing(spark, f"{scratch}/landing")
-    silver = silver_path_table(f"{scratch}/silver")
-    silver_refresh(spark, landing, silver, ingested_at=LOAD)
+    silver = silver_named_table("emptied.yellow_trips") if named else silver_path_table(f"{scratch}/emptied.db/yellow_trips")
+    silver_refresh(spark, landing, silver, ingested_at=LOAD, namespace_root=scratch)
+
+    def other_files():
+        found = glob.glob(f"{scratch}/emptied.db/yellow_trips/*/*/*.parquet")
+        return {f: os.stat(f).st_mtime_ns for f in found if "trips_2023_04" not in f}
+
+    before = other_files()
     redelivered = f"{scratch}/redelivered"
-    write_landing(spark, redelivered, months=(1, 2, 3, 5))
     spark.createDataFrame([(4, 1.0, 1.0, datetime(2023, 3, 1), datetime(2023, 3, 1, 1))],
                           "VendorID int, passenger_count double, total_amount double, "
                           "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz"
                           ).write.parquet(f"{redelivered}/trips_2023_04.parquet")
-    reload_landing_file(spark, LandingArea(redelivered), silver, "trips_2023_04.parquet", staging_dir=f"{scratch}/stage")
+    reload_landing_file(spark, LandingArea(redelivered), silver, "trips_2023_04.parquet")
     files = sorted(r.source_file for r in read_silver(spark, silver).collect())
     assert "trips_2023_04.parquet" not in files and len(files) == 6
+    assert len(before) >= 4 and other_files() == before
+    # The original file brings the month back.
+    reload_landing_file(spark, landing, silver, "trips_2023_04.parquet")
+    assert read_silver(spark, silver).count() == 7
+
+
+def test_reload_finds_the_partition_of_an_odd_file_name(spark, scratch):
+    landing = replace(write_landing(spark, f"{scratch}/landing"), name_format="trips {year}'s #{month:02d}=a%.parquet")
+    for month in range(1, 6):
+        os.rename(f"{scratch}/landing/trips_2023_{month:02d}.parquet", landing.path_of(f"trips 2023's #{month:02d}=a%.parquet"))
+    for silver in (silver_path_table(f"{scratch}/silver"), silver_named_table("odd_names.yellow_trips")):
+        silver_refresh(spark, landing, silver, ingested_at=LOAD, namespace_root=scratch)
+        reload_landing_file(spark, landing, silver, landing.file_name(date(2023, 4, 1)))
+        assert read_silver(spark, silver).count() == 7
+
+
+def test_empty_dataset_folder_is_named_as_missing(spark, scratch):
+    landing = write_landing(spark, f"{scratch}/landing", months=(1, 2, 3, 4))
+    os.makedirs(f"{scratch}/landing/trips_2023_05.parquet")
+    with pytest.raises(MissingLandingFilesError, match="trips_2023_05.parquet"):
+        silver_refresh(spark, landing, silver_path_table(f"{scratch}/silver"), ingested_at=LOAD)
 
 
 def test_silver_is_the_same_in_any_session_zone(spark, sf001):

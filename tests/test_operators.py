@@ -171,6 +171,12 @@ def test_reports_round_half_up_and_sort(spark):
     assert rows == [("2023-01", -2.5, 8, 1, 12.5), ("2023-02", 1.01, 3, 1, 33.33)]
 
 
+def test_source_file_counts_with_dash_dated_names(spark):
+    silver = spark.createDataFrame([("taxi-2023-04.parquet",), ("taxi-2023-04.parquet",)], "source_file string")
+    rows = ops.source_file_counts(silver, r"([0-9]{4})-([0-9]{2})").collect()
+    assert [tuple(r) for r in rows] == [("taxi-2023-04.parquet", 2, "2023-04")]
+
+
 def test_file_month_label(spark):
     df = spark.createDataFrame(
         [("trips_2023_04.parquet",), ("trips_2023_13.parquet",), ("notes.txt",), ("a_1999_12_2023_01.parquet",)], "f string"

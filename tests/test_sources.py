@@ -29,6 +29,12 @@ def test_listing_is_relative_to_the_root_and_feeds_the_reconciliation(spark, scr
     assert out == [("TRIPS_2023_02.parquet", "unexpected"), ("trips_2023_02.parquet", "missing")]
 
 
+def test_listing_of_a_relative_root(spark, scratch):
+    spark.range(1).coalesce(1).write.parquet(f"{scratch}/land/a.parquet")
+    rows = list_landing(spark, os.path.relpath(f"{scratch}/land")).collect()
+    assert rows and all(r.path.startswith("a.parquet/") for r in rows)
+
+
 def test_dataset_of(spark):
     paths = spark.createDataFrame(
         [("file:/x/land/trips_2023_01.parquet/part-0.parquet",), ("file:/x/land/trips_2023_02.parquet",),
