@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -95,3 +95,32 @@ def delivery_audit(spark: SparkSession, listing: DataFrame, classified: DataFram
         "file_name", "part_files", "listed_bytes", "unsized_part_files", "landed_rows", "kept_rows",
         F.round(F.try_divide(F.col("kept_rows") * F.lit(100.0), F.col("landed_rows")), 2).alias("kept_pct"),
     ).orderBy("file_name")
+
+
+# A year and a month in a dataset name, in either name style.
+_CLAIMED_MONTH = r"([0-9]{4})[_-]([0-9]{2})"
+
+
+def landing_month_claims(listing: DataFrame) -> DataFrame:
+    """Per delivered dataset: the month its name claims, its data files and bytes, and how many claim that month.
+
+    The month is NULL if the name has none or it isn't 01 to 12; unknown sizes count as 0.
+    """
+    is_data_file = F.col("path").endswith(".parquet")
+    datasets = (
+        listing.select(
+            first_path_component(F.col("path")).alias("dataset"),
+            F.when(is_data_file, 1).otherwise(0).alias("files"),
+            F.when(is_data_file, F.coalesce("size_bytes", F.lit(0))).otherwise(0).alias("bytes"),
+        )
+        .where(F.col("dataset").endswith(".parquet"))
+        .groupBy("dataset")
+        .agg(F.sum("files").alias("file_count"), F.sum("bytes").alias("total_bytes"))
+    )
+    year, month = (F.regexp_extract("dataset", _CLAIMED_MONTH, group) for group in (1, 2))
+    claimed = datasets.withColumn("pickup_month", F.when(month.between("01", "12"), F.concat_ws("-", year, month)))
+    rivals = F.count("pickup_month").over(Window.partitionBy("pickup_month"))
+    return claimed.select(
+        "dataset", "pickup_month", "file_count", "total_bytes",
+        F.when(F.col("pickup_month").isNotNull(), rivals).alias("candidate_count"),
+    )

@@ -35,9 +35,13 @@ from meterflow.plans.silver import (
 from meterflow.plans.silver import silver_refresh as run_silver_refresh
 from meterflow.plans.silver import silver_rejection_counts as run_rejection_counts
 from meterflow.plans.workspace import new_run_dir
+from meterflow.operators import charges, demand, redelivery
+from meterflow.operators.manifest import landing_month_claims as month_claims
 from meterflow.operators.validation import stored_month_prefilter
+from meterflow.plans.redelivery import merge_redelivery, recover_late_trips
 from meterflow.schema import (
     HOURLY_GOLD_TABLE,
+    KEYED_SILVER_SCHEMA,
     MONTHLY_GOLD_TABLE,
     QUARANTINE_SCHEMA,
     SILVER_SCHEMA,
@@ -58,6 +62,11 @@ RELOAD_MONTH = date(2023, 4, 1)
 # Every landing delivery, including the early, unexpected June file.
 ALL_DELIVERED_MONTHS = months_between(date(2023, 1, 1), date(2023, 6, 1))
 LISTING_TABLE = "landing_files.parquet"
+# The reload month's two deliveries whose trips have an id.
+FIRST_DELIVERY = "keyed_trips_2023_04.parquet"
+SECOND_DELIVERY = "resent_trips_2023_04.parquet"
+# The period that the expected files cover.
+FIRST_DAY, LAST_DAY = date(2023, 1, 1), date(2023, 5, 31)
 
 
 def _landing(landing_dir: str) -> LandingArea:
@@ -431,3 +440,75 @@ def landing_setup_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     listing = read_listing(spark, f"{landing.base}/{LISTING_TABLE}")
     return run_landing_setup_check(spark, landing, listing, namespace_root=new_run_dir(spark, "catalog"))
 
+
+def landing_month_claims(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The month that each delivered dataset's name claims, and how many datasets claim it."""
+    return month_claims(read_listing(spark, f"{_landing(landing_dir).base}/{LISTING_TABLE}"))
+
+
+# Later deliveries
+
+
+def _keyed_trips(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    return redelivery.keyed_trips(_landing(landing_dir).read(spark, name), RELOAD_MONTH)
+
+
+def silver_trip_merge(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Silver of April's first delivery after its complete second one is merged in, trip by trip."""
+    run = new_run_dir(spark, "merge")
+    silver, merged = silver_path_table(f"{run}/silver"), silver_path_table(f"{run}/merged")
+    overwrite(redelivery.first_load(_keyed_trips(spark, landing_dir, FIRST_DELIVERY), FIRST_DELIVERY, LOAD_TIME), silver)
+    merge_redelivery(
+        spark, silver, _landing(landing_dir).read(spark, SECOND_DELIVERY), merged, TableLocation(path=f"{run}/conflicts"),
+        expected_month=RELOAD_MONTH, source_file=SECOND_DELIVERY, ingested_at=RELOAD_TIME,
+    )
+    return read_table(spark, merged, KEYED_SILVER_SCHEMA)
+
+
+def redelivery_change_log(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What April's second delivery changes, trip by trip."""
+    return redelivery.change_log(*(_keyed_trips(spark, landing_dir, name) for name in (FIRST_DELIVERY, SECOND_DELIVERY)))
+
+
+def late_trip_recovery(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Valid trips that Silver lacks because they came in another month's file, written as a side table."""
+    recovered = TableLocation(path=new_run_dir(spark, "recovered"))
+    recover_late_trips(
+        spark, LandingArea(landing_dir, ALL_DELIVERED_MONTHS), _silver_rows(spark, landing_dir), recovered, RELOAD_TIME,
+        FIRST_DAY, LAST_DAY,
+    )
+    return read_table(spark, recovered, SILVER_SCHEMA)
+
+
+# Checks of amounts and volume
+
+
+def monthly_amount_distribution(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How trip amounts spread in each month."""
+    return charges.monthly_amount_distribution(_silver_rows(spark, landing_dir))
+
+
+def charge_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Charged totals against the sum of their parts, by month and payment type."""
+    landing = _landing(landing_dir)
+    return charges.charge_reconciliation(
+        _per_file(spark, landing, lambda name, df: charges.charged_trips(df, landing.month_of(name)))
+    )
+
+
+def repeated_trip_impact(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trips delivered more than once, and how far they move the monthly average."""
+    landing = _landing(landing_dir)
+    return charges.repeated_trip_impact(
+        _per_file(spark, landing, lambda name, df: charges.counted_copies(df, landing.month_of(name)))
+    )
+
+
+def hourly_demand_baseline(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each hour's trips beside the mean of the same hour in the four weeks before."""
+    return demand.hourly_demand_baseline(_silver_rows(spark, landing_dir), FIRST_DAY, LAST_DAY)
+
+
+def daily_peak_trips_in_progress(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each day's largest number of trips under way at once, and when it was reached."""
+    return demand.daily_peak_trips_in_progress(_silver_rows(spark, landing_dir), FIRST_DAY, LAST_DAY)

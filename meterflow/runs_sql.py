@@ -60,6 +60,7 @@ SILVER_ROWS = (
 
 
 def _with_silver(body: str) -> str:
+    """``body`` over the Silver rows; it may start with a comma and more named subqueries."""
     return f"WITH silver AS ({SILVER_ROWS})\n{body}"
 
 
@@ -276,3 +277,142 @@ MISPLACED_TRIP_COUNTS = _with_converted(
     FROM converted WHERE NOT {_RULES['in_month']}
     GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST"""
 )
+
+MONTHLY_AMOUNT_DISTRIBUTION = _with_silver(
+    """SELECT pickup_month, CAST(count(*) AS BIGINT) AS trip_count, min(total_amount) AS minimum,
+           quantile_disc(total_amount, 0.25) AS p25, quantile_disc(total_amount, 0.5) AS median,
+           quantile_disc(total_amount, 0.75) AS p75, quantile_disc(total_amount, 0.99) AS p99,
+           quantile_disc(total_amount, 0.999) AS p999, max(total_amount) AS maximum
+    FROM silver GROUP BY pickup_month"""
+)
+
+_PARTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+          "congestion_surcharge", "airport_fee")
+_CHARGED_ROWS = "\n    UNION ALL".join(
+    _converted(m, m in _INSTANT_FILES, ", payment_type, " + " + ".join(f"coalesce({p}, 0)" for p in _PARTS) + " AS parts, "
+               + " OR ".join(f"{p} IS NULL" for p in _PARTS) + " AS part_missing")
+    for m in _MONTHS
+)
+
+CHARGE_RECONCILIATION = f"""
+    WITH converted AS ({_CHARGED_ROWS}),
+    charged AS (
+        SELECT *, isnan(total_amount) OR isnan(parts) OR round(total_amount * 100) <> round(parts * 100) AS differs
+        FROM converted WHERE {_RULES['in_month']} AND {_RULES['in_order']} AND {_RULES['has_values']})
+    SELECT expected_month AS pickup_month, payment_type, CAST(count(*) AS BIGINT) AS trip_count,
+           CAST(count(*) FILTER (WHERE part_missing) AS BIGINT) AS missing_part_count,
+           CAST(count(*) FILTER (WHERE differs) AS BIGINT) AS mismatch_count,
+           round(coalesce(sum(total_amount - parts) FILTER (WHERE differs), 0), 2) AS mismatch_amount
+    FROM charged GROUP BY 1, 2"""
+
+# The alias of the whole row stands for all stored columns.
+_STORED_ROWS = "\n    UNION ALL".join(
+    _converted(m, m in _INSTANT_FILES, f", CAST(to_json(trips_2023_{m:02d}) AS VARCHAR) AS stored") for m in _MONTHS
+)
+
+REPEATED_TRIP_IMPACT = f"""
+    WITH converted AS ({_STORED_ROWS}),
+    counted AS (
+        SELECT expected_month AS pickup_month, total_amount, stored, count(*) AS copies
+        FROM converted WHERE {_RULES['in_month']} AND {_RULES['in_order']} AND {_RULES['has_values']}
+        GROUP BY ALL)
+    SELECT pickup_month, CAST(sum(copies) AS BIGINT) AS trip_count, CAST(sum(copies - 1) AS BIGINT) AS extra_copies,
+           sum(total_amount * copies) / sum(copies) AS average_total_amount, avg(total_amount) AS average_without_copies
+    FROM counted GROUP BY pickup_month"""
+
+HOURLY_DEMAND_BASELINE = _with_silver(
+    """, hours AS (
+        SELECT h AS hour_start, CAST(count(pickup_month) AS BIGINT) AS trip_count
+        FROM generate_series(TIMESTAMP '2023-01-01 00:00:00', TIMESTAMP '2023-05-31 23:00:00', INTERVAL 1 HOUR) g(h)
+        LEFT JOIN silver ON date_trunc('hour', tpep_pickup_datetime) = h GROUP BY h)
+    SELECT now.hour_start, any_value(now.trip_count) AS trip_count, avg(past.trip_count) AS usual_count,
+           any_value(now.trip_count) / nullif(avg(past.trip_count), 0) AS ratio
+    FROM hours now LEFT JOIN hours past
+      ON past.hour_start IN (now.hour_start - INTERVAL 7 DAY, now.hour_start - INTERVAL 14 DAY,
+                             now.hour_start - INTERVAL 21 DAY, now.hour_start - INTERVAL 28 DAY)
+    GROUP BY now.hour_start"""
+)
+
+DAILY_PEAK_TRIPS_IN_PROGRESS = _with_silver(
+    """, changes AS (
+        SELECT tpep_pickup_datetime AS instant, 1 AS change FROM silver
+        UNION ALL SELECT tpep_dropoff_datetime, -1 FROM silver
+        UNION ALL SELECT d, 0 FROM generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2023-05-31', INTERVAL 1 DAY) g(d)),
+    levels AS (
+        SELECT instant, sum(sum(change)) OVER (ORDER BY instant) AS level FROM changes GROUP BY instant)
+    SELECT CAST(instant AS DATE) AS trip_day, CAST(level AS BIGINT) AS peak_trips, instant AS peak_at
+    FROM levels WHERE instant < TIMESTAMP '2023-06-01'
+    QUALIFY row_number() OVER (PARTITION BY CAST(instant AS DATE) ORDER BY level DESC, instant) = 1"""
+)
+
+LANDING_MONTH_CLAIMS = r"""
+    WITH datasets AS (
+        SELECT split_part(path, '/', 1) AS dataset,
+               CAST(count(*) FILTER (WHERE path LIKE '%.parquet') AS BIGINT) AS file_count,
+               CAST(coalesce(sum(size_bytes) FILTER (WHERE path LIKE '%.parquet'), 0) AS BIGINT) AS total_bytes
+        FROM landing_files WHERE split_part(path, '/', 1) LIKE '%.parquet' GROUP BY 1),
+    claims AS (
+        SELECT *, replace(regexp_extract(dataset, '[0-9]{4}[_-][0-9]{2}'), '_', '-') AS claim FROM datasets),
+    months AS (
+        SELECT dataset, CASE WHEN regexp_matches(claim, '-(0[1-9]|1[0-2])$') THEN claim END AS pickup_month,
+               file_count, total_bytes FROM claims)
+    SELECT *, (SELECT nullif(count(*), 0) FROM months other WHERE other.pickup_month = months.pickup_month) AS candidate_count
+    FROM months"""
+
+_ALL_CONVERTED = CONVERTED_ROWS + "\n    UNION ALL" + _converted(6, False)
+
+LATE_TRIPS_RECOVERED = f"""
+    WITH converted AS ({_ALL_CONVERTED}),
+    silver AS (SELECT {_TRIP_VALUES} FROM converted WHERE expected_month < DATE '2023-06-01'
+               AND {_RULES['in_month']} AND {_RULES['in_order']} AND {_RULES['has_values']}),
+    late AS (SELECT {_TRIP_VALUES}, min(source_file) AS source_file FROM converted
+             WHERE NOT {_RULES['in_month']} AND {_RULES['in_order']} AND {_RULES['has_values']}
+               AND tpep_pickup_datetime >= TIMESTAMP '2023-01-01' AND tpep_pickup_datetime < TIMESTAMP '2023-06-01'
+             GROUP BY {_TRIP_VALUES}),
+    missing AS (SELECT {_TRIP_VALUES} FROM late EXCEPT SELECT * FROM silver)
+    SELECT {_TRIP_VALUES}, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
+           CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, source_file, {_RELOAD_TIME} AS ingested_at
+    FROM late WHERE ({_TRIP_VALUES}) IN (SELECT ({_TRIP_VALUES}) FROM missing)
+       OR (passenger_count IS NULL AND (VendorID, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime) IN
+           (SELECT (VendorID, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime) FROM missing WHERE passenger_count IS NULL))"""
+
+
+def _keyed_rows(table: str) -> str:
+    """The different valid rows of a delivery with trip ids, and how many each trip has."""
+    return f"""SELECT *, count(*) OVER (PARTITION BY trip_id) AS versions FROM (
+        SELECT DISTINCT trip_id, CAST(VendorID AS BIGINT) AS VendorID, CAST(passenger_count AS DOUBLE) AS passenger_count,
+               total_amount, tpep_pickup_datetime, tpep_dropoff_datetime
+        FROM {table}
+        WHERE tpep_pickup_datetime >= TIMESTAMP '2023-04-01' AND tpep_pickup_datetime < TIMESTAMP '2023-05-01'
+          AND tpep_dropoff_datetime >= tpep_pickup_datetime AND {_RULES['has_values']})"""
+
+
+_DELIVERIES = f"""WITH first_sent AS (SELECT * FROM ({_keyed_rows('keyed_trips_2023_04')}) WHERE versions = 1),
+    sent_again AS ({_keyed_rows('resent_trips_2023_04')})"""
+_SAME_TRIP = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in _TRIP_VALUES.split(", "))
+_SILVER_PARTS = """CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
+           CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour"""
+
+SILVER_AFTER_TRIP_MERGE = f"""{_DELIVERIES}
+    SELECT trip_id, {_TRIP_VALUES}, {_SILVER_PARTS}, 'keyed_trips_2023_04.parquet' AS source_file, {_LOAD_TIME} AS ingested_at
+    FROM first_sent o WHERE EXISTS (
+        SELECT 1 FROM sent_again n WHERE n.trip_id = o.trip_id AND (n.versions > 1 OR ({_SAME_TRIP})))
+    UNION ALL
+    SELECT trip_id, {_TRIP_VALUES}, {_SILVER_PARTS}, 'resent_trips_2023_04.parquet', {_RELOAD_TIME}
+    FROM sent_again n WHERE versions = 1 AND NOT EXISTS (
+        SELECT 1 FROM first_sent o WHERE n.trip_id = o.trip_id AND {_SAME_TRIP})"""
+
+REDELIVERY_CHANGES = f"""{_DELIVERIES},
+    single AS (SELECT * FROM sent_again WHERE versions = 1),
+    conflicts AS (SELECT DISTINCT trip_id FROM sent_again WHERE versions > 1)
+    SELECT coalesce(o.trip_id, n.trip_id, c.trip_id) AS trip_id,
+           CASE WHEN c.trip_id IS NOT NULL THEN 'conflict' WHEN o.trip_id IS NULL THEN 'added'
+                WHEN n.trip_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           o.VendorID AS old_vendor_id, n.VendorID AS new_vendor_id,
+           o.passenger_count AS old_passenger_count, n.passenger_count AS new_passenger_count,
+           o.total_amount AS old_total_amount, n.total_amount AS new_total_amount,
+           o.tpep_pickup_datetime AS old_pickup, n.tpep_pickup_datetime AS new_pickup,
+           o.tpep_dropoff_datetime AS old_dropoff, n.tpep_dropoff_datetime AS new_dropoff
+    FROM first_sent o FULL JOIN single n ON o.trip_id = n.trip_id
+    FULL JOIN conflicts c ON c.trip_id = o.trip_id
+    WHERE c.trip_id IS NOT NULL OR o.trip_id IS NULL OR n.trip_id IS NULL OR NOT ({_SAME_TRIP})"""

@@ -46,6 +46,8 @@ SILVER_SCHEMA = T.StructType(
     ]
 )
 SILVER_COLUMNS = tuple(f.name for f in SILVER_SCHEMA.fields)
+# Silver of deliveries whose trips have an id, which lets single trips be corrected.
+KEYED_SILVER_SCHEMA = T.StructType([T.StructField("trip_id", T.LongType()), *SILVER_SCHEMA.fields])
 
 # Silver is stored partitioned by month, then by landing file. Every row of
 # a landing file lies in that file's month, so each file owns exactly one

@@ -17,7 +17,8 @@ import pytest
 from meterflow import runs, runs_sql
 from tests.conftest import normalized
 
-TABLES = [f"trips_2023_{m:02d}" for m in range(1, 7)] + ["landing_files"]
+TABLES = [f"trips_2023_{m:02d}" for m in range(1, 7)] + [
+    "landing_files", "keyed_trips_2023_04", "resent_trips_2023_04"]
 
 CASES = {
     "monthly_average_amount": runs_sql.MONTHLY_AVERAGE_AMOUNT,
@@ -63,6 +64,15 @@ CASES = {
     "silver_month_reload": runs_sql.SILVER_AFTER_APRIL_RELOAD,
     "manifest_reconciliation": runs_sql.MANIFEST_DIFFERENCES,
     "landing_setup_check": runs_sql.MANIFEST_DIFFERENCES,
+    "silver_trip_merge": runs_sql.SILVER_AFTER_TRIP_MERGE,
+    "redelivery_change_log": runs_sql.REDELIVERY_CHANGES,
+    "late_trip_recovery": runs_sql.LATE_TRIPS_RECOVERED,
+    "landing_month_claims": runs_sql.LANDING_MONTH_CLAIMS,
+    "monthly_amount_distribution": runs_sql.MONTHLY_AMOUNT_DISTRIBUTION,
+    "charge_reconciliation": runs_sql.CHARGE_RECONCILIATION,
+    "repeated_trip_impact": runs_sql.REPEATED_TRIP_IMPACT,
+    "hourly_demand_baseline": runs_sql.HOURLY_DEMAND_BASELINE,
+    "daily_peak_trips_in_progress": runs_sql.DAILY_PEAK_TRIPS_IN_PROGRESS,
 }
 # Runs whose output order is part of the result.
 ORDERED = {"monthly_report", "hourly_report", "trips_by_month", "amount_by_month", "passengers_by_hour",
