@@ -25,6 +25,19 @@ MAX_DISTANCE = 2
 HASH_SEED = 42
 #: Groups up to this size are compared pair by pair; in larger ones each member looks up its neighbours.
 _COMPARED_GROUP = 64
+#: Hashes whose bits are counted at once; each takes about 600 bytes meanwhile.
+_COUNTED_HASHES = 16_384
+
+
+def _set_bits(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """How many of each text's hashes have each of the 64 bits set; ``owner`` is the (ascending) text of each hash."""
+    counts = np.zeros((texts, 64), dtype=np.int64)
+    for at in range(0, len(hashes), _COUNTED_HASHES):
+        own = owner[at : at + _COUNTED_HASHES]
+        begins = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        bits = np.unpackbits(hashes[at : at + _COUNTED_HASHES].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        counts[own[begins]] += np.add.reduceat(bits, begins, axis=0, dtype=np.int64)
+    return counts
 
 
 def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -45,8 +58,7 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndar
         text, digest = joined.tobytes(), xxhash.xxh64_intdigest
         hashes = np.fromiter((digest(text[a:b], HASH_SEED) for a, b in zip(begin, end)), np.uint64, len(begin))
         if len(some):
-            bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            set_ = np.add.reduceat(bits, np.cumsum(shingles) - shingles, axis=0, dtype=np.int64)
+            set_ = _set_bits(hashes, np.repeat(np.arange(len(some)), shingles), len(some))
             out[row + some] = np.packbits(2 * set_ > shingles[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
     return out
 

@@ -6,10 +6,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from meterflow.llm.simhash import covering_masks, document_fingerprints, link_fingerprints, near_duplicate_groups
+from meterflow.llm.simhash import (
+    covering_masks, document_fingerprints, fingerprints, link_fingerprints, near_duplicate_groups,
+)
 
 
 def _plain_fingerprint(text: str | None) -> int:
@@ -67,3 +70,8 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = near_duplicate_groups(docs)
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in rows.collect()) == [(-1, -1), (-1, 2), (2, 2), (2, 2), (5, 5), (6, 5)]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_long_text_beside_short_ones_has_the_bits_of_all_its_shingles():
+    texts = ["one two three four", " ".join(f"w{k % 7919}" for k in range(40_000)), "", "last"]
+    assert fingerprints(pa.array(texts)).tolist() == [_plain_fingerprint(t) for t in texts]
