@@ -1,9 +1,10 @@
 """Text scores from a log-bilinear language model trained with noise-contrastive estimation.
 
-The model predicts the next token from the two before it. Its outputs are the most frequent words and
-one class for each pair of first bytes of all other words; a word's share of its class comes from
-its count. Words are counted over the whole training part of the corpus, which also gives each text
-a plain unigram score to compare with.
+The model predicts the next token from the two before it. It first chooses among the most frequent words
+and classes of all others, and then among the words of the class, each of which has an output of its own;
+only words too rare for the table that every task gets share one, by their counts. Tasks train on all
+training texts side by side, and their weights are averaged after each round. Words are counted over the
+same texts, which also gives each text a plain unigram score to compare with.
 """
 
 from __future__ import annotations
@@ -20,18 +21,22 @@ from meterflow.llm.folds import in_fold
 from meterflow.llm.rows import list_array, map_texts
 from meterflow.llm.word_arrays import NON_SPACE, column_slices, split_words, word_keys
 
-#: Words with an output of their own, and classes of all others.
+#: Words that are chosen without a class, and classes of all others.
 OWN_OUTPUTS = 512
 CLASSES = 128
-#: Words whose counts every task gets; the counts of all others are joined.
+#: Words whose counts and outputs every task gets; the counts of all others are joined.
 SHARED_COUNTS = 200_000
-#: Documents that the weights are trained on, about, at most; a hash of the id chooses them.
-MAX_TRAINED_DOCUMENTS = 3_000
 CONTEXT = 2
 DIMENSIONS = 24
 NOISE_SAMPLES = 64
-EPOCHS = 3
+#: Times that all texts are gone through with an averaging of the weights after each.
+ROUNDS = 2
+#: Texts with fewer tokens in all are gone through up to MAX_PASSES times in each round.
+FEW_TOKENS = 3_000_000
+MAX_PASSES = 4
 _BATCH = 1024
+#: Rows of weights that are averaged together.
+_AVERAGED_ROWS = 4096
 #: The token that ends every text, counted like a word.
 END_KEY = np.uint64(1)
 _OUTPUTS = 1 + OWN_OUTPUTS + CLASSES
@@ -59,63 +64,103 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class LogBilinear:
-    """Scores outputs by the product of their vector with a linear mix of the context's vectors."""
+    """Scores outputs by the product of their vector with a linear mix of the context's vectors.
 
-    context: np.ndarray
-    mix: np.ndarray
-    output: np.ndarray
-    bias: np.ndarray
+    The rows of ``weights`` are the outputs, with their bias last, then the context's vectors, then the mix;
+    ``squares`` has two sums of squared gradients a row: the mean over its vector, and its bias.
+    """
+
+    weights: np.ndarray
+    squares: np.ndarray
 
     @classmethod
-    def train(cls, before: np.ndarray, token: np.ndarray, share: np.ndarray) -> LogBilinear:
-        """Fit to tokens and what stood before them; noise is drawn by each output's ``share`` of the corpus."""
-        random = np.random.default_rng(11)
-        model = cls(*(0.1 * random.standard_normal(s).astype(np.float32) for s in ((_OUTPUTS + 1, DIMENSIONS), (CONTEXT, DIMENSIONS, DIMENSIONS), (_OUTPUTS, DIMENSIONS))),
-                    np.log(share).astype(np.float32))
-        weights = [model.context, model.mix, model.output, model.bias]
-        squares = [np.full_like(w, 1e-6) for w in weights]
-        expected = np.log(NOISE_SAMPLES * share).astype(np.float32)
-        for _ in range(EPOCHS):
+    def start(cls, share: np.ndarray) -> LogBilinear:
+        """An untrained model whose outputs have the given shares of the corpus."""
+        weights = 0.1 * np.random.default_rng(11).standard_normal((len(share) + _OUTPUTS + 1 + CONTEXT * DIMENSIONS, DIMENSIONS + 1))
+        weights[: len(share), -1] = np.log(share)
+        return cls(weights.astype(np.float32), np.full((len(weights), 2), 1e-8, dtype=np.float32))
+
+    def _parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Vectors and biases of the outputs, vectors of the context, and the mix."""
+        mix = len(self.weights) - CONTEXT * DIMENSIONS
+        outputs = mix - _OUTPUTS - 1
+        vectors = self.weights[:, :-1]
+        return vectors[:outputs], self.weights[:outputs, -1], vectors[outputs:mix], vectors[mix:].reshape(CONTEXT, DIMENSIONS, DIMENSIONS)
+
+    def fit(self, before: np.ndarray, token: np.ndarray, share: np.ndarray, passes: int) -> np.ndarray:
+        """Fit to tokens and what stood before them; noise is drawn by ``share``. Returns how often each row was used."""
+        random = np.random.default_rng(len(token))
+        limits, expected = np.cumsum(share), np.log(NOISE_SAMPLES * share).astype(np.float32)
+        used = np.zeros(len(self.weights))
+        for _ in range(passes):
             order = random.permutation(len(token))
             for at in range(0, len(order), _BATCH):
                 own = order[at : at + _BATCH]
-                noise = random.choice(_OUTPUTS, NOISE_SAMPLES, p=share)
-                for w, s, g in zip(weights, squares, model._gradients(before[own], token[own], noise, expected)):
-                    s += g * g
-                    w -= 0.1 * g / np.sqrt(s)
-        return model
+                noise = np.minimum(np.searchsorted(limits, random.random(NOISE_SAMPLES), side="right"), len(share) - 1)
+                row, gradient = self._gradients(before[own], token[own], noise, expected)
+                by_row = np.argsort(row)
+                row = row[by_row]
+                begins = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+                gradient, some = np.add.reduceat(gradient[by_row], begins, axis=0), row[begins]
+                squares = self.squares[some]
+                squares[:, 0] += np.einsum("ij,ij->i", gradient[:, :-1], gradient[:, :-1]) / DIMENSIONS
+                squares[:, 1] += gradient[:, -1] ** 2
+                self.squares[some] = squares
+                gradient[:, :-1] /= np.sqrt(squares[:, :1])
+                gradient[:, -1] /= np.sqrt(squares[:, 1])
+                self.weights[some] -= 0.1 * gradient
+                used[some] += np.diff(np.append(begins, len(row)))
+        return used
 
     def predict(self, before: np.ndarray) -> np.ndarray:
-        return sum(self.context[before[:, i]] @ self.mix[i] for i in range(CONTEXT))
-
-    def _gradients(self, before, token, noise, expected) -> list[np.ndarray]:
-        """Of the loss in telling tokens from noise: the model's unnormalised score stands for the log-probability."""
-        seen = self.predict(before)
-        real = (seen * self.output[token]).sum(axis=1) + self.bias[token] - expected[token]
-        fake = seen @ self.output[noise].T + self.bias[noise] - expected[noise]
+        _, _, context, mix = self._parts()
+        return sum(context[before[:, i]] @ mix[i] for i in range(CONTEXT))
+
+    def _gradients(self, before, token, noise, expected) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and gradients of the loss in telling tokens from noise: the unnormalised score stands for the log-probability."""
+        output, bias, context, mix = self._parts()
+        seen, own, other = self.predict(before), output[token], output[noise]
+        real = (seen * own).sum(axis=1) + bias[token] - expected[token]
+        fake = seen @ other.T + bias[noise] - expected[noise]
         d_real = -1 / (1 + np.exp(np.clip(real, -30, 30))) / len(token)
         d_fake = 1 / (1 + np.exp(-np.clip(fake, -30, 30))) / len(token)
-        d_output, d_bias, d_context = np.zeros_like(self.output), np.zeros_like(self.bias), np.zeros_like(self.context)
-        np.add.at(d_output, token, d_real[:, None] * seen)
-        np.add.at(d_output, noise, d_fake.T @ seen)
-        np.add.at(d_bias, token, d_real)
-        np.add.at(d_bias, noise, d_fake.sum(axis=0))
-        d_seen = d_real[:, None] * self.output[token] + d_fake @ self.output[noise]
-        for i in range(CONTEXT):
-            np.add.at(d_context, before[:, i], d_seen @ self.mix[i].T)
-        d_mix = np.stack([self.context[before[:, i]].T @ d_seen for i in range(CONTEXT)])
-        return [d_context, d_mix, d_output, d_bias]
+        d_seen = d_real[:, None] * own + d_fake @ other
+        vectors = np.concatenate([
+            d_real[:, None] * seen, d_fake.T @ seen, *(d_seen @ m.T for m in mix),
+            *(context[before[:, i]].T @ d_seen for i in range(CONTEXT))])
+        biases = np.zeros((len(vectors), 1), dtype=np.float32)
+        biases[: len(token) + len(noise), 0] = np.concatenate([d_real, d_fake.sum(axis=0)])
+        rows = [token, noise, len(output) + before.T.ravel(), np.arange(len(self.weights) - CONTEXT * DIMENSIONS, len(self.weights))]
+        return np.concatenate(rows), np.hstack([vectors, biases])
+
+    def _log_totals(self, seen: np.ndarray, begin: int, end: int) -> np.ndarray:
+        """Logs of the summed unnormalised probabilities of the outputs from ``begin`` to ``end``."""
+        output, bias, _, _ = self._parts()
+        total, step = np.empty(len(seen), dtype=np.float32), max(1, (1 << 21) // (end - begin))
+        for at in range(0, len(seen), step):
+            scores = seen[at : at + step] @ output[begin:end].T + bias[begin:end]
+            top = scores.max(axis=1)
+            total[at : at + step] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
+        return total
 
     def log_probabilities(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """Natural logs, normalised over all outputs; each distinct context is normalised once."""
+        """Natural logs for the first choice, normalised over all its outputs; each distinct context is normalised once."""
+        output, bias, _, _ = self._parts()
         pairs, which = np.unique(before[:, 0] * (_OUTPUTS + 1) + before[:, 1], return_inverse=True)
         seen = self.predict(np.stack(np.divmod(pairs, _OUTPUTS + 1), axis=1))
-        total = np.empty(len(pairs), dtype=np.float32)
-        for at in range(0, len(pairs), 4096):
-            scores = seen[at : at + 4096] @ self.output.T + self.bias
-            top = scores.max(axis=1)
-            total[at : at + 4096] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
-        return np.einsum("ij,ij->i", seen[which], self.output[token]) + self.bias[token] - total[which]
+        return np.einsum("ij,ij->i", seen[which], output[token]) + bias[token] - self._log_totals(seen, 0, _OUTPUTS)[which]
+
+    def log_shares(self, before: np.ndarray, member: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Natural logs for the choice within a class; the outputs of class c are ``begins[c]:begins[c + 1]``."""
+        output, bias, _, _ = self._parts()
+        seen = self.predict(before)
+        logs = np.einsum("ij,ij->i", seen, output[member]) + bias[member]
+        order = np.argsort(member)
+        bounds = np.searchsorted(member[order], begins)
+        for c in np.flatnonzero(np.diff(bounds)):
+            own = order[bounds[c] : bounds[c + 1]]
+            logs[own] -= self._log_totals(seen[own], begins[c], begins[c + 1])
+        return logs
 
 
 def _contexts(outputs: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -130,39 +175,44 @@ def _contexts(outputs: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 @dataclass
 class TextScorer:
-    """Word counts, the totals of each class, and the trained weights."""
+    """Word counts and outputs, and the trained weights.
+
+    The outputs of class c are ``begins[c]:begins[c + 1]``, the first of them for all words without one of their own,
+    whose summed counts ``class_totals`` has as logs.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     own_output: np.ndarray
+    begins: np.ndarray
     class_totals: np.ndarray
-    model: LogBilinear | None = None
+    model: LogBilinear
 
-    def outputs(self, keys: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The model's output for each token, and its count; -1 where only the joined table has it."""
+    def outputs(self, keys: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first choice for each token, the output of its word, and its count; -1 where only the joined table has it."""
         at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
         shared = self.words[at] == keys
-        output = np.where(shared & (self.own_output[at] >= 0), self.own_output[at], 1 + OWN_OUTPUTS + classes)
-        return output, np.where(shared, self.counts[at], -1)
+        own = np.where(shared, self.own_output[at], self.begins[classes])
+        return np.where(own < _OUTPUTS, own, 1 + OWN_OUTPUTS + classes), own, np.where(shared, self.counts[at], -1)
 
-    def token_outputs(self, texts: pa.Array) -> list[pa.Array]:
-        rows, outputs = [], []
-        for row, data, bounds in column_slices(texts):
-            keys, classes, first = _tokens(data, bounds)
-            outputs.append(self.outputs(keys, classes)[0])
-            rows.append(row + np.repeat(np.arange(len(first) - 1), np.diff(first)))
-        return [list_array(pa.array(np.concatenate(outputs), pa.int32()), np.concatenate(rows), len(texts))]
+    def examples(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What stood before each choice, and the output chosen; a word of a class takes two choices."""
+        keys, classes, first = _tokens(data, bounds)
+        choice, own, _ = self.outputs(keys, classes)
+        before, of_class = _contexts(choice, first), own >= _OUTPUTS
+        return np.concatenate([before, before[of_class]]), np.concatenate([choice, own[of_class]])
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         """Tokens, known ones, the sum of log10(count + 0.5), the model's part of the score, and words yet to be counted."""
         numbers, rows, missing = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for row, data, bounds in column_slices(texts):
             keys, classes, first = _tokens(data, bounds)
-            output, count = self.outputs(keys, classes)
-            of_class = output > OWN_OUTPUTS
+            choice, own, count = self.outputs(keys, classes)
             logs = np.where(count >= 0, np.log10(np.maximum(count, 0) + 0.5), 0)
-            score = self.model.log_probabilities(_contexts(output, first), output) / np.log(10)
-            score = score + np.where(of_class, logs - self.class_totals[np.maximum(output - 1 - OWN_OUTPUTS, 0)], 0)
+            before, of_class = _contexts(choice, first), np.flatnonzero(own >= _OUTPUTS)
+            score = self.model.log_probabilities(before, choice).astype(np.float64)
+            score[of_class] += self.model.log_shares(before[of_class], own[of_class], self.begins)
+            score = score / np.log(10) - np.where(count < 0, self.class_totals[classes], 0)
             numbers.append([np.add.reduceat(x, first[:-1]) for x in (np.ones(len(keys)), count > 0, logs, score)])
             unknown = np.flatnonzero(count < 0)
             rows.append(row + np.searchsorted(first, unknown, side="right") - 1)
@@ -190,34 +240,73 @@ def _most_frequent(counts: DataFrame) -> DataFrame:
     return counts.where(F.lit(False) if lowest is None else step >= lowest)
 
 
+def _train_round(training: DataFrame, scorer: TextScorer, share: np.ndarray, passes: int) -> LogBilinear:
+    """Train on all texts, every task from the same weights; a row's average counts each task as often as it used the row.
+
+    Tasks hand on how far they moved the weights, which is small enough for half precision.
+    """
+    model, schema = scorer.model, "at bigint, moved binary, squares binary, used binary"
+    names = ["at", "moved", "squares", "used"]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, used = LogBilinear(model.weights.copy(), model.squares.copy()), np.zeros(len(model.weights))
+        for batch in batches:
+            for _, data, bounds in column_slices(batch.column(0)):
+                used += own.fit(*scorer.examples(data, bounds), share, passes)
+        for at in range(0, len(used) if used.any() else 0, _AVERAGED_ROWS):
+            part = slice(at, at + _AVERAGED_ROWS)
+            parts = (own.weights[part] - model.weights[part]).astype(np.float16), own.squares[part], used[part].astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([at]), *(pa.array([p.tobytes()]) for p in parts)], names=names)
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for at, moved, squares, used in zip(*(c.to_pylist() for c in batch.columns)):
+                used = np.frombuffer(used, dtype=np.float32).astype(np.float64)[:, None]
+                parts = [np.frombuffer(moved, dtype=np.float16).reshape(len(used), -1) * used,
+                         np.frombuffer(squares, dtype=np.float32).reshape(len(used), -1) * used, used]
+                sums[at] = [a + b for a, b in zip(sums[at], parts)] if at in sums else parts
+        for at, (moved, squares, used) in sums.items():
+            parts = moved / np.maximum(used, 1), squares / np.maximum(used, 1), used
+            yield pa.RecordBatch.from_arrays([pa.array([at]), *(pa.array([p.astype(np.float32).tobytes()]) for p in parts)], names=names)
+
+    trained = LogBilinear(model.weights.copy(), model.squares.copy())
+    for r in training.select("text").mapInArrow(fit, schema).repartition("at").mapInArrow(average, schema).collect():
+        moved, squares, used = (np.frombuffer(r[n], dtype=np.float32) for n in names[1:])
+        own = np.flatnonzero(used)
+        trained.weights[r["at"] + own] += moved.reshape(len(used), -1)[own]
+        trained.squares[r["at"] + own] = squares.reshape(len(used), -1)[own]
+    return trained
+
+
 def train_scorer(training: DataFrame, counts: DataFrame) -> TextScorer:
-    """Train on ``training`` (doc_id, text), whose words ``counts`` has."""
+    """Train on ``training`` (text), whose words ``counts`` has."""
     top = _most_frequent(counts).toPandas().sort_values(["count", "word"], ascending=[False, True], ignore_index=True)
+    sums = np.zeros((2, CLASSES))
+    for r in counts.groupBy("class").agg(F.sum("count"), F.count("*")).collect():
+        sums[:, r[0]] = r[1], r[2]
+    np.subtract.at(sums[0], top["class"].to_numpy(dtype=np.int64), top["count"])
+    np.subtract.at(sums[1], top["class"].to_numpy(dtype=np.int64), 1)
     keys = top["word"].to_numpy(dtype=np.int64).view(np.uint64)
     # END_KEY has output 0 and is listed even if no text was counted.
     is_end = keys == END_KEY
     keys, count = np.append(keys[~is_end], END_KEY), np.append(top["count"][~is_end], top["count"][is_end].sum()).astype(np.int64)
-    own = np.where(np.arange(len(keys)) < OWN_OUTPUTS, np.arange(len(keys)) + 1, -1)
-    own[-1] = 0
-    sums = np.zeros((2, CLASSES))
-    for r in counts.groupBy("class").agg(F.sum("count"), F.count("*")).collect():
-        sums[:, r[0]] = r[1], r[2]
-    has_own = top[["class", "count"]][~is_end][:OWN_OUTPUTS]
-    np.subtract.at(sums[0], has_own["class"].to_numpy(dtype=np.int64), has_own["count"])
-    np.subtract.at(sums[1], has_own["class"].to_numpy(dtype=np.int64), 1)
-    sums[:, 0] -= count[-1], is_end.sum()
+    own = np.append(np.arange(1, len(keys)), 0)
+    members = np.flatnonzero(own > OWN_OUTPUTS)
+    classes = top["class"][~is_end].to_numpy(dtype=np.int64)[members]
+    members, classes = members[np.argsort(classes, kind="stable")], np.sort(classes)
+    begins = _OUTPUTS + np.arange(CLASSES + 1) + np.searchsorted(classes, np.arange(CLASSES + 1))
+    own[members] = _OUTPUTS + np.arange(len(members)) + classes + 1
+    frequency = np.full(begins[-1], 0.5)
+    frequency[own] += count
+    frequency[begins[:-1]] += sums[0]
+    frequency[1 + OWN_OUTPUTS : _OUTPUTS] = np.add.reduceat(frequency, begins[:-1])
+    share = frequency / frequency.sum()
     order = np.argsort(keys)
-    scorer = TextScorer(keys[order], count[order], own[order], np.log10(sums[0] + 0.5 * (sums[1] + 1)))
-    frequency = np.full(_OUTPUTS, 0.5)
-    frequency[own[own >= 0]] += count[own >= 0]
-    frequency[1 + OWN_OUTPUTS :] += sums[0]
-    slots = 1 << 20
-    share = min(1.0, MAX_TRAINED_DOCUMENTS / max(int(count[-1]), 1))
-    sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(slots)) < int(share * slots))
-    texts = [np.asarray(r) for r in map_texts(sample, scorer.token_outputs, "outputs array<int>", ["doc_id"]).select("outputs").toPandas()["outputs"]]
-    first = np.cumsum([0, *map(len, texts)])
-    outputs = np.concatenate([np.zeros(0, np.int64), *texts]).astype(np.int64)
-    scorer.model = LogBilinear.train(_contexts(outputs, first), outputs, frequency / frequency.sum())
+    scorer = TextScorer(keys[order], count[order], own[order], begins, np.log10(sums[0] + 0.5 * (sums[1] + 1)), LogBilinear.start(share))
+    tokens = int(count.sum() + sums[0].sum())
+    for _ in range(ROUNDS if tokens else 0):
+        scorer.model = _train_round(training, scorer, share, min(MAX_PASSES, 1 + FEW_TOKENS // tokens))
     return scorer
 
 

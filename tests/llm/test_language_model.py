@@ -41,7 +41,9 @@ def test_probabilities_add_up_to_one():
     outputs = language_model._OUTPUTS
     token = np.random.default_rng(1).integers(0, 9, 4000)
     before = language_model._contexts(token, np.array([0, 4000]))
-    model = LogBilinear.train(before, token, np.full(outputs, 1 / outputs))
+    share = np.full(outputs, 1 / outputs)
+    model = LogBilinear.start(share)
+    model.fit(before, token, share, 3)
     context = np.repeat([[outputs, 3]], outputs, axis=0)
     assert np.exp(model.log_probabilities(context, np.arange(outputs))).sum() == pytest.approx(1, abs=1e-3)
 
@@ -54,3 +56,19 @@ def test_odd_rows(spark):
         (0, "k", 1, 1), (1, "k", 4, 4), (1, "k", 4, 4), (3, "k", 1, 1), (4, "k", 9001, 1)]
     assert all(r.n_known == 0 and r.base_score == pytest.approx(0, abs=1e-6) for r in score_texts(docs, docs.limit(0), ["doc_id"]).collect())
     assert score_texts(docs.limit(0), docs, ["doc_id"]).count() == 0
+
+
+def test_rare_words_depend_on_their_context(spark):
+    """Two words of one class and count, each after a word of its own."""
+    common = " ".join(f"w{k}" for k in range(language_model.OWN_OUTPUTS))
+    training = spark.createDataFrame([(common,)] * 510 + [("red qa1",), ("blue qa2",)] * 500, "text string")
+    docs = spark.createDataFrame([("red qa1",), ("red qa2",), ("blue qa1",), ("blue qa2",)], "text string")
+    score = {r.document.text: r.score for r in score_texts(docs, training, ["text"]).collect()}
+    assert score["red qa1"] > score["red qa2"] + 0.1 and score["blue qa2"] > score["blue qa1"] + 0.1
+
+
+def test_every_text_is_trained_on(spark):
+    """Each of 5,000 texts has a word that no other has, and the outputs of all these words are trained."""
+    training = spark.range(5000).selectExpr("concat('word', id) AS text")
+    scorer = language_model.train_scorer(training, language_model.count_words(training))
+    assert (scorer.model.squares[scorer.own_output, 0] > np.float32(1e-8)).all()
