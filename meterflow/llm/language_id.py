@@ -26,8 +26,10 @@ MIN_DOCUMENT_SHARE = 0.04
 MAX_GRAMS = 20_000
 SLOT_BITS = 19
 UNDETERMINED = "und"
-#: A text whose best language has a smaller share of the hits is in no language that was learned.
-MIN_SHARE = 0.3
+#: A text is in no language that was learned if even the best one contains a smaller share of its n-grams.
+MIN_COVERED = 0.3
+#: Texts with fewer n-grams are too short to tell that.
+MIN_GRAMS = 40
 
 _SPACE = 0x20
 _LETTERS = np.full(256, _SPACE, dtype=np.uint32)
@@ -89,7 +91,8 @@ class LanguageFilter:
         return np.maximum(found - self.chance * np.diff(first)[:, None], 0) / (1 - self.chance)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        language, score = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+        language = np.full(len(texts), UNDETERMINED, dtype=object)
+        score, covered, size = np.zeros(len(texts)), np.zeros(len(texts)), np.zeros(len(texts), dtype=np.int64)
         for row, data, bounds in column_slices(texts):
             grams, first = letter_grams(data, bounds)
             found = self.hits(grams, first) if self.languages else np.zeros((len(bounds) - 1, 1))
@@ -100,7 +103,9 @@ class LanguageFilter:
             some = some[[not u or any(map(str.isalpha, texts[row + i].as_py())) for i, u in zip(some.tolist(), unclear)]]
             language[row + some] = np.array(self.languages, dtype=object)[best[some]]
             score[row + some] = found[some, best[some]] / np.maximum(total[some], 1e-9)
-        return [pa.array(language, pa.string()), pa.array(np.minimum(score, 1.0))]
+            size[row + some] = np.diff(first)[some]
+            covered[row + some] = found[some, best[some]] / size[row + some]
+        return [pa.array(language, pa.string()), pa.array(np.minimum(score, 1.0)), pa.array(covered), pa.array(size)]
 
 
 def _distinct_grams(texts: pa.Array) -> list[pa.Array]:
@@ -142,13 +147,14 @@ def learn_languages(labelled: DataFrame) -> LanguageFilter:
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter, keep: list[str]) -> DataFrame:
-    """Per row of ``docs`` (text): the ``keep`` columns in ``document``, ``lang_pred`` and ``score``.
+    """Per row of ``docs`` (text): the ``keep`` columns in ``document``, ``lang_pred``, ``score``, ``covered`` and ``n_grams``.
 
-    The score is the best language's share of the corrected hits of all languages. A text that is
+    The score is the best language's share of the corrected hits of all languages; ``covered`` is the share of
+    the text's own n-grams that this language contains, however many others were learned. A text that is
     null or has no letter is ``und`` with score 0, as is every text when no language was learned. A
     text whose letters no language knows gets the alphabetically first language with score 0.
     """
-    return map_texts(docs, model, "lang_pred string, score double", keep)
+    return map_texts(docs, model, "lang_pred string, score double, covered double, n_grams bigint", keep)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,9 +169,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in a language learned from the labelled ones; a null ``lang`` is filled in.
 
-    Rows whose text is null, has no letter or fits no language go. If no row is labelled, all go.
+    Rows whose text is null, has no letter or fits no language go; texts too short to tell stay, and keep a null
+    ``lang`` if no language has any of their n-grams. If no row is labelled, all go.
     """
     found = identify_languages(docs, learn_languages(docs), docs.columns)
-    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_SHARE))
-    lang = F.coalesce("document.lang", "lang_pred")
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("covered") >= MIN_COVERED) | (F.col("n_grams") < MIN_GRAMS)))
+    lang = F.coalesce("document.lang", F.when(F.col("covered") > 0, F.col("lang_pred")))
     return known.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from meterflow.llm.folds import in_fold
-from meterflow.llm.language_id import document_languages, identify_languages, learn_languages
+from meterflow.llm.language_id import document_languages, identify_languages, keep_known_languages, learn_languages
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -38,3 +38,13 @@ def test_empty_tables(spark):
     assert {r.lang_pred for r in identify_languages(docs, nothing_learned, ["doc_id"]).collect()} == {"und"}
     assert identify_languages(docs.limit(0), learn_languages(docs), ["doc_id"]).count() == 0
     assert docs.where(in_fold("doc_id", 5, 0) | ~in_fold("doc_id", 5, 0)).count() == len(DOCS)
+
+
+def test_languages_with_many_labels_are_kept(spark):
+    """Four labels for one language, a short text of unknown words, and a long one in no language; all made up."""
+    text = "the cat and the dog and the bird and the fish are in the house"
+    rows = [(k, text, label) for k, label in enumerate(["en", "en-US", "eng", "English"] * 5)]
+    rows += [(20, "Zyx.", None), (21, "qwrtz plkjh " * 20, None), (22, text, None), (23, "12!", None)]
+    kept = {r.doc_id: r.lang for r in keep_known_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()}
+    assert sorted(kept) == [*range(21), 22]
+    assert kept[20] is None and kept[22] is not None
