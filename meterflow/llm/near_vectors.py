@@ -35,10 +35,11 @@ def _projections(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bucket_keys(units: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """A 64-bit bucket key for each unit vector and table; equal only for equal labels and steps."""
+    """A 64-bit bucket key for each unit vector and table; equal only for equal labels, lengths and steps."""
     directions, shifts = _projections(units.shape[1])
     steps = np.floor((units @ directions.T + shifts) / STEP_WIDTH).astype(np.int64).view(np.uint64)
     steps = steps.reshape(len(units), TABLES, PROJECTIONS)
+    labels = mixed(labels + np.uint64(units.shape[1]))
     keys = mixed(labels[:, None] + np.arange(1, TABLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     for k in range(PROJECTIONS):
         keys = mixed(keys * np.uint64(31) + steps[:, :, k])
@@ -80,21 +81,20 @@ def _local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _linked_pairs(units: list[bytes], group: np.ndarray, block: np.ndarray, mixed_cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a group that reach MIN_COSINE; in a cell of two blocks, only those with one vector of each."""
+    """Pairs of a group with vectors of one length that reach MIN_COSINE; in a cell of two blocks, only those with one vector of each."""
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     begins = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     for begin, end in zip(begins, np.append(begins[1:], len(group))):
-        own = units[begin:end]
-        matrix = np.frombuffer(b"".join(own), dtype=np.float64) if len({len(u) for u in own}) == 1 else None
-        if matrix is None:
-            continue
-        matrix = matrix.reshape(len(own), -1)
-        near = np.triu(matrix @ matrix.T >= MIN_COSINE, 1)
-        if mixed_cell[begin]:
-            near &= block[begin:end, None] != block[None, begin:end]
-        a, b = np.nonzero(near)
-        left.append(a + begin)
-        right.append(b + begin)
+        sizes = np.fromiter(map(len, units[begin:end]), np.int64, end - begin)
+        for size in np.unique(sizes):
+            own = begin + np.flatnonzero(sizes == size)
+            matrix = np.frombuffer(b"".join([units[i] for i in own]), dtype=np.float64).reshape(len(own), -1)
+            near = np.triu(matrix @ matrix.T >= MIN_COSINE, 1)
+            if mixed_cell[begin]:
+                near &= block[own, None] != block[None, own]
+            a, b = np.nonzero(near)
+            left.append(own[a])
+            right.append(own[b])
     return np.concatenate(left), np.concatenate(right)
 
 

@@ -55,3 +55,16 @@ def test_copies_across_blocks(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id) for r in link_near_vectors(vectors).collect()}
     assert got == {i: ((39, 0) if i < 40 else (0, i)) for i, *_ in rows}
     assert link_near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_vectors_of_two_lengths_in_one_cell():
+    hashed = [np.array(v, dtype=float) / np.linalg.norm(v) for v in ([1, 2, 3], [1, 2], [1, 2, 3.01], [1, 2.01])]
+    group, cell = np.zeros(4, dtype=np.int64), np.zeros(4, dtype=bool)
+    a, b = near_vectors._linked_pairs([v.tobytes() for v in hashed], group, group, cell)
+    assert sorted(zip(a.tolist(), b.tolist())) == [(0, 2), (1, 3)]
+
+
+def test_length_is_part_of_the_bucket(monkeypatch):
+    monkeypatch.setattr(near_vectors, "_projections", lambda n: (np.zeros((near_vectors.TABLES * near_vectors.PROJECTIONS, n)), 0.0))
+    label = np.zeros(1, dtype=np.uint64)
+    assert (near_vectors.bucket_keys(np.ones((1, 2)), label) != near_vectors.bucket_keys(np.ones((1, 3)), label)).all()
