@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -24,22 +25,30 @@ from meterflow.llm.word_arrays import column_slices
 from meterflow.plans.workspace import new_run_dir
 from meterflow.sources.tables import materialize
 
-#: Units of text whose tokens a Python worker remembers from one text, and one task, to the next.
+#: Units of text whose alignment a Python worker remembers from one text, and one task, to the next.
 _REMEMBERED_UNITS = 150_000
+#: Units that are encoded in one string; longer strings take longer a unit.
+_ENCODED_UNITS = 200
+#: Tokens that are compared one by one before whole probes are.
+_SINGLE_STEPS = 4
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in two ascending arrays that hold equal values; both must end with the same one."""
-    left, right = a.tolist(), b.tolist()
+    # Two different values at the end stop every run there.
+    left, right = [*a.tolist(), -1], [*b.tolist(), -2]
     i = j = 0
     runs = []
-    while i < len(left) and j < len(right):
+    while i < len(a):
         while left[i] != right[j]:
             if left[i] < right[j]:
                 i += 1
             else:
                 j += 1
-        length, probe = 1, 1
+        length = 1
+        while length < _SINGLE_STEPS and left[i + length] == right[j + length]:
+            length += 1
+        probe = length if length == _SINGLE_STEPS else 0
         while probe:
             x = left[i + length : i + length + probe]
             if x and x == right[j + length : j + length + probe]:
@@ -108,10 +117,11 @@ class Aligner:
         """For each text: numbers of A ids, B ids and groups, the groups' digest, and links ``a * b_size + b``."""
         joined, start, end, text_of = self._splitter.units(texts)
         units = [joined[s:e] for s, e in zip(start.tolist(), end.tolist())]
+        counts = Counter(units)
         if len(self._known) > _REMEMBERED_UNITS:
             self._known.clear()
         known = self._known
-        new = [u for u in dict.fromkeys(units) if u not in known]
+        new = [u for u in counts if u not in known]
         # White space at the end of a unit would join that of the next one, so such units go alone.
         for part in [[u for u in new if not u[-1].isspace()], *[[u] for u in new if u[-1].isspace()]]:
             known.update(zip(part, self._align(part)))
@@ -124,16 +134,21 @@ class Aligner:
             links = b"".join([u.links for u in aligned])
             digest = hashlib.sha256(b"".join([u.groups for u in aligned])[:-1]).hexdigest()
             yield sum([u.n_a for u in aligned]), sum([u.n_b for u in aligned]), len(links) // 4, digest, links
+        # Most units are rare words that hardly come again.
+        for unit in new:
+            if counts[unit] == 1:
+                del known[unit]
 
     def _align(self, units: list[str]) -> list[AlignedUnit | None]:
         """None for a unit whose bytes one of the tokenizers doesn't spell."""
         if not units:
             return []
-        text = "".join(units)
-        a = self._a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        texts = ["".join(units[k : k + _ENCODED_UNITS]) for k in range(0, len(units), _ENCODED_UNITS)]
+        a = [i for encoded in self._a.encode_batch_fast(texts, add_special_tokens=False) for i in encoded.ids]
         # No piece of B reaches from a letter into a space, so a letter in front leaves the units' own pieces as they are.
-        b = self._b.encode("x" + text)[self._lead :]
-        if not b"".join([self._a_bytes[i] for i in a]) == text.encode() == b"".join([self._b_bytes[i] for i in b]):
+        b = [i for ids in self._b.encode(["x" + text for text in texts], num_threads=1) for i in ids[self._lead :]]
+        spelled = [b"".join([side[i] for i in ids]) for side, ids in ((self._a_bytes, a), (self._b_bytes, b))]
+        if not spelled[0] == "".join(texts).encode() == spelled[1]:
             half = len(units) // 2
             return [*self._align(units[:half]), *self._align(units[half:])] if half else [None]
         ids = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
