@@ -1,18 +1,19 @@
 """Phrases that occur together more often than their parts would, mined with an FM-index a shard.
 
-Two scans first count the hashes of words and of word pairs. They leave out what can't belong to a frequent phrase:
-a hash's count is never below that of any phrase with it. A third scan indexes what is left of each shard in both
-reading directions. Extending intervals of the two indexes to the right and to the left in turn lists every phrase
+Scans for one, two and three words first count phrases by their hashes. Each leaves out what can't be part of a frequent
+phrase: a hash's count is never below that of any phrase with it. A last scan indexes what is left of each shard in
+both reading directions. Extending intervals of the two indexes to the right and to the left in turn lists every phrase
 with its count in the shard, and the counts are added up over all shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from meterflow.llm.components import cut_lineage
@@ -24,6 +25,10 @@ MAX_WORDS = 5
 BEST_PHRASES = 2000
 #: The language of documents without one.
 NO_LANGUAGE = "und"
+#: Phrases up to this length are first counted by their hashes.
+_HASHED_WORDS = 3
+#: Bits of a hash; they are most of what the first scans shuffle.
+_HASH_BITS = 40
 #: Flags that tell which hashes are frequent, as a power of two. With more frequent hashes than flags less is left out.
 _FLAG_BITS = 26
 
@@ -51,9 +56,17 @@ class Shard:
         followed[:-1] = (text[1:] == text[:-1]) & (breaks[words.start[1:]] == breaks[words.end[:-1]])
         return cls(words, mixed(word_keys(words) + language[text]), followed)
 
-    def pair_keys(self) -> np.ndarray:
-        """A key of each word and the next one; it means something only where a word is followed."""
-        return mixed(self.keys * np.uint64(3) + np.roll(self.keys, -1))
+    def hashed(self, frequent: Sequence[Flags]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Where phrases of one, two, ... words begin that ``frequent`` flags, and the hashes of those one word longer.
+
+        ``frequent`` has the flags of each length from one word on.
+        """
+        begins, possible, key = [], np.ones(len(self.keys), dtype=bool), self.keys
+        for length, flags in enumerate(frequent, 1):
+            begins.append(possible & flags(key))
+            possible = begins[-1] & np.roll(begins[-1], -1) & self.followed
+            key = mixed(key * np.uint64(3) + np.roll(self.keys, -length))
+        return begins, key[possible] & np.uint64((1 << _HASH_BITS) - 1)
 
 
 @dataclass(frozen=True)
@@ -74,12 +87,12 @@ def _shards(batch: pa.RecordBatch) -> Iterator[tuple[int, Shard]]:
         yield row, Shard.of(data, bounds, language[row : row + len(bounds) - 1])
 
 
-def _frequent(rows: DataFrame, keys: Callable[[Shard], np.ndarray], min_count: int) -> Flags:
-    """Flags of the keys that occur at least ``min_count`` times; at most 2 ** _FLAG_BITS bits reach the driver."""
+def _frequent(rows: DataFrame, shorter: list[Broadcast], min_count: int) -> Flags:
+    """Flags of the phrases one word longer than ``shorter`` has flags for; at most 2 ** _FLAG_BITS bits reach the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, shard in _shards(batch):
-                key, n = np.unique(keys(shard), return_counts=True)
+                key, n = np.unique(shard.hashed([f.value for f in shorter])[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n, pa.int32())], names=["key", "n"])
 
     frequent = rows.mapInArrow(count, "key bigint, n int").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
@@ -118,31 +131,41 @@ class TwoWayIndex:
         own = self._smaller[symbol] + self._trees[side].rank(symbol, low[side][phrase])
         return ((own, other) if side == 0 else (other, own)), count
 
-    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length: the length, where each phrase first stands in the order of suffixes, and its count."""
+    def phrases(self, longest: int, wanted: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length: the length, where each phrase stands in one place, and its count.
+
+        Only phrases that are ``wanted``, by length and place, are given out and extended.
+        """
         begins, size = self._smaller[1:-1], np.diff(self._smaller)[1:]
         low = begins, begins
         for length in range(1, longest + 1):
-            yield length, self._order[low[0]], size
+            at = self._order[low[0]]
+            keep = wanted(length, at)
+            low, size = (low[0][keep], low[1][keep]), size[keep]
+            yield length, at[keep], size
             low, size = self.extend(low, size, length % 2)
 
 
-def _shard_phrases(shard: Shard, words: Flags, pairs: Flags, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, length and count of every phrase of a shard whose words and word pairs may all be frequent."""
-    kept = words(shard.keys)
-    followed = shard.followed & kept & np.roll(kept, -1) & pairs(shard.pair_keys())
-    kept = np.flatnonzero(kept)
+def _shard_phrases(shard: Shard, frequent: list[Flags], longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, length and count of every phrase of a shard whose parts may all be frequent."""
+    begins, _ = shard.hashed(frequent)
+    kept = np.flatnonzero(begins[0])
     if not len(kept):
         return (np.zeros(0, dtype=np.int64),) * 3
     vocabulary, symbol = np.unique(shard.keys[kept], return_inverse=True)
-    ends = ~followed[kept]
+    ends = ~begins[1][kept]
     place = np.arange(len(kept)) + np.cumsum(ends) - ends
     symbols = np.full(place[-1] + 2, END, dtype=np.int64)
     symbols[place] = symbol + 1
     word_at = np.zeros(len(symbols), dtype=np.int64)
     word_at[place] = kept
+
+    def wanted(length: int, at: np.ndarray) -> np.ndarray:
+        part = min(length, len(begins))
+        return np.all([begins[part - 1][word_at[at] + i] for i in range(length - part + 1)], axis=0)
+
     found = [(word_at[at], np.full(len(at), length), count)
-             for length, at, count in TwoWayIndex(symbols, len(vocabulary) + 1).phrases(longest)]
+             for length, at, count in TwoWayIndex(symbols, len(vocabulary) + 1).phrases(longest, wanted)]
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
@@ -153,19 +176,14 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MA
     """
     rows = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").select(
         "lang", F.xxhash64("lang").alias("key"), "text")
-    context = docs.sparkSession.sparkContext
-    words = context.broadcast(_frequent(rows, lambda shard: shard.keys, min_count))
-
-    def frequent_pairs(shard: Shard) -> np.ndarray:
-        kept = words.value(shard.keys)
-        return shard.pair_keys()[shard.followed & kept & np.roll(kept, -1)]
-
-    pairs = context.broadcast(_frequent(rows, frequent_pairs, min_count))
+    frequent: list[Broadcast] = []
+    for _ in range(_HASHED_WORDS):
+        frequent.append(docs.sparkSession.sparkContext.broadcast(_frequent(rows, frequent, min_count)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, shard in _shards(batch):
-                first, length, n = _shard_phrases(shard, words.value, pairs.value, longest)
+                first, length, n = _shard_phrases(shard, [f.value for f in frequent], longest)
                 own = shard.words
                 joined, _ = own.joined(np.ones(len(own), dtype=bool))
                 stop = np.cumsum(own.end - own.start + 1)

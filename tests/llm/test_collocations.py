@@ -73,7 +73,7 @@ def test_two_way_index_lists_every_phrase():
     made = np.random.default_rng(2)
     symbols = np.append(made.integers(0, 4, 500), 0)
     index = TwoWayIndex(symbols, 4)
-    for length, at, count in index.phrases(6):
+    for length, at, count in index.phrases(6, lambda length, at: at >= 0):
         found = {tuple(symbols[i : i + length].tolist()): n for i, n in zip(at.tolist(), count.tolist())}
         all_ = Counter(tuple(symbols[i : i + length].tolist()) for i in range(len(symbols) - length + 1))
         assert len(found) == len(at) and found == {p: n for p, n in all_.items() if 0 not in p}
