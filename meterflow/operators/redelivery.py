@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.contract import require_columns
-from meterflow.operators.validation import load_time_literal, validated_columns
+from meterflow.operators.validation import batch_month_literal, load_time_literal, validated_columns
 from meterflow.schema import (
     DROPOFF,
     KEYED_SILVER_SCHEMA,
@@ -52,13 +52,19 @@ def first_load(trips: DataFrame, source_file: str, ingested_at: datetime) -> Dat
     return _silver_rows(states.withColumns(lineage))
 
 
-def merged_trips(silver: DataFrame, trips: DataFrame, source_file: str, ingested_at: datetime) -> DataFrame:
-    """Silver after the complete re-delivery ``trips``; merging it again changes nothing.
+def merged_trips(silver: DataFrame, trips: DataFrame, expected_month: date, source_file: str, ingested_at: datetime) -> DataFrame:
+    """Silver after ``trips``, the complete re-delivery of a month; merging it again changes nothing.
 
-    Trips that were not delivered again are removed. A conflicting trip stays
-    as Silver has it, present or absent. New and changed trips get the new
-    lineage, all others keep theirs.
+    The month's trips that were not delivered again are removed. A conflicting
+    trip stays as Silver has it, present or absent. New and changed trips get the
+    new lineage, all others keep theirs. Trips of other months are only copied.
     """
+    in_month = F.col("pickup_month") == batch_month_literal(expected_month)
+    return _merged_month(silver.where(in_month), trips, source_file, ingested_at).unionByName(
+        silver.where(~in_month).select(*KEYED_SILVER_SCHEMA.names))
+
+
+def _merged_month(silver: DataFrame, trips: DataFrame, source_file: str, ingested_at: datetime) -> DataFrame:
     held = silver.select(
         "trip_id", F.struct(*TRIP_VALUE_COLUMNS).alias("held"), F.struct("source_file", "ingested_at").alias("lineage")
     )

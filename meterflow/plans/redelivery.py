@@ -26,7 +26,7 @@ def merge_redelivery(
     source_file: str,
     ingested_at: datetime,
 ) -> None:
-    """Write Silver as corrected by a complete re-delivery to ``merged``, and its conflicting rows beside it.
+    """Write Silver as corrected by a month's complete re-delivery to ``merged``, and its conflicting rows beside it.
 
     ``silver`` is only read and stays valid until its readers move on to
     ``merged``, so a stop at any point loses no trip; a rerun replaces what a
@@ -37,7 +37,7 @@ def merge_redelivery(
     trips = keyed_trips(delivery, expected_month)
     current = read_table(spark, silver, KEYED_SILVER_SCHEMA)
     overwrite(conflicting_rows(trips, source_file, ingested_at), quarantine_table)
-    overwrite(merged_trips(current, trips, source_file, ingested_at), merged)
+    overwrite(merged_trips(current, trips, expected_month, source_file, ingested_at), merged)
 
 
 def recover_late_trips(

@@ -67,6 +67,12 @@ def read_table(spark: SparkSession, table: TableLocation, schema: StructType | N
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def append(df: DataFrame, table: TableLocation) -> None:
+    """Add the rows of ``df`` to the table, which is created if absent."""
+    writer = df.write.format(table.format).mode("append")
+    writer.saveAsTable(table.name) if table.name else writer.save(table.path)
+
+
 def _writer(df: DataFrame, table: TableLocation):
     writer = df.write.format(table.format).mode("overwrite")
     if table.format == "delta":
@@ -106,12 +112,14 @@ def _partition_folder(column: str, value: str) -> str:
 
 
 def replace_partition(df: DataFrame, table: TableLocation, partition: Mapping[str, str]) -> None:
-    """Overwrite the one partition with these column values; all others stay as they are.
+    """Overwrite the partition with these column values; all others stay as they are.
 
-    ``partition`` gives every partition column's value as text, and all rows
-    of ``df`` must belong there. A ``df`` without rows empties the partition.
+    ``partition`` gives the values of all partition columns, or of the first
+    ones, as text, and all rows of ``df`` must belong there. A ``df`` without
+    rows empties the partition.
     """
-    if tuple(partition) != tuple(table.partition_by) or not partition:
+    inner = table.partition_by[len(partition):]
+    if (*partition, *inner) != tuple(table.partition_by) or not partition:
         raise ValueError(f"{table.label} is not partitioned by {', '.join(partition) or 'any column'}")
     spark = df.sparkSession
     if table.format == "delta":
@@ -120,7 +128,7 @@ def replace_partition(df: DataFrame, table: TableLocation, partition: Mapping[st
         writer = writer.option("replaceWhere", " AND ".join(f"{c} = '{v}'" for c, v in quoted.items()))
         writer.saveAsTable(table.name) if table.name else writer.save(table.path)
     elif table.name:
-        spec = ", ".join(f"{column} = {{{column}}}" for column in partition)
+        spec = ", ".join([*(f"{column} = {{{column}}}" for column in partition), *inner])
         stored = [c for c in spark.table(table.name).columns if c not in partition]
         spark.sql(
             f"INSERT OVERWRITE TABLE {table.name} PARTITION ({spec}) SELECT * FROM {{rows}}",
@@ -129,7 +137,8 @@ def replace_partition(df: DataFrame, table: TableLocation, partition: Mapping[st
         )
     else:
         folders = [_partition_folder(column, value) for column, value in partition.items()]
-        df.drop(*partition).write.format(table.format).mode("overwrite").save("/".join([table.path, *folders]))
+        part = TableLocation(path="/".join([table.path, *folders]), partition_by=inner, format=table.format)
+        overwrite(df.drop(*partition), part)
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -55,6 +55,16 @@ def test_merge_keeps_conflicts_removes_gone_trips_and_can_be_repeated(spark, scr
         merge(spark, silver, merged, quarantine, again.drop("trip_id"))
 
 
+def test_merging_april_leaves_march_as_it_was(spark, scratch):
+    silver, merged = (silver_path_table(f"{scratch}/{name}") for name in ("silver", "merged"))
+    march = [(t[0], *t[1:4], *(at.replace(month=3) for at in t[4:])) for t in (trip(1, 4.0), trip(20, 5.0), trip(21, None))]
+    loads = [first_load(keyed_trips(spark.createDataFrame(rows, KEYED), month), name, FIRST)
+             for rows, month, name in ((march, date(2023, 3, 1), "march"), (SENT, APRIL, "first"))]
+    overwrite(loads[0].union(loads[1]), silver)
+    got = merge(spark, silver, merged, TableLocation(path=f"{scratch}/conflicts"), spark.createDataFrame([trip(2, 6.0, None)], KEYED))
+    assert got == [(1, "4.0", "march"), (2, "6.0", "first"), (20, "5.0", "march")]
+
+
 def test_change_log_names_each_change_and_mirrors_when_swapped(spark):
     first, second = (keyed_trips(spark.createDataFrame(rows, KEYED), APRIL) for rows in (SENT, SENT_AGAIN))
     log = {r.trip_id: r for r in change_log(first, second).collect()}
