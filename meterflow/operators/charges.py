@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators.validation import validated_columns
+from meterflow.schema import DROPOFF, PICKUP
 
 # Shares of the trips, in thousandths, at which the distribution states an amount.
 _SHARES = {"p25": 250, "median": 500, "p75": 750, "p99": 990, "p999": 999}
@@ -71,11 +72,15 @@ def charge_reconciliation(charged: DataFrame) -> DataFrame:
 def counted_copies(df: DataFrame, expected_month: date) -> DataFrame:
     """Each different row of one landing batch that Silver keeps: month, amount and number of copies.
 
-    Rows are copies only if all columns the file stores are equal.
+    Rows are copies only if all columns the file stores are equal. They are
+    told apart by 128 bits of hashes, so that no whole row is shuffled.
     """
-    whole = df.withColumn("stored", F.struct(*[df[c] for c in df.columns]))
-    kept = validated_columns(whole, expected_month=expected_month, columns=("total_amount", "stored"))
-    return kept.groupBy("pickup_month", "total_amount", "stored").agg(F.count(F.lit(1)).alias("copies")).drop("stored")
+    stored = [df[c] for c in df.columns]
+    # Hashes pass over NULLs, so they also take in which columns are NULL.
+    nulls = F.concat(*[c.isNull().cast("int").cast("string") for c in stored])
+    hashed = df.withColumns({"low": F.xxhash64(nulls, *stored), "high": F.xxhash64(*stored, nulls)})
+    kept = validated_columns(hashed, expected_month=expected_month, columns=("total_amount", "low", "high"))
+    return kept.groupBy("pickup_month", "total_amount", "low", "high").agg(F.count(F.lit(1)).alias("copies")).drop("low", "high")
 
 
 def repeated_trip_impact(counted: DataFrame) -> DataFrame:
@@ -86,3 +91,42 @@ def repeated_trip_impact(counted: DataFrame) -> DataFrame:
         (F.sum(F.col("total_amount") * F.col("copies")) / F.sum("copies")).alias("average_total_amount"),
         (F.sum("total_amount") / F.count(F.lit(1))).alias("average_without_copies"),
     )
+
+
+# A trip is charged implausibly if it costs more than so many times the usual amount of its route.
+IMPLAUSIBLE_TIMES = 10
+_ROUTE = ("pickup_zone", "dropoff_zone")
+
+
+def routed_trips(df: DataFrame, expected_month: date) -> DataFrame:
+    """Rows of one landing batch that Silver keeps, with pickup and dropoff zone."""
+    kept = validated_columns(
+        df, expected_month=expected_month,
+        columns=("VendorID", PICKUP, DROPOFF, "PULocationID", "DOLocationID", "total_amount"))
+    return kept.withColumnsRenamed({"PULocationID": "pickup_zone", "DOLocationID": "dropoff_zone"})
+
+
+def usual_amounts(trips: DataFrame) -> DataFrame:
+    """Per route with a usual amount above 0: the smallest amount that at least half of its trips don't exceed.
+
+    Amounts are counted first, so a busy route costs its different amounts, not its trips.
+    """
+    counted = trips.groupBy(*_ROUTE, "total_amount").agg(F.count(F.lit(1)).alias("n"))
+    route = Window.partitionBy(*_ROUTE)
+    up_to = route.orderBy("total_amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumns({"reached": F.sum("n").over(up_to), "trips": F.sum("n").over(route)})
+    middle = F.min(F.when(F.col("reached") * 2 >= F.col("trips"), F.col("total_amount")))
+    return ranked.groupBy(*_ROUTE).agg(middle.alias("usual_amount")).where("usual_amount > 0")
+
+
+def implausible_amounts(trips: DataFrame, usual: DataFrame) -> DataFrame:
+    """Trips charged more than IMPLAUSIBLE_TIMES the ``usual`` amount of their route, and what each adds to its month's mean.
+
+    ``usual`` should be stored, so that Spark knows its size: one row a route,
+    which it sends to all tasks if that is small enough.
+    """
+    months = trips.groupBy("pickup_month").agg(F.count(F.lit(1)).alias("trips"))
+    found = trips.join(usual, list(_ROUTE)).where(F.col("total_amount") > IMPLAUSIBLE_TIMES * F.col("usual_amount"))
+    effect = (F.col("total_amount") - F.col("usual_amount")) / F.col("trips")
+    return found.join(months, "pickup_month").select(
+        "pickup_month", "VendorID", PICKUP, DROPOFF, *_ROUTE, "total_amount", "usual_amount", effect.alias("average_effect"))

@@ -121,3 +121,44 @@ def change_log(first: DataFrame, second: DataFrame) -> DataFrame:
         "trip_id", "change",
         *[side[column].alias(f"{label}_{name}") for name, column in _LOGGED.items() for label, side in sides.items()],
     )
+
+
+def changes_without_ids(first: DataFrame, second: DataFrame) -> DataFrame:
+    """What the complete re-delivery ``second`` changes in a month whose trips have no id.
+
+    A trip is a distinct combination of the five values. Trips of both
+    deliveries are unchanged. Of the rest, two trips that agree in two of
+    pickup, dropoff and amount are partners. A pair of trips with no other
+    partners is one changed trip; all others were removed or added.
+
+    Partners are never listed. Trips are grouped by each two values they may
+    agree in, and a trip has one partner only if the least and the greatest
+    trip of the other delivery in all its groups are the same.
+    """
+    values = F.struct(*TRIP_VALUE_COLUMNS)
+    sides = first.select(*TRIP_VALUE_COLUMNS, F.lit(True).alias("is_old")).union(
+        second.select(*TRIP_VALUE_COLUMNS, F.lit(False).alias("is_old")))
+    single = sides.groupBy(*TRIP_VALUE_COLUMNS).agg(F.min("is_old").alias("is_old"), F.max("is_old").alias("any_old"))
+    rest = single.where("is_old = any_old").select("is_old", values.alias("trip"))
+    agreeing = (PICKUP, DROPOFF, "total_amount")
+    keys = [F.struct(*[F.when(F.lit(c != left_out), F.col(f"trip.{c}")).alias(c) for c in agreeing]) for left_out in agreeing]
+    keyed = rest.select("is_old", "trip", F.explode(F.array(*keys)).alias("key"))
+    ends = [end(F.when(F.col("is_old") == old, F.col("trip"))).alias(f"{name}_{side}")
+            for old, side in ((True, "old"), (False, "new")) for name, end in (("least", F.min), ("greatest", F.max))]
+    others = keyed.join(keyed.groupBy("key").agg(*ends), "key")
+    partners = others.groupBy("is_old", "trip").agg(
+        F.min(F.when(F.col("is_old"), F.col("least_new")).otherwise(F.col("least_old"))).alias("least"),
+        F.max(F.when(F.col("is_old"), F.col("greatest_new")).otherwise(F.col("greatest_old"))).alias("greatest"))
+    only = F.when(F.col("least") == F.col("greatest"), F.col("least"))
+    # Both trips of a pair give it the same name; a trip without an only partner has a name of its own.
+    old = F.when(F.col("is_old"), F.col("trip")).otherwise(only)
+    new = F.when(~F.col("is_old"), F.col("trip")).otherwise(only)
+    pairs = partners.select("is_old", "trip", old.alias("old"), new.alias("new"))
+    met = pairs.groupBy("old", "new").agg(F.count(F.lit(1)).alias("sides"), F.min("is_old").alias("is_old"))
+    changed = F.col("sides") == 2
+    log = met.select(
+        F.when(changed, "changed").when(F.col("is_old"), "removed").otherwise("added").alias("change"),
+        F.when(changed | F.col("is_old"), F.col("old")).alias("old"),
+        F.when(changed | ~F.col("is_old"), F.col("new")).alias("new"))
+    return log.select("change", *[
+        F.col(f"{side}.{column}").alias(f"{side}_{name}") for name, column in _LOGGED.items() for side in ("old", "new")])

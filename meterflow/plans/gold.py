@@ -7,11 +7,13 @@ hourly table reads only the report month's partition of Silver.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators.aggregates import hourly_average_passengers, monthly_average_amount
+from meterflow.operators.aggregates import filter_report_month, hourly_average_passengers, monthly_average_amount
+from meterflow.operators.validation import load_time_literal
+from meterflow.plans.changes import close_changes, open_changes
 from meterflow.plans.silver import read_silver
 from meterflow.schema import (
     HOURLY_GOLD_SCHEMA,
@@ -20,7 +22,8 @@ from meterflow.schema import (
     MONTHLY_GOLD_TABLE,
     REPORT_MONTH,
 )
-from meterflow.sources.tables import TableLocation, overwrite, read_table
+from meterflow.sources.landing import utc_now
+from meterflow.sources.tables import TableLocation, overwrite, read_table, replace_partition
 
 
 def monthly_gold_named(table_format: str = "parquet") -> TableLocation:
@@ -53,3 +56,29 @@ def gold_refresh(
     overwrite(monthly_average_amount(rows), monthly, namespace_root)
     overwrite(hourly_average_passengers(rows, report_month), hourly, namespace_root)
     return read_monthly_gold(spark, monthly)
+
+
+def dated_gold_table(path: str, table_format: str = "parquet") -> TableLocation:
+    """Monthly Gold with the time when each month was last computed; every month is a partition."""
+    return TableLocation(path=path, partition_by=("pickup_month",), format=table_format)
+
+
+def refresh_changed_months(
+    spark: SparkSession, silver: TableLocation, monthly: TableLocation, changes: TableLocation,
+    refreshed_at: datetime | None = None,
+) -> list[date]:
+    """Bring monthly Gold up to date with the Silver months noted as changed, and return these months.
+
+    Only their partitions of Silver are read and only their rows of Gold replaced; a month that has no trips left
+    loses its row. A rerun after a stop repeats what isn't noted as done. Without changes nothing is written.
+    """
+    pending = open_changes(spark, changes)
+    months = sorted({month for _, month in pending})
+    rows = read_silver(spark, silver)
+    computed = load_time_literal(refreshed_at or utc_now())
+    for month in months:
+        renewed = monthly_average_amount(filter_report_month(rows, month)).withColumn("refreshed_at", computed)
+        replace_partition(renewed, monthly, {"pickup_month": month.isoformat()})
+    if pending:
+        close_changes(spark, changes, pending)
+    return months

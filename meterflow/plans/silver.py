@@ -9,13 +9,15 @@ write starts.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.functions import month_bounds
 from meterflow.operators.combine import union_batches
 from meterflow.operators.quality import quarantine, rejection_counts
 from meterflow.operators.validation import classified_batch, silver_batch
+from meterflow.plans.changes import note_changes
 from meterflow.plans.workspace import temporary_run_dir
 from meterflow.schema import SILVER_PARTITION_COLUMNS, SILVER_SCHEMA, SILVER_TABLE
 from meterflow.sources.landing import LandingArea, monthly_ingest, utc_now
@@ -107,3 +109,18 @@ def reload_landing_file(
     )
     with temporary_run_dir(spark, "staging") as staging_dir:
         replace_partition(materialize(batch, staging_dir), silver, silver_partition(landing, file_name))
+
+
+def replace_silver_month(
+    spark: SparkSession, silver: TableLocation, batch: DataFrame, month: date, changes: TableLocation
+) -> None:
+    """Replace all Silver rows of a month, whichever file they came from, and note the change.
+
+    ``batch`` is validated into a staging folder first. The change is noted
+    before the month is touched, so a rerun after a stop completes both.
+    """
+    first_day = month_bounds(month)[0].date()
+    with temporary_run_dir(spark, "staging") as staging_dir:
+        staged = materialize(batch, staging_dir)
+        note_changes(spark, changes, [first_day])
+        replace_partition(staged, silver, {SILVER_PARTITION_COLUMNS[0]: first_day.isoformat()})

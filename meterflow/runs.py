@@ -15,6 +15,7 @@ none is given.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +23,33 @@ from pyspark.sql import functions as F
 
 from meterflow import operators as ops
 from meterflow.plans.gold import gold_refresh as run_gold_refresh
-from meterflow.plans.gold import hourly_gold_named, monthly_gold_named
+from meterflow.plans.changes import note_changes
+from meterflow.plans.gold import dated_gold_table, hourly_gold_named, monthly_gold_named, refresh_changed_months
 from meterflow.plans.pipeline import full_refresh as run_full_refresh
 from meterflow.plans.pipeline import landing_setup_check as run_landing_setup_check
 from meterflow.plans.silver import (
     classified_load,
     read_silver,
     reload_landing_file,
+    replace_silver_month,
     silver_named_table,
     silver_path_table,
 )
 from meterflow.plans.silver import silver_refresh as run_silver_refresh
 from meterflow.plans.silver import silver_rejection_counts as run_rejection_counts
 from meterflow.plans.workspace import new_run_dir
-from meterflow.operators import charges, demand, redelivery
+from meterflow.operators import charges, demand, forecast, redelivery, summaries, zones
+from meterflow.operators.keys import KEY_SCHEMA, smallest_keys
 from meterflow.operators.manifest import landing_month_claims as month_claims
 from meterflow.operators.validation import stored_month_prefilter
 from meterflow.plans.redelivery import merge_redelivery, recover_late_trips
 from meterflow.schema import (
+    DATED_GOLD_SCHEMA,
     HOURLY_GOLD_TABLE,
     KEYED_SILVER_SCHEMA,
     MONTHLY_GOLD_TABLE,
     QUARANTINE_SCHEMA,
+    REPORT_MONTH,
     SILVER_SCHEMA,
     TRIP_VALUE_COLUMNS,
 )
@@ -51,8 +57,9 @@ from meterflow.sources.landing import LandingArea, months_between
 from meterflow.sources.landing import monthly_ingest as run_monthly_ingest
 from meterflow.sources.landing import parquet_scan as scan
 from meterflow.sources.listing import read_listing
-from meterflow.sources.tables import TableLocation, overwrite, read_table
-from meterflow.streaming import start_silver_stream
+from meterflow.sources.tables import TableLocation, materialize, overwrite, read_table
+from meterflow.sources.values import values_frame
+from meterflow.streaming import demand_table, start_silver_stream, start_zone_demand_stream, zone_demand
 
 # Load times of the reproducible runs.
 LOAD_TIME = datetime(2023, 6, 1, 12, 0, 0, tzinfo=timezone.utc)
@@ -145,6 +152,16 @@ def overwrite_table(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_silver(spark, silver)
 
 
+def overwrite_path(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Silver written twice over a path that held the January file as landed, read back."""
+    silver = silver_path_table(new_run_dir(spark, "overwrite") + "/silver")
+    overwrite(parquet_scan(spark, landing_dir), TableLocation(path=silver.path))
+    rows = _silver_rows(spark, landing_dir)
+    overwrite(rows, silver)
+    overwrite(rows, silver)
+    return read_silver(spark, silver)
+
+
 def silver_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver filled by the arrival stream from all files landed so far, read back."""
     run = new_run_dir(spark, "stream")
@@ -480,6 +497,42 @@ def late_trip_recovery(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_table(spark, recovered, SILVER_SCHEMA)
 
 
+def redelivery_changes_without_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What April's second delivery changes, as far as it can be told without trip ids."""
+    return redelivery.changes_without_ids(
+        *(_keyed_trips(spark, landing_dir, name) for name in (FIRST_DELIVERY, SECOND_DELIVERY)))
+
+
+def gold_incremental_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly Gold brought up to date after April's second delivery replaced its first one in Silver."""
+    run = new_run_dir(spark, "gold-update")
+    silver, gold = silver_path_table(f"{run}/silver"), dated_gold_table(f"{run}/gold")
+    changes = TableLocation(path=f"{run}/changes")
+    landing = _landing(landing_dir)
+
+    def april(name: str, load_time: datetime) -> DataFrame:
+        return ops.silver_batch(landing.read(spark, name), expected_month=RELOAD_MONTH, source_file=name, ingested_at=load_time)
+
+    others = replace(landing, months=tuple(m for m in landing.months if m != RELOAD_MONTH))
+    note_changes(spark, changes, landing.months)
+    overwrite(ops.union_batches([run_monthly_ingest(spark, others, LOAD_TIME), april(FIRST_DELIVERY, LOAD_TIME)]), silver)
+    refresh_changed_months(spark, silver, gold, changes, LOAD_TIME)
+    replace_silver_month(spark, silver, april(SECOND_DELIVERY, RELOAD_TIME), RELOAD_MONTH, changes)
+    refresh_changed_months(spark, silver, gold, changes, RELOAD_TIME)
+    return read_table(spark, gold, DATED_GOLD_SCHEMA)
+
+
+def zone_demand_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Hourly trips per pickup zone, on time and late, counted by the arrival stream from all files landed so far."""
+    run = new_run_dir(spark, "zone-demand")
+    counts = demand_table(f"{run}/counts")
+    start_zone_demand_stream(
+        spark, LandingArea(landing_dir, ALL_DELIVERED_MONTHS), counts, demand_table(f"{run}/late"), f"{run}/checkpoint",
+        first=FIRST_DAY, last=LAST_DAY,
+    ).awaitTermination()
+    return zone_demand(spark, counts)
+
+
 # Checks of amounts and volume
 
 
@@ -512,3 +565,49 @@ def hourly_demand_baseline(spark: SparkSession, landing_dir: str) -> DataFrame:
 def daily_peak_trips_in_progress(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each day's largest number of trips under way at once, and when it was reached."""
     return demand.daily_peak_trips_in_progress(_silver_rows(spark, landing_dir), FIRST_DAY, LAST_DAY)
+
+
+def _routed_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
+    landing = _landing(landing_dir)
+    return _per_file(spark, landing, lambda name, df: charges.routed_trips(df, landing.month_of(name)))
+
+
+def implausible_amounts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trips charged far more than usual for their route, and what each adds to the monthly average."""
+    trips = _routed_trips(spark, landing_dir)
+    return charges.implausible_amounts(trips, materialize(charges.usual_amounts(trips), new_run_dir(spark, "usual")))
+
+
+def period_amount_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What trips cost in the 7 and 28 days up to each day, from stored daily summaries."""
+    stored = TableLocation(path=new_run_dir(spark, "summaries"), partition_by=("pickup_month",))
+    overwrite(summaries.daily_amount_summaries(_silver_rows(spark, landing_dir)), stored)
+    return summaries.period_amount_quantiles(
+        read_table(spark, stored, summaries.SUMMARY_SCHEMA), FIRST_DAY, LAST_DAY, day_counts=(7, 28))
+
+
+def zone_flow_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Where cars gather in the long run if they follow each month's trips."""
+    return zones.zone_flow_ranking(_routed_trips(spark, landing_dir))
+
+
+def zone_volume_shifts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The days from which a pickup zone's daily trips run at a new level."""
+    return zones.zone_volume_shifts(_routed_trips(spark, landing_dir), FIRST_DAY, LAST_DAY)
+
+
+def zone_demand_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """May's hourly trips per pickup zone as forecast from the months before, stored with a table of the errors."""
+    run = new_run_dir(spark, "forecast")
+    hourly = materialize(forecast.hourly_zone_trips(_routed_trips(spark, landing_dir), FIRST_DAY), f"{run}/hourly")
+    stored = materialize(forecast.zone_demand_forecast(hourly, FIRST_DAY, REPORT_MONTH), f"{run}/forecast")
+    overwrite(forecast.forecast_error(stored), TableLocation(path=f"{run}/errors"))
+    return stored.drop("plain_count")
+
+
+def trip_key_discovery(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The smallest sets of columns that tell all trips of each file apart."""
+    landing = _landing(landing_dir)
+    found = landing.read_all(spark, lambda name, df: smallest_keys(df))
+    rows = [(name, ", ".join(sorted(key)), len(key)) for name, keys in found.items() for key in keys]
+    return values_frame(spark, rows, KEY_SCHEMA)

@@ -416,3 +416,64 @@ REDELIVERY_CHANGES = f"""{_DELIVERIES},
     FROM first_sent o FULL JOIN single n ON o.trip_id = n.trip_id
     FULL JOIN conflicts c ON c.trip_id = o.trip_id
     WHERE c.trip_id IS NOT NULL OR o.trip_id IS NULL OR n.trip_id IS NULL OR NOT ({_SAME_TRIP})"""
+
+
+# The rows of each file that Silver keeps, with both zones.
+_ROUTED_TRIPS = "WITH converted AS (" + "\n    UNION ALL".join(
+    _converted(m, m in _INSTANT_FILES, ", PULocationID AS pickup_zone, DOLocationID AS dropoff_zone") for m in _MONTHS
+) + f"""), routed AS (
+        SELECT *, expected_month AS pickup_month FROM converted
+        WHERE {_RULES['in_month']} AND {_RULES['in_order']} AND {_RULES['has_values']})"""
+
+IMPLAUSIBLE_AMOUNTS = f"""{_ROUTED_TRIPS},
+    usual AS (SELECT pickup_zone, dropoff_zone, quantile_disc(total_amount, 0.5) AS usual_amount FROM routed GROUP BY 1, 2),
+    months AS (SELECT pickup_month, count(*) AS trips FROM routed GROUP BY 1)
+    SELECT pickup_month, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, pickup_zone, dropoff_zone, total_amount,
+           usual_amount, (total_amount - usual_amount) / trips AS average_effect
+    FROM routed JOIN usual USING (pickup_zone, dropoff_zone) JOIN months USING (pickup_month)
+    WHERE usual_amount > 0 AND total_amount > 10 * usual_amount"""
+
+_RESENT_APRIL = """SELECT CAST(VendorID AS BIGINT) AS VendorID, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
+               DATE '2023-04-01' AS expected_month FROM resent_trips_2023_04"""
+
+GOLD_AFTER_APRIL_UPDATE = f"""{_ROUTED_TRIPS},
+    silver AS (
+        SELECT pickup_month, total_amount FROM routed WHERE pickup_month <> DATE '2023-04-01'
+        UNION ALL SELECT expected_month, total_amount FROM ({_RESENT_APRIL})
+        WHERE {_RULES['in_month']} AND {_RULES['in_order']} AND {_RULES['has_values']})
+    SELECT pickup_month, avg(total_amount) AS average_total_amount, CAST(count(*) AS BIGINT) AS trip_count,
+           CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS negative_amount_count,
+           CASE WHEN pickup_month = DATE '2023-04-01' THEN {_RELOAD_TIME} ELSE {_LOAD_TIME} END AS refreshed_at
+    FROM silver GROUP BY 1"""
+
+_ZONED_FILES = "\n    UNION ALL".join(
+    _converted(m, m in _INSTANT_FILES, ", PULocationID AS pickup_zone") for m in (*_MONTHS, 6))
+
+ZONE_DEMAND = f"""WITH converted AS ({_ZONED_FILES}),
+    arrived AS (
+        SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, pickup_zone,
+               CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS own_month, expected_month
+        FROM converted WHERE {_RULES['in_order']} AND {_RULES['has_values']}
+          AND tpep_pickup_datetime >= TIMESTAMP '2023-01-01' AND tpep_pickup_datetime < TIMESTAMP '2023-06-01')
+    SELECT hour_start, pickup_zone, CAST(count(*) FILTER (WHERE own_month = expected_month) AS BIGINT) AS trip_count,
+           CAST(count(*) FILTER (WHERE own_month < expected_month) AS BIGINT) AS late_count
+    FROM arrived WHERE own_month <= expected_month GROUP BY 1, 2"""
+
+# Every pair of remaining trips that agree in two values is listed here.
+CHANGES_WITHOUT_IDS = f"""WITH sent AS (SELECT {_TRIP_VALUES} FROM ({_keyed_rows('keyed_trips_2023_04')})),
+    again AS (SELECT {_TRIP_VALUES} FROM ({_keyed_rows('resent_trips_2023_04')})),
+    gone AS (SELECT *, row_number() OVER () AS id FROM (SELECT * FROM sent EXCEPT SELECT * FROM again)),
+    come AS (SELECT *, row_number() OVER () AS id FROM (SELECT * FROM again EXCEPT SELECT * FROM sent)),
+    partners AS (
+        SELECT o.id AS old_id, n.id AS new_id, count(*) OVER (PARTITION BY o.id) AS of_old, count(*) OVER (PARTITION BY n.id) AS of_new
+        FROM gone o JOIN come n
+          ON CAST(o.tpep_pickup_datetime = n.tpep_pickup_datetime AS INT) + CAST(o.tpep_dropoff_datetime = n.tpep_dropoff_datetime AS INT)
+             + CAST(o.total_amount = n.total_amount AS INT) >= 2),
+    pairs AS (SELECT old_id, new_id FROM partners WHERE of_old = 1 AND of_new = 1)
+    SELECT CASE WHEN n.id IS NULL THEN 'removed' WHEN o.id IS NULL THEN 'added' ELSE 'changed' END AS change,
+           o.VendorID AS old_vendor_id, n.VendorID AS new_vendor_id,
+           o.passenger_count AS old_passenger_count, n.passenger_count AS new_passenger_count,
+           o.total_amount AS old_total_amount, n.total_amount AS new_total_amount,
+           o.tpep_pickup_datetime AS old_pickup, n.tpep_pickup_datetime AS new_pickup,
+           o.tpep_dropoff_datetime AS old_dropoff, n.tpep_dropoff_datetime AS new_dropoff
+    FROM gone o LEFT JOIN pairs p ON o.id = p.old_id FULL JOIN come n ON n.id = p.new_id"""

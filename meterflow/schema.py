@@ -64,6 +64,9 @@ MONTHLY_GOLD_SCHEMA = T.StructType(
     ]
 )
 
+# Monthly Gold that is updated month by month.
+DATED_GOLD_SCHEMA = T.StructType([*MONTHLY_GOLD_SCHEMA.fields, T.StructField("refreshed_at", T.TimestampType())])
+
 HOURLY_GOLD_SCHEMA = T.StructType(
     [
         T.StructField("pickup_hour", T.IntegerType()),
@@ -86,6 +89,17 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+# Hourly trips per pickup zone, kept apart by the landing file they came in.
+ZONE_DEMAND_SCHEMA = T.StructType(
+    [
+        T.StructField("hour_start", T.TimestampNTZType()),
+        T.StructField("pickup_zone", T.IntegerType()),
+        T.StructField("trip_count", T.LongType()),
+        T.StructField("late_count", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+    ]
+)
+
 # Named tables of the layered catalog.
 LAYER_NAMESPACES = ("landing", "silver", "gold")
 SILVER_TABLE = "silver.yellow_trips"

@@ -20,6 +20,7 @@ the same checkpoint resumes from the first batch that was not committed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,23 +64,29 @@ def arrival_stream(
     return reader.load(landing.base).select("path")
 
 
+def touched_landing(landing: LandingArea, arrived: DataFrame) -> LandingArea:
+    """The expected datasets that a batch of arrived files belongs to.
+
+    The new files are mapped to their dataset names in Spark; only the
+    distinct expected names (at most one per dataset) reach the driver.
+    """
+    expected = set(landing.file_names())
+    names = arrived.select(dataset_of(F.col("path"), landing.base).alias("name")).where(F.col("name").isin(*expected))
+    return replace(landing, months=tuple(sorted(landing.month_of(row.name) for row in names.distinct().collect())))
+
+
 def ingest_arrivals(
     spark: SparkSession, landing: LandingArea, silver: TableLocation, arrived: DataFrame
 ) -> list[str]:
     """Validate and publish the expected datasets touched by one batch of arrived files.
 
-    The new files are mapped to their dataset names in Spark; only the
-    distinct expected names (at most one per dataset) reach the driver. All
-    datasets are checked before the first partition is overwritten.
+    All datasets are checked before the first partition is overwritten.
     """
-    expected = set(landing.file_names())
-    names = arrived.select(dataset_of(F.col("path"), landing.base).alias("name")).where(F.col("name").isin(*expected))
-    touched = sorted(row.name for row in names.distinct().collect())
-    if not touched:
+    touched = touched_landing(landing, arrived)
+    if not touched.months:
         return []
     batch_time = utc_now()
-    touched_area = replace(landing, months=tuple(landing.month_of(name) for name in touched))
-    batches = touched_area.read_all(
+    batches = touched.read_all(
         spark,
         lambda name, df: silver_batch(
             df, expected_month=landing.month_of(name), source_file=name, ingested_at=batch_time
@@ -87,7 +94,7 @@ def ingest_arrivals(
     )
     for name, batch in batches.items():
         replace_partition(batch, silver, silver_partition(landing, name))
-    return touched
+    return touched.file_names()
 
 
 def start_silver_stream(
@@ -110,9 +117,25 @@ def start_silver_stream(
     (the files are mapped to dataset names in Spark; only those names reach the driver).
     """
     silver = silver_path_table(silver_path, table_format)
+    return start_arrivals(
+        spark, landing, checkpoint, lambda arrived: ingest_arrivals(arrived.sparkSession, landing, silver, arrived),
+        available_now=available_now, processing_time=processing_time, max_files_per_trigger=max_files_per_trigger,
+    )
+
 
+def start_arrivals(
+    spark: SparkSession,
+    landing: LandingArea,
+    checkpoint: str,
+    handle: Callable[[DataFrame], object],
+    *,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Call ``handle`` with every batch of arrived files; after a stop, the last batch may come again."""
     def each_batch(arrived: DataFrame, batch_id: int) -> None:
-        ingest_arrivals(arrived.sparkSession, landing, silver, arrived)
+        handle(arrived)
 
     writer = (
         arrival_stream(spark, landing, max_files_per_trigger)

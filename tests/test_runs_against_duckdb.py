@@ -73,6 +73,11 @@ CASES = {
     "repeated_trip_impact": runs_sql.REPEATED_TRIP_IMPACT,
     "hourly_demand_baseline": runs_sql.HOURLY_DEMAND_BASELINE,
     "daily_peak_trips_in_progress": runs_sql.DAILY_PEAK_TRIPS_IN_PROGRESS,
+    "overwrite_path": runs_sql.SILVER_ROWS,
+    "gold_incremental_refresh": runs_sql.GOLD_AFTER_APRIL_UPDATE,
+    "zone_demand_stream": runs_sql.ZONE_DEMAND,
+    "redelivery_changes_without_ids": runs_sql.CHANGES_WITHOUT_IDS,
+    "implausible_amounts": runs_sql.IMPLAUSIBLE_AMOUNTS,
 }
 # Runs whose output order is part of the result.
 ORDERED = {"monthly_report", "hourly_report", "trips_by_month", "amount_by_month", "passengers_by_hour",
