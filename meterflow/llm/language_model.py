@@ -2,7 +2,8 @@
 
 The model predicts the next token from the two before it. It first chooses among the most frequent words
 and classes of all others, and then among the words of the class, each of which has an output of its own;
-only words too rare for the table that every task gets share one, by their counts. Tasks train on all
+only words too rare for the table that every task gets share one, by their counts. Hashes deal words to classes
+of about equal size, so no choice is among many. As context, a rarer word stands for its first letters. Tasks train on all
 training texts side by side, and their weights are averaged after each round. Words are counted over the
 same texts, which also gives each text a plain unigram score to compare with.
 """
@@ -22,43 +23,47 @@ from meterflow.llm.rows import list_array, map_texts
 from meterflow.llm.word_arrays import NON_SPACE, column_slices, split_words, word_keys
 
 #: Words that are chosen without a class, and classes of all others.
-OWN_OUTPUTS = 512
-CLASSES = 128
+OWN_OUTPUTS = 256
+CLASSES = 768
+#: Kinds of first letters that stand for the other words as context.
+BEGINNINGS = 128
 #: Words whose counts and outputs every task gets; the counts of all others are joined.
 SHARED_COUNTS = 200_000
 CONTEXT = 2
-DIMENSIONS = 24
+DIMENSIONS = 16
 NOISE_SAMPLES = 64
-#: Times that all texts are gone through with an averaging of the weights after each.
-ROUNDS = 2
-#: Texts with fewer tokens in all are gone through up to MAX_PASSES times in each round.
-FEW_TOKENS = 3_000_000
-MAX_PASSES = 4
+#: Times that all texts are gone through, with an averaging of the weights after each.
+ROUNDS = 1
 _BATCH = 1024
 #: Rows of weights that are averaged together.
 _AVERAGED_ROWS = 4096
 #: The token that ends every text, counted like a word.
 END_KEY = np.uint64(1)
 _OUTPUTS = 1 + OWN_OUTPUTS + CLASSES
+#: Kinds of context: the first outputs, beginnings, and the place before a text.
+_CONTEXTS = 1 + OWN_OUTPUTS + BEGINNINGS + 1
 
 
 def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys and classes of all tokens, each text closed by END_KEY, and the bounds of the texts."""
+    """Keys and beginnings of all tokens, each text closed by END_KEY, and the bounds of the texts."""
     words = split_words(data, bounds, NON_SPACE, lower=True)
     second = words.data[np.minimum(words.start + 1, words.end - 1)].astype(np.int64)
-    classes = (words.data[words.start].astype(np.int64) * 257 + second) * 40_503 % 65_521 % CLASSES
+    beginnings = (words.data[words.start].astype(np.int64) * 257 + second) * 40_503 % 65_521 % BEGINNINGS
     ends = words.first[1:]
     first = words.first + np.arange(len(words.first))
-    return np.insert(word_keys(words), ends, END_KEY), np.insert(classes, ends, 0), first
+    return np.insert(word_keys(words), ends, END_KEY), np.insert(beginnings, ends, 0), first
+
+
+def _classes(keys: np.ndarray) -> np.ndarray:
+    return (keys % np.uint64(CLASSES)).astype(np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = [_tokens(data, bounds) for _, data, bounds in column_slices(batch.column(0))]
         if parts:
-            keys, at, count = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_counts=True)
-            classes = np.concatenate([p[1] for p in parts])[at]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(classes, pa.int32()), pa.array(count)],
+            keys, count = np.unique(np.concatenate([p[0] for p in parts]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(_classes(keys), pa.int32()), pa.array(count)],
                                              names=["word", "class", "count"])
 
 
@@ -76,62 +81,75 @@ class LogBilinear:
     @classmethod
     def start(cls, share: np.ndarray) -> LogBilinear:
         """An untrained model whose outputs have the given shares of the corpus."""
-        weights = 0.1 * np.random.default_rng(11).standard_normal((len(share) + _OUTPUTS + 1 + CONTEXT * DIMENSIONS, DIMENSIONS + 1))
+        weights = 0.1 * np.random.default_rng(11).standard_normal((len(share) + _CONTEXTS + CONTEXT * DIMENSIONS, DIMENSIONS + 1))
         weights[: len(share), -1] = np.log(share)
         return cls(weights.astype(np.float32), np.full((len(weights), 2), 1e-8, dtype=np.float32))
 
     def _parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Vectors and biases of the outputs, vectors of the context, and the mix."""
         mix = len(self.weights) - CONTEXT * DIMENSIONS
-        outputs = mix - _OUTPUTS - 1
+        outputs = mix - _CONTEXTS
         vectors = self.weights[:, :-1]
         return vectors[:outputs], self.weights[:outputs, -1], vectors[outputs:mix], vectors[mix:].reshape(CONTEXT, DIMENSIONS, DIMENSIONS)
 
-    def fit(self, before: np.ndarray, token: np.ndarray, share: np.ndarray, passes: int) -> np.ndarray:
-        """Fit to tokens and what stood before them; noise is drawn by ``share``. Returns how often each row was used."""
+    def fit(self, before: np.ndarray, token: np.ndarray, member: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """Fit to tokens and what stood before them; noise is drawn by ``share``. Returns how often each row was used.
+
+        ``member`` is the second choice, within a class, or -1 where the first one is a word.
+        """
         random = np.random.default_rng(len(token))
         limits, expected = np.cumsum(share), np.log(NOISE_SAMPLES * share).astype(np.float32)
         used = np.zeros(len(self.weights))
-        for _ in range(passes):
-            order = random.permutation(len(token))
-            for at in range(0, len(order), _BATCH):
-                own = order[at : at + _BATCH]
-                noise = np.minimum(np.searchsorted(limits, random.random(NOISE_SAMPLES), side="right"), len(share) - 1)
-                row, gradient = self._gradients(before[own], token[own], noise, expected)
-                by_row = np.argsort(row)
-                row = row[by_row]
-                begins = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-                gradient, some = np.add.reduceat(gradient[by_row], begins, axis=0), row[begins]
-                squares = self.squares[some]
-                squares[:, 0] += np.einsum("ij,ij->i", gradient[:, :-1], gradient[:, :-1]) / DIMENSIONS
-                squares[:, 1] += gradient[:, -1] ** 2
-                self.squares[some] = squares
-                gradient[:, :-1] /= np.sqrt(squares[:, :1])
-                gradient[:, -1] /= np.sqrt(squares[:, 1])
-                self.weights[some] -= 0.1 * gradient
-                used[some] += np.diff(np.append(begins, len(row)))
+        order = random.permutation(len(token))
+        for at in range(0, len(order), _BATCH):
+            own = order[at : at + _BATCH]
+            noise = np.minimum(np.searchsorted(limits, random.random(NOISE_SAMPLES), side="right"), len(share) - 1)
+            row, gradient = self._gradients(before[own], token[own], member[own], noise, expected)
+            by_row = np.argsort(row)
+            row = row[by_row]
+            begins = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+            gradient, some = np.add.reduceat(gradient[by_row], begins, axis=0), row[begins]
+            squares = self.squares[some]
+            squares[:, 0] += np.einsum("ij,ij->i", gradient[:, :-1], gradient[:, :-1]) / DIMENSIONS
+            squares[:, 1] += gradient[:, -1] ** 2
+            self.squares[some] = squares
+            gradient[:, :-1] /= np.sqrt(squares[:, :1])
+            gradient[:, -1] /= np.sqrt(squares[:, 1])
+            self.weights[some] -= 0.1 * gradient
+            used[some] += np.diff(np.append(begins, len(row)))
         return used
 
     def predict(self, before: np.ndarray) -> np.ndarray:
         _, _, context, mix = self._parts()
         return sum(context[before[:, i]] @ mix[i] for i in range(CONTEXT))
 
-    def _gradients(self, before, token, noise, expected) -> tuple[np.ndarray, np.ndarray]:
+    def _gradients(self, before, token, member, noise, expected) -> tuple[np.ndarray, np.ndarray]:
         """Rows and gradients of the loss in telling tokens from noise: the unnormalised score stands for the log-probability."""
         output, bias, context, mix = self._parts()
-        seen, own, other = self.predict(before), output[token], output[noise]
-        real = (seen * own).sum(axis=1) + bias[token] - expected[token]
-        fake = seen @ other.T + bias[noise] - expected[noise]
-        d_real = -1 / (1 + np.exp(np.clip(real, -30, 30))) / len(token)
-        d_fake = 1 / (1 + np.exp(-np.clip(fake, -30, 30))) / len(token)
-        d_seen = d_real[:, None] * own + d_fake @ other
-        vectors = np.concatenate([
-            d_real[:, None] * seen, d_fake.T @ seen, *(d_seen @ m.T for m in mix),
-            *(context[before[:, i]].T @ d_seen for i in range(CONTEXT))])
-        biases = np.zeros((len(vectors), 1), dtype=np.float32)
-        biases[: len(token) + len(noise), 0] = np.concatenate([d_real, d_fake.sum(axis=0)])
-        rows = [token, noise, len(output) + before.T.ravel(), np.arange(len(self.weights) - CONTEXT * DIMENSIONS, len(self.weights))]
-        return np.concatenate(rows), np.hstack([vectors, biases])
+        count, twice = len(token), np.flatnonzero(member >= 0)
+        chosen, place = np.concatenate([token, member[twice]]), np.concatenate([np.arange(count), twice])
+        seen, own, other = self.predict(before), output[chosen], output[noise]
+        seen_by = seen[place]
+        real = np.einsum("ij,ij->i", seen_by, own) + bias[chosen] - expected[chosen]
+        fake = seen @ other.T + (bias[noise] - expected[noise])
+        d_real = -1 / (1 + np.exp(np.clip(real, -15, 15))) / count
+        # Both choices of a token see the same noise.
+        choices = ((1 + (member >= 0)) / count).astype(np.float32)
+        d_fake = choices[:, None] / (1 + np.exp(-np.clip(fake, -15, 15)))
+        pull = d_real[:, None] * own
+        d_seen = d_fake @ other + pull[:count]
+        d_seen[twice] += pull[count:]
+        rows = [chosen, noise, len(output) + before.T.ravel(), np.arange(len(self.weights) - CONTEXT * DIMENSIONS, len(self.weights))]
+        sizes = np.cumsum([len(r) for r in rows])
+        gradient = np.zeros((sizes[-1], DIMENSIONS + 1), dtype=np.float32)
+        np.multiply(d_real[:, None], seen_by, out=gradient[: sizes[0], :-1])
+        gradient[: sizes[0], -1] = d_real
+        gradient[sizes[0] : sizes[1], :-1] = d_fake.T @ seen
+        gradient[sizes[0] : sizes[1], -1] = d_fake.sum(axis=0)
+        for i, m in enumerate(mix):
+            gradient[sizes[1] + i * count : sizes[1] + (i + 1) * count, :-1] = d_seen @ m.T
+            gradient[sizes[2] + i * DIMENSIONS : sizes[2] + (i + 1) * DIMENSIONS, :-1] = context[before[:, i]].T @ d_seen
+        return np.concatenate(rows), gradient
 
     def _log_totals(self, seen: np.ndarray, begin: int, end: int) -> np.ndarray:
         """Logs of the summed unnormalised probabilities of the outputs from ``begin`` to ``end``."""
@@ -140,36 +158,44 @@ class LogBilinear:
         for at in range(0, len(seen), step):
             scores = seen[at : at + step] @ output[begin:end].T + bias[begin:end]
             top = scores.max(axis=1)
-            total[at : at + step] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
+            scores -= top[:, None]
+            total[at : at + step] = top + np.log(np.exp(scores, out=scores).sum(axis=1))
         return total
 
-    def log_probabilities(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """Natural logs for the first choice, normalised over all its outputs; each distinct context is normalised once."""
+    def log_probabilities(self, before: np.ndarray, token: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Natural logs for the first choice, normalised over all its outputs.
+
+        ``totals`` has a place for every pair of contexts, NaN until the pair first occurs, and keeps what was summed.
+        """
         output, bias, _, _ = self._parts()
-        pairs, which = np.unique(before[:, 0] * (_OUTPUTS + 1) + before[:, 1], return_inverse=True)
-        seen = self.predict(np.stack(np.divmod(pairs, _OUTPUTS + 1), axis=1))
-        return np.einsum("ij,ij->i", seen[which], output[token]) + bias[token] - self._log_totals(seen, 0, _OUTPUTS)[which]
+        pair = before[:, 0] * _CONTEXTS + before[:, 1]
+        new = np.unique(pair[np.isnan(totals[pair])])
+        totals[new] = self._log_totals(self.predict(np.stack(np.divmod(new, _CONTEXTS), axis=1)), 0, _OUTPUTS)
+        return np.einsum("ij,ij->i", self.predict(before), output[token]) + bias[token] - totals[pair]
+
+    def log_shares(self, before: np.ndarray, member: np.ndarray, classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Natural logs for the choice within a class; the outputs of class c are ``begins[c]:begins[c + 1]``.
 
-    def log_shares(self, before: np.ndarray, member: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Natural logs for the choice within a class; the outputs of class c are ``begins[c]:begins[c + 1]``."""
+        Each distinct pair of a context and a class is normalised once.
+        """
         output, bias, _, _ = self._parts()
-        seen = self.predict(before)
-        logs = np.einsum("ij,ij->i", seen, output[member]) + bias[member]
-        order = np.argsort(member)
-        bounds = np.searchsorted(member[order], begins)
-        for c in np.flatnonzero(np.diff(bounds)):
-            own = order[bounds[c] : bounds[c + 1]]
-            logs[own] -= self._log_totals(seen[own], begins[c], begins[c + 1])
-        return logs
-
-
-def _contexts(outputs: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The outputs one and two places before each token; _OUTPUTS stands before a text."""
-    before = np.full((len(outputs), CONTEXT), _OUTPUTS, dtype=np.int64)
-    place = np.arange(len(outputs)) - np.repeat(first[:-1], np.diff(first))
+        choices, which = np.unique((classes * _CONTEXTS + before[:, 0]) * _CONTEXTS + before[:, 1], return_inverse=True)
+        rest, last = np.divmod(choices, _CONTEXTS)
+        own, first = np.divmod(rest, _CONTEXTS)
+        seen = self.predict(np.stack([first, last], axis=1))
+        bounds = np.searchsorted(own, np.arange(CLASSES + 1))
+        totals = np.concatenate([np.zeros(0, np.float32), *[
+            self._log_totals(seen[bounds[c] : bounds[c + 1]], begins[c], begins[c + 1]) for c in np.flatnonzero(np.diff(bounds))]])
+        return np.einsum("ij,ij->i", seen[which], output[member]) + bias[member] - totals[which]
+
+
+def _contexts(kinds: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The kinds one and two places before each token; the last kind stands before a text."""
+    before = np.full((len(kinds), CONTEXT), _CONTEXTS - 1, dtype=np.int64)
+    place = np.arange(len(kinds)) - np.repeat(first[:-1], np.diff(first))
     for i in range(CONTEXT):
         inside = np.flatnonzero(place > i)
-        before[inside, i] = outputs[inside - i - 1]
+        before[inside, i] = kinds[inside - i - 1]
     return before
 
 
@@ -188,30 +214,34 @@ class TextScorer:
     class_totals: np.ndarray
     model: LogBilinear
 
-    def outputs(self, keys: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def outputs(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first choice for each token, the output of its word, and its count; -1 where only the joined table has it."""
         at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
-        shared = self.words[at] == keys
+        shared, classes = self.words[at] == keys, _classes(keys)
         own = np.where(shared, self.own_output[at], self.begins[classes])
         return np.where(own < _OUTPUTS, own, 1 + OWN_OUTPUTS + classes), own, np.where(shared, self.counts[at], -1)
 
-    def examples(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What stood before each choice, and the output chosen; a word of a class takes two choices."""
-        keys, classes, first = _tokens(data, bounds)
-        choice, own, _ = self.outputs(keys, classes)
-        before, of_class = _contexts(choice, first), own >= _OUTPUTS
-        return np.concatenate([before, before[of_class]]), np.concatenate([choice, own[of_class]])
+    def context_kinds(self, choice: np.ndarray, beginnings: np.ndarray) -> np.ndarray:
+        return np.where(choice <= OWN_OUTPUTS, choice, 1 + OWN_OUTPUTS + beginnings)
+
+    def examples(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What stood before each token, its first choice, and its output within a class or -1."""
+        keys, beginnings, first = _tokens(data, bounds)
+        choice, own, _ = self.outputs(keys)
+        return _contexts(self.context_kinds(choice, beginnings), first), choice, np.where(own >= _OUTPUTS, own, -1)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         """Tokens, known ones, the sum of log10(count + 0.5), the model's part of the score, and words yet to be counted."""
+        totals = np.full(_CONTEXTS**CONTEXT, np.nan, dtype=np.float32)
         numbers, rows, missing = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for row, data, bounds in column_slices(texts):
-            keys, classes, first = _tokens(data, bounds)
-            choice, own, count = self.outputs(keys, classes)
+            keys, beginnings, first = _tokens(data, bounds)
+            choice, own, count = self.outputs(keys)
+            classes = _classes(keys)
             logs = np.where(count >= 0, np.log10(np.maximum(count, 0) + 0.5), 0)
-            before, of_class = _contexts(choice, first), np.flatnonzero(own >= _OUTPUTS)
-            score = self.model.log_probabilities(before, choice).astype(np.float64)
-            score[of_class] += self.model.log_shares(before[of_class], own[of_class], self.begins)
+            before, of_class = _contexts(self.context_kinds(choice, beginnings), first), np.flatnonzero(own >= _OUTPUTS)
+            score = self.model.log_probabilities(before, choice, totals).astype(np.float64)
+            score[of_class] += self.model.log_shares(before[of_class], own[of_class], classes[of_class], self.begins)
             score = score / np.log(10) - np.where(count < 0, self.class_totals[classes], 0)
             numbers.append([np.add.reduceat(x, first[:-1]) for x in (np.ones(len(keys)), count > 0, logs, score)])
             unknown = np.flatnonzero(count < 0)
@@ -240,7 +270,7 @@ def _most_frequent(counts: DataFrame) -> DataFrame:
     return counts.where(F.lit(False) if lowest is None else step >= lowest)
 
 
-def _train_round(training: DataFrame, scorer: TextScorer, share: np.ndarray, passes: int) -> LogBilinear:
+def _train_round(training: DataFrame, scorer: TextScorer, share: np.ndarray) -> LogBilinear:
     """Train on all texts, every task from the same weights; a row's average counts each task as often as it used the row.
 
     Tasks hand on how far they moved the weights, which is small enough for half precision.
@@ -252,7 +282,7 @@ def _train_round(training: DataFrame, scorer: TextScorer, share: np.ndarray, pas
         own, used = LogBilinear(model.weights.copy(), model.squares.copy()), np.zeros(len(model.weights))
         for batch in batches:
             for _, data, bounds in column_slices(batch.column(0)):
-                used += own.fit(*scorer.examples(data, bounds), share, passes)
+                used += own.fit(*scorer.examples(data, bounds), share)
         for at in range(0, len(used) if used.any() else 0, _AVERAGED_ROWS):
             part = slice(at, at + _AVERAGED_ROWS)
             parts = (own.weights[part] - model.weights[part]).astype(np.float16), own.squares[part], used[part].astype(np.float32)
@@ -306,7 +336,7 @@ def train_scorer(training: DataFrame, counts: DataFrame) -> TextScorer:
     scorer = TextScorer(keys[order], count[order], own[order], begins, np.log10(sums[0] + 0.5 * (sums[1] + 1)), LogBilinear.start(share))
     tokens = int(count.sum() + sums[0].sum())
     for _ in range(ROUNDS if tokens else 0):
-        scorer.model = _train_round(training, scorer, share, min(MAX_PASSES, 1 + FEW_TOKENS // tokens))
+        scorer.model = _train_round(training, scorer, share)
     return scorer
 
 

@@ -43,9 +43,12 @@ def test_probabilities_add_up_to_one():
     before = language_model._contexts(token, np.array([0, 4000]))
     share = np.full(outputs, 1 / outputs)
     model = LogBilinear.start(share)
-    model.fit(before, token, share, 3)
-    context = np.repeat([[outputs, 3]], outputs, axis=0)
-    assert np.exp(model.log_probabilities(context, np.arange(outputs))).sum() == pytest.approx(1, abs=1e-3)
+    for _ in range(3):
+        model.fit(before, token, np.full(len(token), -1), share)
+    kinds = language_model._CONTEXTS
+    context, totals = np.repeat([[kinds - 1, 3]], outputs, axis=0), np.full(kinds**2, np.nan, dtype=np.float32)
+    for _ in range(2):  # the second time from the totals that were kept
+        assert np.exp(model.log_probabilities(context, np.arange(outputs), totals)).sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_odd_rows(spark):
@@ -60,11 +63,15 @@ def test_odd_rows(spark):
 
 def test_rare_words_depend_on_their_context(spark):
     """Two words of one class and count, each after a word of its own."""
+    names = [f"qa{k}" for k in range(5000)]
+    text = np.frombuffer(" ".join(names).encode(), dtype=np.uint8)
+    classes = language_model._classes(language_model._tokens(text, np.array([0, len(text)]))[0])
+    one, other = (names[i] for i in np.flatnonzero(classes[:-1] == classes[0])[:2])
     common = " ".join(f"w{k}" for k in range(language_model.OWN_OUTPUTS))
-    training = spark.createDataFrame([(common,)] * 510 + [("red qa1",), ("blue qa2",)] * 500, "text string")
-    docs = spark.createDataFrame([("red qa1",), ("red qa2",), ("blue qa1",), ("blue qa2",)], "text string")
+    training = spark.createDataFrame([(common,)] * 510 + [(f"red {one}",), (f"blue {other}",)] * 500, "text string")
+    docs = spark.createDataFrame([(f"{color} {name}",) for color in ("red", "blue") for name in (one, other)], "text string")
     score = {r.document.text: r.score for r in score_texts(docs, training, ["text"]).collect()}
-    assert score["red qa1"] > score["red qa2"] + 0.1 and score["blue qa2"] > score["blue qa1"] + 0.1
+    assert score[f"red {one}"] > score[f"red {other}"] + 0.1 and score[f"blue {other}"] > score[f"blue {one}"] + 0.1
 
 
 def test_every_text_is_trained_on(spark):
