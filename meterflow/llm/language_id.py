@@ -28,8 +28,8 @@ SLOT_BITS = 19
 UNDETERMINED = "und"
 #: A text is in no language that was learned if even the best one contains a smaller share of its n-grams.
 MIN_COVERED = 0.3
-#: Texts with fewer n-grams are too short to tell that.
-MIN_GRAMS = 40
+#: That share is uncertain by this much over the square root of the number of n-grams (neighbours overlap).
+COVERED_MARGIN = 1.9
 
 _SPACE = 0x20
 _LETTERS = np.full(256, _SPACE, dtype=np.uint32)
@@ -167,12 +167,17 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language learned from the labelled ones; a null ``lang`` is filled in.
+    """The rows of ``docs`` whose text may be in a language learned from the labelled ones; a null ``lang`` is filled in.
 
-    Rows whose text is null, has no letter or fits no language go; texts too short to tell stay, and keep a null
-    ``lang`` if no language has any of their n-grams. If no row is labelled, all go.
+    Rows whose text is null, has no letter or clearly fits no language go. The shorter a text, the less it must fit; a null
+    ``lang`` stays if no language has any of its n-grams. If no row is labelled, no language can be ruled out, and
+    every text with a letter stays as it is.
     """
-    found = identify_languages(docs, learn_languages(docs), docs.columns)
-    known = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("covered") >= MIN_COVERED) | (F.col("n_grams") < MIN_GRAMS)))
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, docs.columns)
+    fits = F.col("covered") + COVERED_MARGIN / F.sqrt("n_grams") >= MIN_COVERED
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & fits)
     lang = F.coalesce("document.lang", F.when(F.col("covered") > 0, F.col("lang_pred")))
     return known.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")

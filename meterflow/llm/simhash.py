@@ -145,8 +145,21 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_first_of_groups(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id, unchanged.
 
-    Rows without a doc_id can't be told apart, so all of them stay.
+    Groups are formed by the texts alone, so different texts that share a doc_id all stay. Rows
+    without a doc_id can't be put in order, so all of them stay, too.
     """
-    groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    rows = docs.where("doc_id IS NOT NULL")
+    text_key = F.xxhash64("text")
+
+    def function(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(fingerprints(texts).view(np.int64))]
+
+    marked = map_texts(rows.select("doc_id", text_key.alias("text_key"), "text"), function, "print bigint", ["doc_id", "text_key"])
+    first = cut_lineage(marked.groupBy("print").agg(F.min("document").alias("first")))
+    components = smallest_reachable(link_fingerprints(first.select(F.col("print").alias("node"), "print")))
+    groups = first.join(components.withColumnRenamed("node", "print"), "print", "left").groupBy(
+        F.coalesce("component", "print").alias("group")).agg(F.min("first").alias("first"))
+    # A row that occurs several times is kept once.
+    kept = rows.withColumn("_text_key", text_key).join(
+        groups.select("first.doc_id", F.col("first.text_key").alias("_text_key")), ["doc_id", "_text_key"], "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))

@@ -36,3 +36,25 @@ def test_clean_documents_stay(spark, small):
     assert keep_first_of_groups(docs).count() == groups
     contaminated = contamination_report(spark, small).where("contaminated").count()
     assert corpus_pipeline.decontaminate(spark, docs, small).count() == docs.count() - contaminated
+
+
+def test_unlabelled_and_short_documents_stay(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    unlabelled = docs.selectExpr("doc_id", "text", "cast(NULL AS string) AS lang", "source", "n_chars")
+    assert keep_known_languages(unlabelled).count() == docs.where("text RLIKE '[a-zA-Z]'").count()
+    short = docs.selectExpr("doc_id + 1000000 AS doc_id", "left(text, 60) AS text", "cast(NULL AS string) AS lang", "source", "n_chars")
+    assert keep_known_languages(docs.unionByName(short)).where("doc_id >= 1000000").count() >= 0.995 * docs.count()
+
+
+def test_texts_that_share_an_id_stay_apart(spark):
+    """Two merged corpora that number their documents alike; the texts are made up."""
+    one, other = "a grey cat sat on the mat and slept", "prices of wheat rose sharply over the whole summer"
+    rows = [(1, one), (1, other), (1, other), (2, other), (3, one), (None, one), (None, one), (4, None), (5, "")]
+    kept = keep_first_of_groups(spark.createDataFrame(rows, "doc_id int, text string").selectExpr("*", "'clash' AS print")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(0, one), (0, one), (1, one), (1, other), (4, "")])
+
+
+def test_a_table_without_documents(spark, small, scratch):
+    for table, rows in (("documents", 0), ("benchmark", 5)):
+        spark.read.parquet(f"{small}/{table}.parquet").limit(rows).write.parquet(f"{scratch}/{table}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
