@@ -26,34 +26,34 @@ from meterflow.streaming import start_silver_stream
 
 LOAD = datetime(2023, 6, 1, 12, 0, tzinfo=timezone.utc)
 
-# Seven trips in five monthly files with the type drift of real deliveries:
-# a bigint vendor in January, int afterwards; bigint passengers in Feb-Apr.
-TRIPS = [
-    (1, 6, 3.0, 18.25, "06:20"),
-    (2, 2, 1, 42.5, "13:40"),
-    (3, 7, 5, 7.75, "23:05"),
-    (4, 1, 2, 66.0, "17:30"),
-    (5, 2, 4.0, 31.0, "19:05"),
-    (5, 7, 1.0, -7.0, "19:40"),
-    (5, 6, None, 12.0, "22:15"),
-]
-MAY_HOURS = [(19, 2.5, 2, 0), (22, None, 1, 1)]
-
-
-def write_landing(spark, root, months=(1, 2, 3, 4, 5), extra=()):
+# What each month's file brings: a ride into the next month, one trip sent twice, a free ride next to one that
+# belongs to April, a trip without duration, and in May a refund, a late ride of an unknown party and a clock error.
+LANDED = {
+    1: [(1, 4.0, 28.5, "01-31 23:48", "02-01 00:17")],
+    2: [(6, 2, 13.75, "02-14 12:05", "02-14 12:31")] * 2,
+    3: [(2, 1, 0.0, "03-26 02:30", "03-26 02:44"), (2, 1, 19.0, "04-01 00:00", "04-01 00:09")],
+    4: [(1, 3, 54.25, "04-09 07:15", "04-09 07:15")],
+    5: [(2, 0.0, -88.0, "05-01 00:00", "05-01 00:25"), (7, None, 22.5, "05-31 23:59", "06-01 00:30"),
+        (7, 1.0, 9.0, "05-12 10:00", "05-12 09:59")],
+}
+KEPT_ROWS = [1, 2, 1, 1, 2]
+MONTHLY = [(1, 28.5, 1, 0), (2, 13.75, 2, 0), (3, 0.0, 1, 0), (4, 54.25, 1, 0), (5, -32.75, 2, 1)]
+MAY_HOURS = [(0, 0.0, 1, 0), (23, None, 1, 1)]
+
+
+def at(text):
+    return datetime.strptime(f"2023-{text}", "%Y-%m-%d %H:%M")
+
+
+def write_landing(spark, root, months=tuple(LANDED), extra=()):
+    """Monthly files with types that drift: a bigint vendor in January only, bigint passengers from February to April."""
     for month in months:
-        rows = []
-        for m, vendor, passengers, amount, at in TRIPS:
-            if m != month:
-                continue
-            h, mi = map(int, at.split(":"))
-            start = datetime(2023, m, 10, h, mi)
-            rows.append((vendor, passengers, amount, start, start.replace(minute=mi + 10)))
-        vendor_t = "bigint" if month == 1 else "int"
-        pass_t = "bigint" if month in (2, 3, 4) else "double"
-        schema = (f"VendorID {vendor_t}, passenger_count {pass_t}, total_amount double, "
-                  "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz")
-        spark.createDataFrame(rows, schema).write.parquet(f"{root}/trips_2023_{month:02d}.parquet")
+        rows = [(*values, at(start), at(end)) for *values, start, end in LANDED[month]]
+        vendor, passengers = "bigint" if month == 1 else "int", "bigint" if 2 <= month <= 4 else "double"
+        spark.createDataFrame(
+            rows, f"VendorID {vendor}, passenger_count {passengers}, total_amount double, "
+                  "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz"
+        ).write.parquet(f"{root}/trips_2023_{month:02d}.parquet")
     for name in extra:
         with open(os.path.join(root, name), "w") as fh:
             fh.write("made-up note for the tests\n")
@@ -68,11 +68,8 @@ def test_pipeline_twice_by_path(spark, scratch):
         silver_refresh(spark, landing, silver, ingested_at=LOAD)
         gold = gold_refresh(spark, silver, monthly, hourly)
     per_file = sorted((r.source_file, r["count"]) for r in read_silver(spark, silver).groupBy("source_file").count().collect())
-    assert [n for _, n in per_file] == [1, 1, 1, 1, 3]
-    assert sorted(tuple(r) for r in gold.collect()) == [
-        (date(2023, m, 1), a, n, neg) for m, a, n, neg in
-        [(1, 18.25, 1, 0), (2, 42.5, 1, 0), (3, 7.75, 1, 0), (4, 66.0, 1, 0), (5, 12.0, 3, 1)]
-    ]
+    assert [n for _, n in per_file] == KEPT_ROWS
+    assert sorted(tuple(r) for r in gold.collect()) == [(date(2023, m, 1), *rest) for m, *rest in MONTHLY]
     assert sorted(tuple(r) for r in read_hourly_gold(spark, hourly).collect()) == MAY_HOURS
 
 
@@ -82,7 +79,7 @@ def test_full_refresh_by_name_and_views_follow(spark, scratch):
     first = sorted(tuple(r) for r in full_refresh(*args, ingested_at=LOAD, namespace_root=scratch).collect())
     view = create_monthly_view(spark, "gold.monthly_average_total_amount")
     hview = create_hourly_view(spark, "gold.may_hourly_average_passengers")
-    assert view.count() == 5 and sorted(r.pickup_hour for r in hview.collect()) == [19, 22]
+    assert view.count() == 5 and sorted(r.pickup_hour for r in hview.collect()) == [0, 23]
     second = sorted(tuple(r) for r in full_refresh(*args, ingested_at=LOAD).collect())
     assert first == second == [
         ("gold.may_hourly_average_passengers", 2),
@@ -219,7 +216,7 @@ def test_stream_resumes_and_ignores_other_months(spark, scratch):
                           ).write.parquet(f"{root}/trips_2023_06.parquet")
     q = start_silver_stream(spark, landing, out, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
-    assert read_silver(spark, silver_path_table(out)).count() == 2
+    assert read_silver(spark, silver_path_table(out)).count() == 3
     # The rest arrives after a stop; the restarted stream picks up only new files.
     write_landing(spark, f"{scratch}/later", months=(3, 4, 5))
     for m in (3, 4, 5):
@@ -230,7 +227,7 @@ def test_stream_resumes_and_ignores_other_months(spark, scratch):
     q = start_silver_stream(spark, landing, out, ckpt)
     q.awaitTermination()
     rows = read_silver(spark, silver_path_table(out)).collect()
-    assert sorted(r.VendorID for r in rows) == [1, 2, 2, 6, 6, 7, 7]
+    assert sorted(r.VendorID for r in rows) == [1, 1, 2, 2, 6, 6, 7]
     per_file = {}
     for r in rows:
         per_file.setdefault(r.source_file, set()).add(r.ingested_at)
@@ -269,7 +266,7 @@ def test_stream_part_files_arriving_later_are_not_duplicated(spark, scratch):
     q = start_silver_stream(spark, landing, out, ckpt)
     q.awaitTermination()
     rows = read_silver(spark, silver_path_table(out)).collect()
-    assert sorted(r.VendorID for r in rows) == [1, 2, 2, 6, 6, 6, 7, 7]
+    assert sorted(r.VendorID for r in rows) == [1, 1, 2, 2, 6, 6, 6, 7]
 
 
 def test_one_load_time_per_load_when_none_is_given(spark, scratch):
@@ -294,7 +291,7 @@ def test_stream_removes_rows_of_a_dataset_that_now_keeps_none(spark, scratch):
     ).coalesce(1).write.parquet(f"{root}/trips_2023_05.parquet")
     q = start_silver_stream(spark, LandingArea(root), out, f"{scratch}/ckpt")
     q.awaitTermination()
-    files = sorted(r.source_file for r in read_silver(spark, silver_path_table(out)).collect())
+    files = sorted({r.source_file for r in read_silver(spark, silver_path_table(out)).collect()})
     assert files == [f"trips_2023_0{m}.parquet" for m in (1, 2, 3, 4)]
 
 
@@ -328,7 +325,7 @@ def test_report_month_is_a_parameter(spark, scratch):
     silver_refresh(spark, landing, silver, ingested_at=LOAD)
     hourly = TableLocation(path=f"{scratch}/gh")
     gold_refresh(spark, silver, TableLocation(path=f"{scratch}/gm"), hourly, report_month=date(2023, 4, 9))
-    assert [tuple(r) for r in read_hourly_gold(spark, hourly).collect()] == [(17, 2.0, 1, 0)]
+    assert [tuple(r) for r in read_hourly_gold(spark, hourly).collect()] == [(7, 3.0, 1, 0)]
 
 
 def test_views_over_gold_stored_at_paths(spark, scratch):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime, timezone
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,14 +78,11 @@ def test_time_order(spark):
     assert kept == [22, 23]
 
 
-def test_null_rules(spark):
-    rows = [
-        (1, None, 10.0, may(10, 8), may(10, 8, 10)),
-        (None, 1.0, 10.0, may(10, 8), may(10, 8, 10)),
-        (3, 1.0, None, may(10, 8), may(10, 8, 10)),
-    ]
+def test_only_vendor_and_amount_must_be_there(spark):
+    rows = [(*values, may(18, 21), may(18, 21, 40)) for values in product((9, None), (2.0, None), (5.5, math.nan, None))]
     out = validate(raw(spark, rows)).collect()
-    assert [(r.VendorID, r.passenger_count) for r in out] == [(1, None)]
+    assert sorted((r.VendorID, str(r.passenger_count), str(r.total_amount)) for r in out) == [
+        (9, "2.0", "5.5"), (9, "2.0", "nan"), (9, "None", "5.5"), (9, "None", "nan")]
 
 
 def test_missing_columns_are_named_in_order(spark):
