@@ -141,6 +141,17 @@ class FMIndex:
             rows[at] = low
         return rows
 
+    def starts_like_previous(self, symbols: np.ndarray, width: int) -> np.ndarray:
+        """For each suffix row: whether its first ``width`` symbols, all before END, are those of the row above."""
+        rows = np.arange(1, len(symbols))
+        here, above = self.order[1:], self.order[:-1]
+        for _ in range(width):
+            same = (symbols[here] == symbols[above]) & (symbols[here] != END)
+            rows, here, above = rows[same], here[same] + 1, above[same] + 1
+        alike = np.zeros(len(symbols), dtype=bool)
+        alike[rows] = True
+        return alike
+
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Text positions of suffix rows: step to the left until a sampled suffix, then add the steps."""
         position = np.zeros(len(rows), dtype=np.int64)

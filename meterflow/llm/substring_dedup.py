@@ -1,33 +1,35 @@
 """Substring dedup: remove passages of documents that an earlier document already has.
 
 Passages that could repeat are found first: every window of words is known by its anchor, the run
-of ANCHOR_WORDS words in it with the smallest hash, and equal windows have equal anchors. Passages
-around anchors that several documents have are dealt to shards by anchor. Each shard builds an FM-index of
-its passages, streams them through it by backward search, and reports the windows that match a
-passage of a document with a smaller id.
+of words in it with the smallest hash, and equal windows have equal anchors. Passages around anchors
+that several documents have are dealt to shards by anchor, copies of a passage as one. Each shard builds
+an FM-index of its passages and reads every passage backwards through it. The suffixes in the range found
+for a window tell the smallest document that has it; the copies of the passage in later documents lose it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from meterflow.llm.components import cut_lineage
 from meterflow.llm.fm_index import END, FMIndex, expand
 from meterflow.llm.groups import whole_groups
-from meterflow.llm.rows import covered_runs, map_texts
-from meterflow.llm.word_arrays import NON_SPACE, Words, column_slices, run_keys, split_words, word_keys
+from meterflow.llm.rows import map_texts
+from meterflow.llm.word_arrays import NON_SPACE, column_slices, run_keys, split_words, word_keys
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 20
 #: Windows in a passage, at most; longer ones with one anchor (periodic text) are cut.
 _PASSAGE_WINDOWS = 256
-#: Anchors of more passages than this are too common for one index; their windows are matched by key.
-MAX_INDEXED_PASSAGES = 100_000
+#: An anchor with more different passages is too common for one index; its documents are searched by longer anchors.
+MAX_INDEXED_PASSAGES = 20_000
+_LONGER_ANCHORS = 15
 
 
 def _smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,16 +41,16 @@ def _smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - reach)], values[width - reach :])
 
 
-def _find_anchors(texts: pa.Array) -> list[pa.Array]:
-    """For each text its passages: anchor, first word and end."""
-    owners, anchors, starts, ends = [], [], [], []
+def _find_anchors(anchor_words: int, texts: pa.Array) -> list[pa.Array]:
+    """For each text its passages: anchor, key of all words, first word and end."""
+    owners, anchors, contents, starts, ends = [], [], [], [], []
     for row, data, bounds in column_slices(texts):
         words = split_words(data, bounds, NON_SPACE)
         if len(words) < WINDOW_WORDS:
             continue
-        begin = np.arange(len(words) - ANCHOR_WORDS + 1)
-        hashes = run_keys(word_keys(words), begin, begin + ANCHOR_WORDS)
-        anchor = _smallest_in_window(hashes, WINDOW_WORDS - ANCHOR_WORDS + 1)
+        begin = np.arange(len(words) - anchor_words + 1)
+        keys = word_keys(words)
+        anchor = _smallest_in_window(run_keys(keys, begin, begin + anchor_words), WINDOW_WORDS - anchor_words + 1)
         text = words.text_of
         window = np.flatnonzero(text[: len(anchor)] == text[WINDOW_WORDS - 1 :])
         if not len(window):
@@ -60,125 +62,93 @@ def _find_anchors(texts: pa.Array) -> list[pa.Array]:
         last = np.append(first[1:], len(window)) - 1
         owners.append(row + text[first])
         anchors.append(anchor[first].view(np.int64))
+        contents.append(run_keys(keys, window[first], window[last] + WINDOW_WORDS).view(np.int64))
         starts.append(within[first])
         ends.append(within[last] + WINDOW_WORDS)
-    whole = [np.concatenate([np.zeros(0, np.int64), *x]) for x in (owners, anchors, starts, ends)]
-    fields = pa.StructArray.from_arrays([pa.array(whole[1]), pa.array(whole[2], pa.int32()), pa.array(whole[3], pa.int32())],
-                                        names=["anchor", "start", "end"])
+    whole = [np.concatenate([np.zeros(0, np.int64), *x]) for x in (owners, anchors, contents, starts, ends)]
+    fields = pa.StructArray.from_arrays(
+        [pa.array(whole[1]), pa.array(whole[2]), pa.array(whole[3], pa.int32()), pa.array(whole[4], pa.int32())],
+        names=["anchor", "content", "start", "end"])
     first = pa.array(np.searchsorted(whole[0], np.arange(len(texts) + 1)), pa.int32())
     return [pa.ListArray.from_arrays(first, fields)]
 
 
-def _cut_passages(texts: pa.Array, passages: pa.Array) -> Iterator[tuple[np.ndarray, pa.StructArray, Words]]:
-    """For each slice of texts: the rows of its passages, the passages, and the words."""
-    counts = pa.compute.list_value_length(passages).to_numpy()
-    first = np.append(0, np.cumsum(counts))
-    flat = passages.flatten()
-    for row, data, bounds in column_slices(texts):
-        stop = row + len(bounds) - 1
-        part = flat.slice(first[row], first[stop] - first[row])
-        yield np.repeat(np.arange(row, stop), counts[row:stop]), part, split_words(data, bounds, NON_SPACE)
-
-
 def _passage_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text_key, text, passages) to one row a passage with its text."""
+    """(doc_id, text, passages) to one row a passage with its text."""
     for batch in batches:
-        base = 0
-        for owner, part, words in _cut_passages(batch.column(2), batch.column(3)):
-            at = words.first[owner - base]
+        passages = batch.column(2)
+        counts = pa.compute.list_value_length(passages).to_numpy()
+        first, flat = np.append(0, np.cumsum(counts)), passages.flatten()
+        for row, data, bounds in column_slices(batch.column(1)):
+            stop = row + len(bounds) - 1
+            part, words = flat.slice(first[row], first[stop] - first[row]), split_words(data, bounds, NON_SPACE)
+            owner = np.repeat(np.arange(stop - row), counts[row:stop])
+            at = words.first[owner]
             begin = words.start[at + part.field("start").to_numpy()].tolist()
             end = words.end[at + part.field("end").to_numpy() - 1].tolist()
             text = words.data.tobytes()
             yield pa.RecordBatch.from_arrays([
-                part.field("anchor"), batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)),
-                part.field("start"), pa.array([text[a:b] for a, b in zip(begin, end)], pa.binary()),
-            ], names=["anchor", "doc_id", "text_key", "start", "passage"])
-            base += len(words.first) - 1
+                part.field("anchor"), part.field("content"), batch.column(0).take(pa.array(owner + row)),
+                pa.array([text[a:b] for a, b in zip(begin, end)], pa.binary()),
+            ], names=["anchor", "content", "doc_id", "passage"])
 
 
-def _window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text_key, text, passages) to one row a window with its key."""
-    for batch in batches:
-        base = 0
-        for owner, part, words in _cut_passages(batch.column(2), batch.column(3)):
-            start, end = part.field("start").to_numpy().astype(np.int64), part.field("end").to_numpy()
-            window, which = expand(start, end - WINDOW_WORDS + 1)
-            at = words.first[owner[which] - base] + window
-            rows = pa.array(owner[which])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(run_keys(word_keys(words), at, at + WINDOW_WORDS).view(np.int64)), batch.column(0).take(rows),
-                batch.column(1).take(rows), pa.array(window, pa.int32()),
-            ], names=["window", "doc_id", "text_key", "start"])
-            base += len(words.first) - 1
-
-
-def _match_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From passages sorted by anchor: the word ranges that a document with a smaller id has, too."""
-    for table in whole_groups(batches, 1):
-        doc_id, start = table.column(1).to_numpy(), table.column(3).to_numpy()
-        slices = [split_words(data, bounds, NON_SPACE) for _, data, bounds in column_slices(table.column(4).combine_chunks())]
-        keys = np.concatenate([word_keys(words) for words in slices])
-        first = np.append(0, np.cumsum(np.concatenate([np.diff(words.first) for words in slices])))
-        # Each distinct passage is indexed once, for the smallest of its documents.
-        by_doc = np.argsort(doc_id, kind="stable")
-        _, chosen, which = np.unique(run_keys(keys, first[:-1], first[1:])[by_doc], return_index=True, return_inverse=True)
-        which = which[np.argsort(by_doc)]
-        chosen = by_doc[chosen]
-        word, passage = expand(first[chosen], first[chosen + 1])
-        place = np.arange(len(word)) + passage
-        vocabulary, symbol = np.unique(keys[word], return_inverse=True)
-        symbols = np.full(len(word) + len(chosen), END, dtype=np.int64)
-        symbols[place] = symbol + 1
-        lengths = (first[1:] - first[:-1])[chosen]
+def _search_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From different passages sorted by anchor: their word ranges, each with the smallest document that has its windows."""
+    for table in whole_groups(batches, 1, single=True):
+        slices = [split_words(data, bounds, NON_SPACE) for _, data, bounds in column_slices(table.column(3).combine_chunks())]
+        vocabulary, word = np.unique(np.concatenate([word_keys(words) for words in slices]), return_inverse=True)
+        lengths = np.concatenate([np.diff(words.first) for words in slices])
         ends = np.cumsum(lengths + 1) - 1
-        earliest = _earliest_documents(symbols, len(vocabulary) + 1, ends, lengths, np.repeat(doc_id[chosen], lengths + 1))
-        window, owner = expand((ends - lengths)[which], ends[which] - WINDOW_WORDS + 1)
-        repeated = earliest[window] < doc_id[owner]
-        begin = first[owner[repeated]] + window[repeated] - (ends - lengths)[which[owner[repeated]]]
-        owner, begin, end = covered_runs(first, begin, begin + WINDOW_WORDS)
+        symbols = np.full(len(word) + len(lengths), END, dtype=np.int64)
+        symbols[np.arange(len(word)) + np.repeat(np.arange(len(lengths)), lengths)] = word + 1
+        earliest = _earliest_documents(symbols, len(vocabulary) + 1, ends, lengths, np.repeat(table.column(2).to_numpy(), lengths + 1))
+        window, owner = expand(ends - lengths, ends - WINDOW_WORDS + 1)
+        found = earliest[window]
+        begins = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])))
+        last = np.append(begins[1:], len(window)) - 1
+        owner, base = owner[begins], (ends - lengths)[owner[begins]]
         rows = pa.array(owner)
         yield pa.RecordBatch.from_arrays([
-            table.column(1).combine_chunks().take(rows), table.column(2).combine_chunks().take(rows),
-            pa.array(begin + start[owner], pa.int32()), pa.array(end + start[owner], pa.int32()),
-        ], names=["doc_id", "text_key", "start", "end"])
+            table.column(0).combine_chunks().take(rows), table.column(1).combine_chunks().take(rows), pa.array(found[begins]),
+            pa.array(window[begins] - base, pa.int32()), pa.array(window[last] - base + WINDOW_WORDS, pa.int32()),
+        ], names=["anchor", "content", "earliest", "from", "to"])
 
 
 def _earliest_documents(symbols: np.ndarray, n_symbols: int, ends: np.ndarray, lengths: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     """For each word of the passages: the smallest document that has the window beginning there."""
     index = FMIndex(symbols, n_symbols)
     rows = index.matches(symbols, ends, lengths)
-    until = np.minimum(index.order + WINDOW_WORDS, len(symbols))
-    windows = run_keys(symbols.astype(np.uint64), index.order, until)
-    begins = np.append(True, windows[1:] != windows[:-1])
+    begins = ~index.starts_like_previous(symbols, WINDOW_WORDS)
     smallest = np.minimum.reduceat(doc_id[index.order], np.flatnonzero(begins))
     return smallest[np.cumsum(begins)[rows] - 1]
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def repeated_ranges(docs: DataFrame, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
     """Word ranges (doc_id, text_key, start, end) of ``docs`` (doc_id not null, text_key, text) that an earlier document has."""
-    found = cut_lineage(map_texts(docs, _find_anchors, "passages array<struct<anchor: bigint, start: int, end: int>>", ["doc_id", "text_key"]))
+    row = ["doc_id", "text_key"]
+    passage = "struct<anchor: bigint, content: bigint, start: int, end: int>"
+    found = cut_lineage(map_texts(docs, partial(_find_anchors, anchor_words), f"passages array<{passage}>", row))
     passages = found.select("document.*", F.inline("passages"))
-    shared = passages.groupBy("anchor").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("size")).where("first < last")
-    shared = cut_lineage(shared.select("anchor", (F.col("size") > MAX_INDEXED_PASSAGES).alias("common")))
-
-    def with_passages(anchors: DataFrame) -> DataFrame:
-        wanted = passages.join(anchors.select("anchor"), "anchor").groupBy("doc_id", "text_key").agg(
-            F.collect_set(F.struct("anchor", "start", "end")).alias("passages"))
-        return docs.join(wanted, ["doc_id", "text_key"])
-
-    ranges = (
-        with_passages(shared.where("NOT common"))
-        .mapInArrow(_passage_texts, "anchor bigint, doc_id bigint, text_key bigint, start int, passage binary")
+    shared = cut_lineage(passages.groupBy("anchor").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor"))
+    different = passages.join(shared, "anchor").groupBy("anchor", "content").agg(F.min(F.struct(*row, "start", "end")).alias("first"))
+    # An anchor as long as the window has only passages of that window.
+    splits = anchor_words < WINDOW_WORDS
+    common = F.count("*").over(Window.partitionBy("anchor")) > MAX_INDEXED_PASSAGES if splits else F.lit(False)
+    different = cut_lineage(different.select("anchor", "content", "first.*", common.alias("common")))
+    wanted = different.where("NOT common").groupBy(*row).agg(F.collect_list(F.struct("anchor", "content", "start", "end")).alias("passages"))
+    searched = (
+        docs.join(wanted, row).select("doc_id", "text", "passages")
+        .mapInArrow(_passage_texts, "anchor bigint, content bigint, doc_id bigint, passage binary")
         .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_match_passages, "doc_id bigint, text_key bigint, start int, end int")
+        .mapInArrow(_search_passages, "anchor bigint, content bigint, earliest bigint, from int, to int")
     )
-    if not shared.where("common").isEmpty():
-        windows = cut_lineage(with_passages(shared.where("common")).mapInArrow(
-            _window_keys, "window bigint, doc_id bigint, text_key bigint, start int"))
-        first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
-        later = windows.join(first, "window").where("first < doc_id")
-        ranges = ranges.union(later.select("doc_id", "text_key", "start", (F.col("start") + WINDOW_WORDS).cast("int")))
+    ranges = passages.join(searched, ["anchor", "content"]).where("earliest < doc_id").select(
+        *row, (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    if splits and not (common := different.where("common").select("anchor").distinct()).isEmpty():
+        again = docs.join(passages.join(common, "anchor").select(*row), row, "left_semi")
+        ranges = ranges.union(repeated_ranges(again, min(anchor_words + _LONGER_ANCHORS, WINDOW_WORDS)))
     return ranges
 
 

@@ -34,3 +34,12 @@ def test_search_and_locate_find_every_occurrence(texts, phrases):
     assert got == sorted(
         (k, i) for k, p in enumerate(phrases) for i in range(len(listed)) if listed[i : i + len(p)] == p
     )
+
+
+def test_rows_that_start_like_the_one_above():
+    rng = np.random.default_rng(4)
+    symbols = np.append(rng.integers(0, 3, 400), 0)
+    index = FMIndex(symbols, n_symbols=3)
+    starts = [tuple(symbols[at : at + 4]) for at in index.order]
+    want = [i > 0 and 0 not in start and len(start) == 4 and start == starts[i - 1] for i, start in enumerate(starts)]
+    assert index.starts_like_previous(symbols, 4).tolist() == want and any(want)
