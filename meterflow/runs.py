@@ -38,7 +38,7 @@ from meterflow.plans.silver import (
 from meterflow.plans.silver import silver_refresh as run_silver_refresh
 from meterflow.plans.silver import silver_rejection_counts as run_rejection_counts
 from meterflow.plans.workspace import new_run_dir
-from meterflow.operators import charges, demand, forecast, redelivery, summaries, zones
+from meterflow.operators import charges, demand, forecast, redelivery, repeats, summaries, zones
 from meterflow.operators.keys import KEY_SCHEMA, smallest_keys
 from meterflow.operators.manifest import landing_month_claims as month_claims
 from meterflow.operators.validation import stored_month_prefilter
@@ -572,6 +572,11 @@ def _routed_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _per_file(spark, landing, lambda name, df: charges.routed_trips(df, landing.month_of(name)))
 
 
+def near_repeated_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trips of one file delivered twice with times a few seconds or amounts a few cents apart."""
+    return repeats.near_repeated_trips(_routed_trips(spark, landing_dir))
+
+
 def implausible_amounts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Trips charged far more than usual for their route, and what each adds to the monthly average."""
     trips = _routed_trips(spark, landing_dir)

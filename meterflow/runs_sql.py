@@ -433,6 +433,19 @@ IMPLAUSIBLE_AMOUNTS = f"""{_ROUTED_TRIPS},
     FROM routed JOIN usual USING (pickup_zone, dropoff_zone) JOIN months USING (pickup_month)
     WHERE usual_amount > 0 AND total_amount > 10 * usual_amount"""
 
+NEAR_REPEATED_TRIPS = f"""{_ROUTED_TRIPS},
+    trips AS (
+        SELECT DISTINCT pickup_month, VendorID, pickup_zone, dropoff_zone, tpep_pickup_datetime AS pickup,
+               tpep_dropoff_datetime AS dropoff, total_amount AS amount
+        FROM routed)
+    SELECT pickup_month, VendorID, pickup_zone, dropoff_zone, a.pickup AS first_pickup, b.pickup AS second_pickup,
+           a.dropoff AS first_dropoff, b.dropoff AS second_dropoff, a.amount AS first_amount, b.amount AS second_amount
+    FROM trips a JOIN trips b USING (pickup_month, VendorID, pickup_zone, dropoff_zone)
+    WHERE (a.pickup, a.dropoff, a.amount) < (b.pickup, b.dropoff, b.amount)
+      AND b.pickup <= a.pickup + INTERVAL 5 SECOND
+      AND b.dropoff BETWEEN a.dropoff - INTERVAL 5 SECOND AND a.dropoff + INTERVAL 5 SECOND
+      AND abs(a.amount - b.amount) < 0.055"""
+
 _RESENT_APRIL = """SELECT CAST(VendorID AS BIGINT) AS VendorID, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime,
                DATE '2023-04-01' AS expected_month FROM resent_trips_2023_04"""
 

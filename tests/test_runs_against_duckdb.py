@@ -77,6 +77,7 @@ CASES = {
     "gold_incremental_refresh": runs_sql.GOLD_AFTER_APRIL_UPDATE,
     "zone_demand_stream": runs_sql.ZONE_DEMAND,
     "redelivery_changes_without_ids": runs_sql.CHANGES_WITHOUT_IDS,
+    "near_repeated_trips": runs_sql.NEAR_REPEATED_TRIPS,
     "implausible_amounts": runs_sql.IMPLAUSIBLE_AMOUNTS,
 }
 # Runs whose output order is part of the result.
