@@ -74,7 +74,7 @@ def _find_anchors(anchor_words: int, texts: pa.Array) -> list[pa.Array]:
 
 
 def _passage_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text, passages) to one row a passage with its text."""
+    """(doc_id, text, passages, and columns that aren't read) to one row a passage with its text."""
     for batch in batches:
         passages = batch.column(2)
         counts = pa.compute.list_value_length(passages).to_numpy()
@@ -125,7 +125,10 @@ def _earliest_documents(symbols: np.ndarray, n_symbols: int, ends: np.ndarray, l
 
 
 def repeated_ranges(docs: DataFrame, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
-    """Word ranges (doc_id, text_key, start, end) of ``docs`` (doc_id not null, text_key, text) that an earlier document has."""
+    """Word ranges (doc_id, text_key, start, end) of ``docs`` (doc_id not null, text_key, text) that an earlier document has.
+
+    Other columns of ``docs`` are dealt along with the texts, so that a caller who joins the ranges to the same rows shares that exchange.
+    """
     row = ["doc_id", "text_key"]
     passage = "struct<anchor: bigint, content: bigint, start: int, end: int>"
     found = cut_lineage(map_texts(docs, partial(_find_anchors, anchor_words), f"passages array<{passage}>", row))
@@ -139,7 +142,7 @@ def repeated_ranges(docs: DataFrame, anchor_words: int = ANCHOR_WORDS) -> DataFr
     different = cut_lineage(different.select("anchor", "content", "first.*", common.alias("common")))
     wanted = different.where("NOT common").groupBy(*row).agg(F.collect_list(F.struct("anchor", "content", "start", "end")).alias("passages"))
     searched = (
-        docs.join(wanted, row).select("doc_id", "text", "passages")
+        docs.join(wanted, row).select("doc_id", "text", "passages", *[c for c in docs.columns if c not in (*row, "text")])
         .mapInArrow(_passage_texts, "anchor bigint, content bigint, doc_id bigint, passage binary")
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_search_passages, "anchor bigint, content bigint, earliest bigint, from int, to int")
@@ -186,8 +189,8 @@ def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
         F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text",
         *[F.col(f"`{c}`").alias(f"other_{i}") for i, c in enumerate(others)])
     named = rows.where("doc_id IS NOT NULL")
-    # The texts are dealt by doc_id for the search already; here Spark reuses that exchange if no other column is kept.
-    ranges = repeated_ranges(named.select("doc_id", "text_key", "text")).groupBy("doc_id", "text_key").agg(
+    # The search deals the same columns by doc_id and text, so Spark reuses that exchange here.
+    ranges = repeated_ranges(named).groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("start", "end")).alias("ranges"))
     found = named.join(ranges, ["doc_id", "text_key"], "left").select(*rows.columns, "ranges")
     unnamed = rows.where("doc_id IS NULL").withColumn("ranges", F.lit(None).cast(found.schema["ranges"].dataType))

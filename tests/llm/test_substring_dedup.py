@@ -51,3 +51,17 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
         [(d or 0, "c d" if d == 2 else t or "") for d, t in texts if d != 5 and (d, t) != (2, passage)])
     assert remove_repeats(docs.limit(0), ["doc_id"]).count() == 0
+
+
+def test_texts_with_other_columns_are_dealt_once(spark, scratch, capsys):
+    passage = " ".join(f"p{i}" for i in range(60))
+    spark.createDataFrame([(1, f"a {passage}", "x"), (2, f"b {passage}", "y")], "doc_id bigint, text string, source string").write.parquet(f"{scratch}/docs")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = drop_repeated_passages(spark.read.parquet(f"{scratch}/docs"))
+        assert sorted(tuple(r) for r in kept.collect()) == [(1, f"a {passage}", "x"), (2, "b", "y")]
+        kept.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "ReusedExchange" in capsys.readouterr().out.split("== Initial Plan ==")[0]
