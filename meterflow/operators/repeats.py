@@ -34,20 +34,20 @@ def near_repeated_trips(trips: DataFrame) -> DataFrame:
 
     Of each pair, the first has the earlier pickup, then dropoff, then the smaller
     amount. Copies count as one trip, so they neither pair up nor multiply pairs.
-    Trips are joined by the time cells of pickup and dropoff: one side stands in its own
-    cells, the other also in those next to them, so only trips close in time meet.
+    Each trip stands in the cell of its pickup and in the next one, so two trips close in
+    time share the cell of the later. Trips are dealt by route and cell once; copies
+    are dropped and both sides of the join are read there.
     """
     values = F.struct(PICKUP, DROPOFF, "total_amount")
-    different = trips.select(*_TRIP, PICKUP, DROPOFF, "total_amount").distinct()
-    first = different.select(
-        *_TRIP, values.alias("first"), F.explode(F.sequence(_cell(PICKUP), _cell(PICKUP) + 1)).alias("pickup_cell"),
-        _cell(DROPOFF).alias("dropoff_cell"),
-    ).withColumn("dropoff_cell", F.explode(F.sequence(F.col("dropoff_cell") - 1, F.col("dropoff_cell") + 1)))
-    second = different.select(*_TRIP, values.alias("second"), _cell(PICKUP).alias("pickup_cell"), _cell(DROPOFF).alias("dropoff_cell"))
+    place = [*_TRIP, "cell"]
+    dealt = trips.select(*_TRIP, PICKUP, DROPOFF, "total_amount", F.explode(F.sequence(_cell(PICKUP), _cell(PICKUP) + 1)).alias("cell"))
+    different = dealt.dropna(subset=[*place, DROPOFF, "total_amount"]).repartition(*place).distinct()
+    first, second = (different.select(*place, values.alias(side)) for side in ("first", "second"))
     # Half a cent more than allowed, as amounts of whole cents aren't exact.
     cents = F.abs(F.col("first.total_amount") - F.col("second.total_amount")) * 100 < MAX_CENTS + 0.5
     near = (_apart("MICROSECOND", PICKUP) <= MAX_SECONDS * 1_000_000) & (_apart("MICROSECOND", DROPOFF) <= MAX_SECONDS * 1_000_000) & cents
-    pairs = first.join(second, [*_TRIP, "pickup_cell", "dropoff_cell"]).where((F.col("first") < F.col("second")) & near)
+    later = F.greatest(_cell(f"first.{PICKUP}"), _cell(f"second.{PICKUP}"))
+    pairs = first.join(second, place).where((F.col("first") < F.col("second")) & near & (F.col("cell") == later))
     return pairs.select(
         *_TRIP,
         *[F.col(f"{side}.{column}").alias(f"{side}_{name}") for column, name in

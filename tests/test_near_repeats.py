@@ -37,3 +37,11 @@ def test_copies_missing_values_and_limits(spark):
             trip(0, 600, 10.0, vendor=2), trip(0, 600, 10.0, zone=None), trip(1, 600, 10.0, zone=None)]
     assert [(r[8], r[9]) for r in pairs(spark, rows)] == [(10.0, 10.05)]
     assert pairs(spark, rows[:2]) == [] and near_repeated_trips(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_trips_are_dealt_once(spark, capsys):
+    found = near_repeated_trips(spark.createDataFrame([trip(0, 600, 10.0), trip(4, 600, 10.0), trip(5, 604, 10.0)], SCHEMA))
+    assert len(found.collect()) == 3
+    found.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("- Exchange hashpartitioning") == 1 and "ReusedExchange" in plan
