@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 
 from meterflow import runs
+from meterflow.operators import keys
 from meterflow.operators.forecast import forecast_error, hourly_zone_trips, zone_demand_forecast
 from meterflow.operators.keys import smallest_keys
 from meterflow.operators.summaries import QUANTILES, SUMMARY_STEPS, daily_amount_summaries, period_amount_quantiles
@@ -98,6 +99,17 @@ def test_all_smallest_keys_are_found(spark):
     assert smallest_keys(spark.createDataFrame([(1, 2), (2, 1)], "a int, b int")) == [("a",), ("b",)]
 
 
+def test_rare_clashes_rule_out_keys_of_a_large_table(spark, monkeypatch):
+    """With few rows to compare at once, sets are tried on a part of their values, then on the stored rows that clash in smaller sets."""
+    monkeypatch.setattr(keys, "_COMPARED_ROWS", 300)
+    made = random.Random(5)
+    rows = [(made.randrange(300), made.randrange(300), made.randrange(40), made.choice([None, 1, 2]), "s") for _ in range(1500)]
+    different = set(rows)
+    frame = spark.createDataFrame(rows + rows[:9], "a int, b int, c int, d int, e string")
+    sets = [[s for s in combinations(range(5), k) if len({tuple(r[i] for i in s) for r in different}) == len(different)] for k in range(1, 6)]
+    assert keys.smallest_keys(frame) == [tuple("abcde"[i] for i in s) for s in next(s for s in sets if s)]
+
+
 def test_forecast_beats_the_plain_one_and_never_sees_the_month(spark, sf001):
     month = date(2023, 5, 1)
     hourly = hourly_zone_trips(runs._routed_trips(spark, sf001), date(2023, 1, 1)).cache()
